@@ -2,23 +2,228 @@
 
 ``data_dir`` is a folder holding one Parquet file per table
 (``<data_dir>/<table>.parquet``).  Each function reads the tables it needs with
-their declared schemas and returns a lazy DataFrame; nothing is collected.
-Jobs that write (loads, rewrites, guarded writes, streams) place their output
-in a fresh folder under the session's ``spark.checkpoint.dir``.
+their declared schemas and returns a lazy DataFrame.  Jobs that write (loads,
+rewrites, guarded writes, streams) place their output in a fresh folder under
+the session's ``spark.checkpoint.dir`` and return a DataFrame over it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.plans import reports
+from hearthline.plans import claims as pc
+from hearthline.plans import columns, customers, houses, payments, policies, quality, reports
 from hearthline.sources.tables import Tables
 
 
+def _t(spark: SparkSession, data_dir: str) -> Tables:
+    return Tables(spark, data_dir)
+
+
+# Reports ---------------------------------------------------------------------
+
 def customer_source_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
+    t = _t(spark, data_dir)
     return reports.customer_source_share(t.customer_info, t.customer_source)
 
 
 def replacement_cost_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.replacement_cost_pivot(Tables(spark, data_dir).house_info)
+    return reports.replacement_cost_pivot(_t(spark, data_dir).house_info)
+
+
+# Computed columns ------------------------------------------------------------
+
+def with_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_ages(_t(spark, data_dir).customer_info)
+
+
+def with_possession_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return columns.possession_value(t.house_info, t.internal_possession)
+
+
+def with_crime_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return columns.crime_rate(t.address, t.community_environment)
+
+
+def with_claim_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return columns.claim_count(t.house_info, t.claim_history)
+
+
+# Claims ----------------------------------------------------------------------
+
+def claims_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pc.claims_monthly_series(_t(spark, data_dir).claim_history)
+
+
+def claim_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pc.claim_gap_days(_t(spark, data_dir).claim_history)
+
+
+def claims_within_policy_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pc.claims_within_policy_term(t.claim_history, t.case_portal)
+
+
+def uncovered_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pc.uncovered_claims(t.claim_history, t.case_portal)
+
+
+def duplicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pc.duplicate_claims(_t(spark, data_dir).claim_history)
+
+
+def repeat_claim_houses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pc.repeat_claim_houses(_t(spark, data_dir).claim_history)
+
+
+def rolling_claims_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pc.rolling_claims_by_zip(t.claim_history, t.house_info, t.address)
+
+
+def claim_frequency_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pc.claim_frequency_by_zip(t.claim_history, t.house_info, t.address, t.community_environment)
+
+
+def claims_exceeding_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pc.claims_exceeding_limit(t.claim_history, t.case_portal, t.payment)
+
+
+# Payments --------------------------------------------------------------------
+
+def payment_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.payment_status_summary(_t(spark, data_dir).payment)
+
+
+def payout_by_coverage_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return payments.payout_by_coverage_year(t.payment, t.claim_history)
+
+
+def payout_quantiles_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.payout_quantiles_by_coverage(_t(spark, data_dir).payment)
+
+
+# Houses ----------------------------------------------------------------------
+
+def house_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return houses.house_profile(t.house_info, t.internal_possession, t.security_system,
+                                t.claim_history, t.case_portal, t.address, t.community_environment)
+
+
+def house_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return houses.house_risk_score(t.house_info, t.address, t.community_environment,
+                                   t.security_system, t.claim_history)
+
+
+def initial_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return houses.initial_price(t.house_info, t.internal_possession, t.address,
+                                t.community_environment, t.security_system, t.claim_history)
+
+
+def zip_exposure_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return houses.zip_exposure_top(t.house_info, t.address, t.community_environment)
+
+
+def security_system_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return houses.security_system_effect(t.security_system, t.house_info, t.claim_history)
+
+
+def loss_frequency_by_construction(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return houses.loss_frequency_by_construction(t.house_info, t.claim_history)
+
+
+# Policies --------------------------------------------------------------------
+
+def active_policies_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return policies.active_policies_as_of(t.case_portal, t.case_coverage, t.coverage_options)
+
+
+def policy_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return policies.policy_overlap(_t(spark, data_dir).case_portal)
+
+
+def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return policies.renewal_chains(_t(spark, data_dir).case_portal)
+
+
+def customer_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return policies.customer_tenure(_t(spark, data_dir).case_portal)
+
+
+def high_crime_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return policies.high_crime_policies(t.case_portal, t.house_info, t.address, t.community_environment)
+
+
+def policy_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return policies.policy_anomalies(t.case_portal, t.customer_info, t.house_info)
+
+
+def case_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return policies.case_detail(t.case_portal, t.customer_info, t.house_info, t.address,
+                                t.case_coverage, t.coverage_options, t.internal_possession,
+                                t.claim_history)
+
+
+def coverage_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return policies.coverage_popularity(t.case_coverage, t.case_portal, t.customer_info,
+                                        t.coverage_options)
+
+
+def coverage_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return policies.coverage_margin(t.coverage_options, t.case_coverage, t.case_portal,
+                                    t.customer_info, t.payment)
+
+
+def coverage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return policies.coverage_pairs(_t(spark, data_dir).case_coverage)
+
+
+def sample_policies_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return policies.sample_policies_for_audit(_t(spark, data_dir).case_coverage)
+
+
+# Customers -------------------------------------------------------------------
+
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return customers.customer_profile(t.customer_info, t.address, t.community_environment,
+                                      t.customer_source, t.case_portal, t.claim_history)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return customers.customer_segments(t.customer_info, t.address, t.case_portal)
+
+
+def source_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return customers.source_efficiency(t.customer_source, t.customer_info, t.case_portal)
+
+
+# Data quality ----------------------------------------------------------------
+
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_customers(_t(spark, data_dir).customer_info)
+
+
+def duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_addresses(_t(spark, data_dir).address)
