@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.operators import rules
 from hearthline.plans import claims as pc
 from hearthline.plans import columns, customers, houses, payments, policies, quality, reports
 from hearthline.sources.tables import Tables
@@ -227,3 +228,39 @@ def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_addresses(_t(spark, data_dir).address)
+
+
+# Rules -----------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.check_not_null(_t(spark, data_dir).as_dict())
+
+
+def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.check_max_length(_t(spark, data_dir).as_dict())
+
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.check_primary_key(_t(spark, data_dir).as_dict())
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.check_foreign_key(_t(spark, data_dir).as_dict())
+
+
+def check_high_crime(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rules.check_high_crime(t.address, t.community_environment)
+
+
+def check_claim_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rules.check_claim_cap(t.case_portal, t.claim_history)
+
+
+def check_zero_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.check_zero_payment(_t(spark, data_dir).payment)
+
+
+def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.audit_constraints(_t(spark, data_dir).as_dict())
