@@ -11,10 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.operators import rules
+from hearthline.operators import rules, writes
 from hearthline.plans import claims as pc
 from hearthline.plans import columns, customers, houses, payments, policies, quality, reports
-from hearthline.sources.tables import Tables
+from hearthline.session import work_dir
+from hearthline.sources import files, identity, loader, views
+from hearthline.sources.tables import TABLES, Tables
+from hearthline.streaming import claims as stream_claims
+from hearthline.streaming import payments as stream_payments
+from hearthline.streaming import sinks
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -264,3 +269,92 @@ def check_zero_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.audit_constraints(_t(spark, data_dir).as_dict())
+
+
+# Loading, identity, views and rewrites ----------------------------------------
+
+def assign_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.claim_identity(_t(spark, data_dir).claim_history)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = views.register_views(spark, _t(spark, data_dir).as_dict())
+    return views.view_row_counts(spark, names)
+
+
+def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loader.load_dataset(spark, _t(spark, data_dir).as_dict(), work_dir(spark, "load_dataset"))
+
+
+def dedupe_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = work_dir(spark, "dedupe_payments")
+    return files.write_deduplicated_payments(_t(spark, data_dir).payment, target)
+
+
+def partition_claims_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = f"{work_dir(spark, 'partition_claims_by_year')}/claim_history"
+    return files.partition_claims_by_year(_t(spark, data_dir).claim_history, target)
+
+
+def guarded_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the whole payment table into an empty stored payment table."""
+    t = _t(spark, data_dir)
+    stored = f"{work_dir(spark, 'guarded_insert')}/payment"
+    spark.createDataFrame([], TABLES["payment"].schema).write.parquet(stored)
+    parents = {"claim_history": t.claim_history, "coverage_options": t.coverage_options}
+    return writes.insert_report(spark, "payment", t.payment, stored, parents)
+
+
+def merge_customer_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repointed references; the merged tables are written to a work folder."""
+    t = _t(spark, data_dir)
+    out = work_dir(spark, "merge_customer_duplicates")
+    merged = quality.apply_customer_merge(t.customer_info, t.case_portal, t.claim_history)
+    for name, df in merged.items():
+        df.write.parquet(f"{out}/{name}")
+    return quality.merge_customer_duplicates(t.customer_info, t.case_portal, t.claim_history)
+
+
+# Streams ---------------------------------------------------------------------
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return sinks.table_stream(spark, data_dir, name, file_glob=f"{name}.parquet")
+
+
+def stream_payment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    out = work_dir(spark, "stream_payment_validation")
+    stream_payments.start_payment_validation(
+        _stream(spark, data_dir, "payment"), t.claim_history, t.coverage_options,
+        f"{out}/data", f"{out}/checkpoint").awaitTermination()
+    return stream_payments.payment_validation_result(spark, f"{out}/data")
+
+
+def stream_payment_totals_by_claim(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_payment_totals_by_claim")
+    stream_payments.start_payment_totals(_stream(spark, data_dir, "payment"), f"{out}/data",
+                                         f"{out}/checkpoint").awaitTermination()
+    return stream_payments.payment_totals_result(spark, f"{out}/data")
+
+
+def stream_guarded_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    out = work_dir(spark, "stream_guarded_insert")
+    stream_payments.start_guarded_payment_insert(
+        _stream(spark, data_dir, "payment"), t.claim_history, t.coverage_options,
+        f"{out}/data", f"{out}/checkpoint").awaitTermination()
+    return stream_payments.guarded_insert_report(spark, f"{out}/data")
+
+
+def stream_claim_cap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_claim_cap_alerts")
+    stream_claims.start_claim_cap_alerts(_stream(spark, data_dir, "claim_history"), f"{out}/data",
+                                         f"{out}/checkpoint").awaitTermination()
+    return stream_claims.claim_cap_alerts_result(spark, f"{out}/data")
+
+
+def stream_claims_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_claims_by_month")
+    stream_claims.start_claims_by_month(_stream(spark, data_dir, "claim_history"), f"{out}/data",
+                                        f"{out}/checkpoint").awaitTermination()
+    return stream_claims.claims_by_month_result(spark, f"{out}/data")

@@ -16,14 +16,21 @@ from hearthline.functions.text import category, key_form
 from hearthline.operators.ordered import previous_row
 from hearthline.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
 
-DATED = F.col("claim_date").isNotNull()
-HOUSED = F.col("house_id").isNotNull()
-IN_TERM = (F.col("claim_date") >= F.col("start_date")) & (F.col("claim_date") <= F.col("end_date"))
+def _dated():
+    return F.col("claim_date").isNotNull()
+
+
+def _housed():
+    return F.col("house_id").isNotNull()
+
+
+def _in_term():
+    return (F.col("claim_date") >= F.col("start_date")) & (F.col("claim_date") <= F.col("end_date"))
 
 
 def _valid_terms(policies: DataFrame, *extra: str) -> DataFrame:
     cols = ["case_id", "house_id", "start_date", "end_date", *extra]
-    return (policies.filter(HOUSED & F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+    return (policies.filter(_housed() & F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
             .select(*cols))
 
 
@@ -40,7 +47,7 @@ FROM s LEFT JOIN m USING (month)
 
 def claims_monthly_series(claims: DataFrame) -> DataFrame:
     """Claims and distinct houses per calendar month, with empty months filled with 0."""
-    dated = claims.filter(DATED).select(F.trunc("claim_date", "month").alias("month"), "house_id")
+    dated = claims.filter(_dated()).select(F.trunc("claim_date", "month").alias("month"), "house_id")
     monthly = dated.groupBy("month").agg(F.count(F.lit(1)).alias("claims"),
                                          F.countDistinct("house_id").alias("houses"))
     months = (dated.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
@@ -67,7 +74,7 @@ def claim_gap_days(claims: DataFrame) -> DataFrame:
     Claims are ordered per house by date, then id.  The scan is split by claim
     day, so a house with a huge claim count is still spread over many tasks.
     """
-    base = claims.filter(HOUSED & DATED).select("claim_id", "house_id", "claim_date")
+    base = claims.filter(_housed() & _dated()).select("claim_id", "house_id", "claim_date")
     scanned = previous_row(base, ["house_id"], ["claim_date", "claim_id"], "claim_date", "_prev")
     return scanned.select(
         "claim_id", "house_id", "claim_date",
@@ -87,8 +94,8 @@ JOIN case_portal p ON p.house_id = c.house_id
 def claims_within_policy_term(claims: DataFrame, policies: DataFrame,
                               hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every (claim, policy) pair on the same house whose term contains the claim date."""
-    cl = claims.filter(HOUSED & DATED).select("claim_id", "house_id", "claim_date", "customer_id")
-    matched = split_hot_join(cl, _valid_terms(policies), ["house_id"], IN_TERM,
+    cl = claims.filter(_housed() & _dated()).select("claim_id", "house_id", "claim_date", "customer_id")
+    matched = split_hot_join(cl, _valid_terms(policies), ["house_id"], _in_term(),
                              spread_by=["claim_id"], hot_rows=hot_rows)
     return matched.select("claim_id", "case_id", "house_id", "claim_date", "customer_id")
 
@@ -110,11 +117,11 @@ def uncovered_claims(claims: DataFrame, policies: DataFrame,
                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Claims that no policy in force on the claim date covers, with the reason."""
     cl = claims.select("claim_id", "house_id", "claim_date")
-    matchable = cl.filter(HOUSED & DATED)
-    unmatched = split_hot_join(matchable, _valid_terms(policies), ["house_id"], IN_TERM,
+    matchable = cl.filter(_housed() & _dated())
+    unmatched = split_hot_join(matchable, _valid_terms(policies), ["house_id"], _in_term(),
                                how="left_anti", spread_by=["claim_id"], hot_rows=hot_rows)
-    unmatched = unmatched.unionByName(cl.filter(~(HOUSED & DATED)))
-    policy_houses = (policies.filter(HOUSED).select("house_id").distinct()
+    unmatched = unmatched.unionByName(cl.filter(~(_housed() & _dated())))
+    policy_houses = (policies.filter(_housed()).select("house_id").distinct()
                      .withColumn("_has_policy", F.lit(True)))
     reason = (F.when(F.col("house_id").isNull(), "no_house")
               .when(F.col("claim_date").isNull(), "no_date")
@@ -138,7 +145,7 @@ HAVING count(DISTINCT claim_id) >= 2
 def duplicate_claims(claims: DataFrame) -> DataFrame:
     """Groups of claims with the same house, customer and date under different ids."""
     keys = ["house_id", "customer_id", "claim_date"]
-    complete = claims.filter(HOUSED & F.col("customer_id").isNotNull() & DATED)
+    complete = claims.filter(_housed() & F.col("customer_id").isNotNull() & _dated())
     groups = (complete.groupBy(*keys)
               .agg(F.array_sort(F.collect_set("claim_id")).alias("claim_ids")))
     return (groups.filter(F.size("claim_ids") >= 2)
@@ -161,7 +168,7 @@ def repeat_claim_houses(claims: DataFrame, min_years: int = 3) -> DataFrame:
     Claims are first reduced to (house, year) so that the per-house step sees
     at most one row per year.
     """
-    per_year = (claims.filter(HOUSED & DATED)
+    per_year = (claims.filter(_housed() & _dated())
                 .groupBy("house_id", F.year("claim_date").alias("_year"))
                 .agg(F.countDistinct("claim_id").alias("_claims"),
                      F.min("claim_date").alias("_first"), F.max("claim_date").alias("_last")))
@@ -202,7 +209,7 @@ def rolling_claims_by_zip(claims: DataFrame, houses: DataFrame, addresses: DataF
     Claims are reduced to (house, month) counts before they meet houses and
     addresses; the trailing window runs over at most one row per month per zip.
     """
-    dated = claims.filter(DATED).withColumn("month", F.trunc("claim_date", "month"))
+    dated = claims.filter(_dated()).withColumn("month", F.trunc("claim_date", "month"))
     monthly = (_claim_zips(dated, houses, addresses, ["month"])
                .groupBy("zipcode", "month").agg(F.sum("_n").cast("long").alias("claims_in_month")))
     month_no = F.year("month") * 12 + F.month("month")
@@ -262,9 +269,9 @@ FROM m JOIN pay USING (claim_id) WHERE pay.completed_total > m.max_limit
 def claims_exceeding_limit(claims: DataFrame, policies: DataFrame, payments: DataFrame,
                            hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Claims whose completed payouts exceed the largest limit in force on the house that day."""
-    cl = claims.filter(HOUSED & DATED).select("claim_id", "house_id", "claim_date")
+    cl = claims.filter(_housed() & _dated()).select("claim_id", "house_id", "claim_date")
     terms = _valid_terms(policies, "limit").filter(F.col("limit").isNotNull())
-    in_force = (split_hot_join(cl, terms, ["house_id"], IN_TERM, spread_by=["claim_id"],
+    in_force = (split_hot_join(cl, terms, ["house_id"], _in_term(), spread_by=["claim_id"],
                                hot_rows=hot_rows)
                 .groupBy("claim_id", "house_id", "claim_date")
                 .agg(F.max("limit").alias("max_limit")))

@@ -14,8 +14,9 @@ from hearthline.operators.skew import DEFAULT_HOT_ROWS, split_hot_join, with_tot
 from hearthline.sources.tables import MONEY
 
 DEFAULT_AS_OF_DATE = dt.date(2024, 6, 30)
-VALID_TERM = (F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-              & (F.col("start_date") <= F.col("end_date")))
+def _valid_term():
+    return (F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+            & (F.col("start_date") <= F.col("end_date")))
 
 
 def in_force(policies: DataFrame, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
@@ -67,7 +68,7 @@ def policy_overlap(policies: DataFrame) -> DataFrame:
     with many policies over its months, instead of pairing every policy of a
     house with every other.
     """
-    v = policies.filter(F.col("house_id").isNotNull() & VALID_TERM).select(
+    v = policies.filter(F.col("house_id").isNotNull() & _valid_term()).select(
         "case_id", "house_id", "start_date", "end_date")
     later = v.select(F.col("case_id").alias("x_case"), "house_id",
                      F.col("start_date").alias("x_start"), F.col("end_date").alias("x_end"),
@@ -107,7 +108,7 @@ def renewal_chains(policies: DataFrame) -> DataFrame:
     house with very many policies still spreads over many tasks.
     """
     keys = ["customer_id", "house_id"]
-    v = policies.filter(F.col("customer_id").isNotNull() & F.col("house_id").isNotNull() & VALID_TERM)
+    v = policies.filter(F.col("customer_id").isNotNull() & F.col("house_id").isNotNull() & _valid_term())
     chained = interval_islands(v.select("case_id", *keys, "start_date", "end_date"),
                                keys, "start_date", "end_date", "case_id", 1, "_chain")
     first = F.min(F.struct("start_date", "case_id"))
@@ -140,7 +141,7 @@ def customer_tenure(policies: DataFrame) -> DataFrame:
     basic = p.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("policies"), F.countDistinct("house_id").alias("houses"),
         F.min("start_date").alias("first_start"), F.max("end_date").alias("last_end"))
-    runs = interval_islands(p.filter(VALID_TERM).select("customer_id", "case_id", "start_date", "end_date"),
+    runs = interval_islands(p.filter(_valid_term()).select("customer_id", "case_id", "start_date", "end_date"),
                             ["customer_id"], "start_date", "end_date", "case_id", 0, "_run")
     covered = (runs.groupBy("customer_id", "_run")
                .agg((F.datediff(F.max("end_date"), F.min("start_date")) + 1).alias("_days"))
