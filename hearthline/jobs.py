@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.operators import rules, writes
+from hearthline.operators import cluster, fit, graph, rules, writes
 from hearthline.plans import claims as pc
 from hearthline.plans import columns, customers, houses, payments, policies, quality, reports
 from hearthline.session import work_dir
@@ -358,3 +358,27 @@ def stream_claims_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     stream_claims.start_claims_by_month(_stream(spark, data_dir, "claim_history"), f"{out}/data",
                                         f"{out}/checkpoint").awaitTermination()
     return stream_claims.claims_by_month_result(spark, f"{out}/data")
+
+
+# Graphs, fits and clusters ---------------------------------------------------
+
+def household_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return graph.household_components(t.customer_info, t.case_portal, t.claim_history)
+
+
+def risk_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    feats = houses.house_features(t.house_info, t.address, t.community_environment,
+                                  t.security_system, t.claim_history)
+    return fit.risk_weight_fit(feats)
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return cluster.customer_clusters(t.customer_info, t.case_portal, t.case_coverage, t.coverage_options)
+
+
+def approx_distinct_claimants_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return pc.approx_distinct_claimants_by_zip(t.claim_history, t.house_info, t.address)

@@ -282,3 +282,18 @@ def claims_exceeding_limit(claims: DataFrame, policies: DataFrame, payments: Dat
     return (in_force.join(completed, "claim_id")
             .filter(F.col("completed_total") > F.col("max_limit"))
             .select("claim_id", "house_id", "claim_date", "completed_total", "max_limit"))
+
+
+def approx_distinct_claimants_by_zip(claims: DataFrame, houses: DataFrame, addresses: DataFrame,
+                                     rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct customers filing claims per zip (HyperLogLog++, relative error ``rsd``).
+
+    Claims are first reduced to distinct (house, customer) pairs, so a house
+    with many claims adds one row per claimant; the sketch merges map-side,
+    so a zip with many claimants never gathers its ids in one place.
+    """
+    pairs = (claims.filter(F.col("customer_id").isNotNull()).select("house_id", "customer_id").distinct())
+    hz = house_zip(houses.select("house_id", "address_id"), addresses)
+    zipped = (pairs.join(hz, "house_id").withColumn("zipcode", category("address_zipcode"))
+              .filter(F.col("zipcode").isNotNull()))
+    return zipped.groupBy("zipcode").agg(F.approx_count_distinct("customer_id", rsd).alias("claimants"))
