@@ -9,8 +9,8 @@
   rows are spread over several salt buckets and the matching rows of the other
   side are copied once per bucket, so no single task receives a whole hot key.
   Cold keys keep one bucket and cost nothing extra.
-* ``with_totals`` attaches a one-row aggregate to every row through an
-  equi-join on a constant, without a Cartesian product.
+* ``with_totals`` attaches a one-row aggregate to every row as a scalar
+  subquery, without any join.
 """
 
 from __future__ import annotations
@@ -81,7 +81,11 @@ def split_hot_join(fact: DataFrame, other: DataFrame, keys: Sequence[str],
 
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Append the columns of the one-row ``totals`` to every row of ``df``."""
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
+    """Append the columns of the one-row ``totals`` to every row of ``df``.
+
+    The totals become one uncorrelated scalar subquery (a struct of all their
+    columns), evaluated once and inlined as a constant: no join at all.
+    """
+    packed = totals.select(F.struct(*totals.columns).alias("_totals")).scalar()
+    out = df.withColumn("_totals", packed)
+    return out.select(*df.columns, *[F.col(f"_totals.{c}").alias(c) for c in totals.columns])
