@@ -1,24 +1,25 @@
 """Payment streams: row validation, running totals per claim, guarded batch inserts.
 
-The stateful jobs keep their state in Spark's state store, partitioned by
-key (payment id or claim id), through ``applyInPandasWithState``; each key's
-state holds only that key's distinct rows.  Results are written per
-micro-batch with ``write_once`` and assembled by a reader function, so
-replays, restarts and batch sizes do not change the final result.
+Redelivered rows are dropped by Spark's streaming ``dropDuplicates`` over all
+five columns, whose state lives in the state store partitioned by row, so
+each distinct row reaches the rest of the job exactly once.  Running totals
+are a native streaming aggregate per claim.  Validation works batch by batch
+with set operations: a micro-batch's payment ids are looked up among the ids
+stored by earlier batches (one column, semi-joined with the batch's ids).
+Results are written per micro-batch with ``write_once`` and assembled by a
+reader function, so replays, restarts and batch sizes do not change the
+final result.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from hearthline.functions.text import category
 from hearthline.operators.writes import check_insert
 from hearthline.streaming.sinks import read_batches, write_once
 
@@ -28,39 +29,12 @@ COLUMNS = ["payment_id", "claim_id", "coverage_id", "amount_paid", "payment_stat
 VALIDATED_SCHEMA = PAYMENT_SCHEMA + ", status string, reason string"
 
 
-def _plain(v):
-    """A JSON-friendly, comparable form of one pandas cell."""
-    if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA:
-        return None
-    if isinstance(v, Decimal):
-        return str(v)
-    if isinstance(v, float):
-        return int(v)
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _rows(pdf: pd.DataFrame, cols: list[str]) -> list[list]:
-    return [[_plain(v) for v in row] for row in pdf[cols].astype(object).itertuples(index=False)]
-
-
-def _to_frame(records: list[list], cols: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame(records, columns=cols)
-    for c in ("payment_id", "claim_id", "coverage_id"):
-        if c in frame:
-            frame[c] = frame[c].astype("Int64")
-    if "amount_paid" in frame:
-        frame["amount_paid"] = frame["amount_paid"].map(lambda x: None if x is None else Decimal(x))
-    return frame
-
-
 # Row validation --------------------------------------------------------------
 
-def _local_reason(stream: DataFrame, claims: DataFrame, coverages: DataFrame) -> DataFrame:
+def _local_reason(rows: DataFrame, claims: DataFrame, coverages: DataFrame) -> DataFrame:
     known_claims = claims.select(F.col("claim_id").alias("_claim")).filter("_claim IS NOT NULL").distinct()
     known_covs = coverages.select(F.col("coverage_id").alias("_cov")).filter("_cov IS NOT NULL").distinct()
-    joined = (stream.join(known_claims, stream["claim_id"] == known_claims["_claim"], "left")
+    joined = (rows.join(known_claims, rows["claim_id"] == known_claims["_claim"], "left")
               .join(known_covs, F.col("coverage_id") == known_covs["_cov"], "left"))
     reason = (F.when(F.col("amount_paid") == 0, "zero_amount")
               .when(F.col("claim_id").isNotNull() & F.col("_claim").isNull(), "unknown_claim")
@@ -68,34 +42,6 @@ def _local_reason(stream: DataFrame, claims: DataFrame, coverages: DataFrame) ->
     return joined.select(*COLUMNS, reason.alias("local_reason"))
 
 
-def _validate_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per payment id: remember its distinct rows and emit each row's status when it changes."""
-    known = json.loads(state.get[0]) if state.exists else []  # [row, local_reason, status, reason]
-    seen = {json.dumps(r[0]) for r in known}
-    fresh = []
-    for pdf in batches:
-        for row, local in zip(_rows(pdf, COLUMNS), pdf["local_reason"].astype(object)):
-            sig = json.dumps(row)
-            if sig in seen:
-                continue
-            seen.add(sig)
-            entry = [row, None if pd.isna(local) else local, None, None]
-            known.append(entry)
-            fresh.append(entry)
-    duplicated = len(known) > 1
-    out = []
-    for entry in known:
-        row, local, status, reason = entry
-        new_reason = local or ("duplicate_key" if duplicated else None)
-        new_status = "quarantined" if new_reason else "accepted"
-        if (new_status, new_reason) != (status, reason):
-            entry[2], entry[3] = new_status, new_reason
-            out.append(row + [new_status, new_reason])
-    state.update((json.dumps(known),))
-    if out:
-        yield _to_frame(out, COLUMNS + ["status", "reason"])
-
-
 def start_payment_validation(stream: DataFrame, claims: DataFrame, coverages: DataFrame,
                              out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Route each distinct payment row to accepted or quarantined.
@@ -104,19 +50,35 @@ def start_payment_validation(stream: DataFrame, claims: DataFrame, coverages: Da
     unknown_coverage, duplicate_key (another distinct row with the same
     payment id).  Accepted rows are appended under ``out_dir/accepted``;
     quarantined rows, with their reason, under ``out_dir/quarantine``.  A row
-    accepted earlier is quarantined when a conflicting row arrives later.
+    accepted earlier is quarantined (appended there with duplicate_key) when
+    a conflicting row arrives later.  Every distinct row is also kept under
+    ``out_dir/rows`` with its row-local reason.
     """
-    events = (_local_reason(stream, claims, coverages).groupBy("payment_id")
-              .applyInPandasWithState(_validate_key, VALIDATED_SCHEMA, "known string", "append",
-                                      GroupStateTimeout.NoTimeout))
+    spark = stream.sparkSession
+    distinct_rows = stream.dropDuplicates(COLUMNS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_once(batch.filter("status = 'accepted'").drop("status", "reason"), f"{out_dir}/accepted", batch_id)
-        write_once(batch.filter("status = 'quarantined'").drop("status"), f"{out_dir}/quarantine", batch_id)
-        batch.unpersist()
-
-    writer = events.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+        rows = _local_reason(batch, claims, coverages).persist()
+        earlier = read_batches(spark, f"{out_dir}/rows", PAYMENT_SCHEMA + ", local_reason string",
+                               before=batch_id)
+        batch_ids = rows.groupBy("payment_id").agg(F.count(F.lit(1)).alias("_here"))
+        seen_ids = (earlier.select("payment_id").join(batch_ids.select("payment_id"), "payment_id", "left_semi")
+                    .distinct().withColumn("_seen", F.lit(True)))
+        dup_ids = (batch_ids.join(seen_ids, "payment_id", "left")
+                   .filter((F.col("_here") > 1) | F.col("_seen").isNotNull())
+                   .select("payment_id", F.lit(True).alias("_dup")))
+        marked = rows.join(dup_ids, "payment_id", "left").withColumn(
+            "reason", F.coalesce("local_reason", F.when(F.col("_dup"), F.lit("duplicate_key"))))
+        retracted = (read_batches(spark, f"{out_dir}/accepted", PAYMENT_SCHEMA, before=batch_id)
+                     .drop("batch_id").join(dup_ids, "payment_id", "left_semi")
+                     .withColumn("reason", F.lit("duplicate_key")))
+        write_once(rows, f"{out_dir}/rows", batch_id)
+        write_once(marked.filter(F.col("reason").isNull()).select(*COLUMNS), f"{out_dir}/accepted", batch_id)
+        write_once(marked.filter(F.col("reason").isNotNull()).select(*COLUMNS, "reason")
+                   .unionByName(retracted.select(*COLUMNS, "reason")), f"{out_dir}/quarantine", batch_id)
+        rows.unpersist()
+
+    writer = distinct_rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -152,50 +114,30 @@ TOTALS_SCHEMA = ("claim_id bigint, payments bigint, completed_total decimal(38,4
                  "pending_total decimal(38,4), zero_amounts bigint")
 
 
-def _totals_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per claim: remember its distinct rows and emit its totals when they change."""
-    rows = json.loads(state.get[0]) if state.exists else []
-    seen = {json.dumps(r) for r in rows}
-    changed = False
-    for pdf in batches:
-        for row in _rows(pdf, COLUMNS):
-            sig = json.dumps(row)
-            if sig not in seen:
-                seen.add(sig)
-                rows.append(row)
-                changed = True
-    if not changed:
-        return
-    state.update((json.dumps(rows),))
-    completed = pending = Decimal(0)
-    zeros = 0
-    ids = set()
-    for payment_id, _claim, _cov, amount, status in rows:
-        ids.add(payment_id)
-        value = None if amount is None else Decimal(amount)
-        kind = None if status is None else status.strip().lower()
-        if value is not None and kind == "completed":
-            completed += value
-        if value is not None and kind == "pending":
-            pending += value
-        if value is not None and value == 0:
-            zeros += 1
-    claim_id = int(key[0])
-    yield pd.DataFrame({"claim_id": [claim_id], "payments": [len({i for i in ids if i is not None})],
-                        "completed_total": [completed], "pending_total": [pending], "zero_amounts": [zeros]})
-
-
 def start_payment_totals(stream: DataFrame, out_dir: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep payout totals per claim; every change is appended under ``out_dir/updates``."""
-    updates = (stream.filter(F.col("claim_id").isNotNull()).groupBy("claim_id")
-               .applyInPandasWithState(_totals_key, TOTALS_SCHEMA, "rows string", "update",
-                                       GroupStateTimeout.NoTimeout))
+    """Keep payout totals per claim; every change is appended under ``out_dir/updates``.
+
+    Distinct rows feed a streaming aggregate per claim (update mode); the
+    distinct payment ids of a claim are kept as a set in its aggregation
+    state, which holds one claim's payments only.
+    """
+    status = category("payment_status")
+    totals = (stream.filter(F.col("claim_id").isNotNull()).dropDuplicates(COLUMNS)
+              .groupBy("claim_id")
+              .agg(F.size(F.collect_set("payment_id")).cast("long").alias("payments"),
+                   F.sum(F.when(status == "completed", F.col("amount_paid"))).alias("_completed"),
+                   F.sum(F.when(status == "pending", F.col("amount_paid"))).alias("_pending"),
+                   F.count(F.when(F.col("amount_paid") == 0, 1)).alias("zero_amounts"))
+              .select("claim_id", "payments",
+                      F.coalesce("_completed", F.lit(0)).cast("decimal(38,4)").alias("completed_total"),
+                      F.coalesce("_pending", F.lit(0)).cast("decimal(38,4)").alias("pending_total"),
+                      "zero_amounts"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_once(batch, f"{out_dir}/updates", batch_id)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = totals.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
