@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_HOT_ROWS = 200_000
 DEFAULT_MAX_SPLIT = 64
+DEFAULT_LOCAL_HOT_KEYS = 100_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -48,7 +49,7 @@ def split_hot_join(fact: DataFrame, other: DataFrame, keys: Sequence[str],
                    spread_by: Sequence[str] | None = None,
                    hot_rows: int = DEFAULT_HOT_ROWS,
                    max_split: int = DEFAULT_MAX_SPLIT,
-                   broadcast_hot_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   local_hot_keys: int = DEFAULT_LOCAL_HOT_KEYS) -> DataFrame:
     """Equi-join ``fact`` to ``other`` on ``keys`` (plus ``condition``), splitting hot keys.
 
     ``how`` may be inner, left, left_semi or left_anti: every fact row lands in
@@ -57,11 +58,17 @@ def split_hot_join(fact: DataFrame, other: DataFrame, keys: Sequence[str],
     sides by name; the two sides must not share column names besides ``keys``.
     ``spread_by`` names fact columns hashed to pick a bucket (all fact columns
     by default).
+
+    The hot-key table is computed once.  When it has at most
+    ``local_hot_keys`` rows it is brought to the driver and broadcast as a
+    small local table; otherwise it stays distributed and is shuffle-joined.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     hot = hot_keys(fact, keys, hot_rows, max_split)
-    hot = checked_broadcast(hot, broadcast_hot_rows)
+    found = hot.limit(local_hot_keys + 1).collect()
+    if len(found) <= local_hot_keys:
+        hot = F.broadcast(fact.sparkSession.createDataFrame(found, hot.schema))
     spread = [F.col(c) for c in (spread_by or fact.columns)]
     splits = F.coalesce(F.col("_splits"), F.lit(1))
     f = (fact.join(hot, list(keys), "left")
