@@ -86,9 +86,13 @@ def with_crime_rate(rows: DataFrame, community: DataFrame, zip_column: str = "zi
 
 
 def claim_counts(claims: DataFrame) -> DataFrame:
-    """Distinct non-null claim ids per house."""
+    """Distinct non-null claim ids per house.
+
+    claim_id is the key of claim_history (unique, never null), so counting the
+    house's claim rows counts its distinct claims in a single shuffle.
+    """
     return (claims.filter(F.col("house_id").isNotNull())
-            .groupBy("house_id").agg(F.countDistinct("claim_id").alias("claim_count")))
+            .groupBy("house_id").agg(F.count("claim_id").alias("claim_count")))
 
 
 def with_claim_count(houses: DataFrame, claims: DataFrame, column: str = "claim_count") -> DataFrame:

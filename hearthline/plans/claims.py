@@ -170,7 +170,7 @@ def repeat_claim_houses(claims: DataFrame, min_years: int = 3) -> DataFrame:
     """
     per_year = (claims.filter(_housed() & _dated())
                 .groupBy("house_id", F.year("claim_date").alias("_year"))
-                .agg(F.countDistinct("claim_id").alias("_claims"),
+                .agg(F.count("claim_id").alias("_claims"),  # claim_id is the key
                      F.min("claim_date").alias("_first"), F.max("claim_date").alias("_last")))
     per_house = per_year.groupBy("house_id").agg(
         F.count(F.lit(1)).cast("int").alias("claim_years"),

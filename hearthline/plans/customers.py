@@ -41,7 +41,7 @@ def customer_profile(customers: DataFrame, addresses: DataFrame, community: Data
     pol = (policies.filter(F.col("customer_id").isNotNull())
            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_policies")))
     clm = (claims.filter(F.col("customer_id").isNotNull())
-           .groupBy("customer_id").agg(F.countDistinct("claim_id").alias("_claims")))
+           .groupBy("customer_id").agg(F.count("claim_id").alias("_claims")))  # claim_id is the key
     return (customers.select("customer_id", "birth_date", "address_id", "customer_source_id")
             .join(place, "address_id", "left")
             .join(sources.select("customer_source_id", "source_name"), "customer_source_id", "left")
@@ -103,7 +103,7 @@ def customer_segments(customers: DataFrame, addresses: DataFrame, policies: Data
     exploded = c.select("customer_id", "np", "sd", "nd", "sl", "nl",
                         F.explode(F.array(*pairs)).alias("_seg"))
     return (exploded.groupBy(F.col("_seg.dimension").alias("dimension"), F.col("_seg.value").alias("value"))
-            .agg(F.countDistinct("customer_id").alias("customers"),
+            .agg(F.count("customer_id").alias("customers"),  # one row per customer and dimension
                  F.coalesce(F.sum("np"), F.lit(0)).cast("long").alias("policies"),
                  (F.sum("sd") / F.sum("nd")).alias("mean_deductible"),
                  (F.sum("sl") / F.sum("nl")).alias("mean_limit")))
@@ -131,8 +131,8 @@ def source_efficiency(sources: DataFrame, customers: DataFrame, policies: DataFr
                  .withColumn("_bought", F.lit(True)))
     per = (customers.select("customer_id", "customer_source_id").join(converted, "customer_id", "left")
            .groupBy("customer_source_id")
-           .agg(F.countDistinct("customer_id").alias("_customers"),
-                F.countDistinct(F.when(F.col("_bought"), F.col("customer_id"))).alias("_converted")))
+           .agg(F.count("customer_id").alias("_customers"),  # customer_id is the key
+                F.count(F.when(F.col("_bought"), F.col("customer_id"))).alias("_converted")))
     customers_n = F.coalesce("_customers", F.lit(0)).cast("long")
     converted_n = F.coalesce("_converted", F.lit(0)).cast("long")
     spend = (F.col("customer_source_id") * F.lit(spend_per_id)).cast("double")

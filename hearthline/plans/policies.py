@@ -242,7 +242,7 @@ def case_detail(policies: DataFrame, customers: DataFrame, houses: DataFrame, ad
         "claim_id", "house_id", "claim_date")
     in_term = (F.col("claim_date") >= F.col("start_date")) & (F.col("claim_date") <= F.col("end_date"))
     counts = (split_hot_join(cl, terms, ["house_id"], in_term, spread_by=["claim_id"], hot_rows=hot_rows)
-              .groupBy("case_id").agg(F.countDistinct("claim_id").alias("_claims")))
+              .groupBy("case_id").agg(F.count(F.lit(1)).alias("_claims")))  # each (case, claim) pair once
     who = customers.select("customer_id", F.concat(F.trim("first_name"), F.lit(" "),
                                                    F.trim("last_name")).alias("customer_name"))
     return (policies.select("case_id", "customer_id", "house_id")
@@ -319,7 +319,7 @@ def coverage_margin(coverages: DataFrame, case_coverage: DataFrame, policies: Da
     pay = (payments.distinct().groupBy("coverage_id")
            .agg(F.sum(F.when(status == "completed", F.col("amount_paid"))).alias("_cp"),
                 F.sum(F.when(status == "pending", F.col("amount_paid"))).alias("_pp")))
-    total = customers.agg(F.countDistinct("customer_id").alias("_customers"))
+    total = customers.agg(F.count("customer_id").alias("_customers"))  # customer_id is the key
     base = (coverages.select("coverage_id", "coverage_name")
             .join(pol, "coverage_id", "left").join(hold, "coverage_id", "left")
             .join(pay, "coverage_id", "left"))

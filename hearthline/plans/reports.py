@@ -38,7 +38,7 @@ def customer_source_share(customers: DataFrame, sources: DataFrame, top: int = 1
                    .join(src, "customer_source_id")
                    .groupBy(key_form("source_name").alias("_name_key"))
                    .agg(F.min("source_name").alias("source_name"),
-                        F.countDistinct("customer_id").alias("customer_count")))
+                        F.count("customer_id").alias("customer_count")))  # customer_id is the key
     total = customers.agg(F.count(F.lit(1)).alias("_all_customers"))
     share = (with_totals(per_channel, total)
              .select("source_name", "customer_count",
