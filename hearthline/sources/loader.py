@@ -51,3 +51,42 @@ def load_dataset(spark: SparkSession, raw_tables: Mapping[str, DataFrame], out_d
         summary.append((name, rows_in, rows_in - counts["n"], counts["ok"], counts["n"] - counts["ok"]))
     return spark.createDataFrame(
         summary, "table_name string, rows_in bigint, repeats_dropped bigint, rows_loaded bigint, rows_rejected bigint")
+
+
+def _q(c: str) -> str:
+    return f'"{c}"' if c == "limit" else c
+
+
+def _load_dataset_sql() -> str:
+    ctes, summary = [], []
+    for name in TABLE_ORDER:
+        spec = TABLES[name]
+        fold = {c: (f"lower(rtrim(d.{c}))" if spec.is_text(c) else f"d.{_q(c)}") for c in spec.key}
+        problems = [" OR ".join(f"d.{_q(c)} IS NULL" for c in spec.key)]
+        if spec.string_columns:
+            problems.append(" OR ".join(f"coalesce(length(rtrim(d.{c})) > 40, false)" for c in spec.string_columns))
+        problems.append(f"count(*) OVER (PARTITION BY {', '.join(fold.values())}) > 1")
+        for fk in spec.foreign_keys:
+            cv = f"lower(rtrim(d.{fk.column}))" if fk.text else f"d.{fk.column}"
+            pv = f"lower(rtrim(p.{fk.parent_column}))" if fk.text else f"p.{fk.parent_column}"
+            problems.append(f"(d.{fk.column} IS NOT NULL AND NOT EXISTS "
+                            f"(SELECT 1 FROM k_{fk.parent} p WHERE {pv} = {cv}))")
+        if name == "address":
+            problems.append("EXISTS (SELECT 1 FROM k_community_environment e WHERE "
+                            "lower(rtrim(e.zipcode)) = lower(rtrim(d.zipcode)) AND e.crime_rate >= 65)")
+        if name == "payment":
+            problems.append("coalesce(d.amount_paid = 0, false)")
+        cols = ", ".join(_q(c) for c in spec.columns)
+        ctes.append(f"d_{name} AS (SELECT DISTINCT * FROM {name})")
+        ctes.append(f"f_{name} AS (SELECT d.*, coalesce(" + " OR ".join(f"({p})" for p in problems)
+                    + f", false) AS bad FROM d_{name} d)")
+        ctes.append(f"k_{name} AS (SELECT {cols} FROM f_{name} WHERE NOT bad)")
+        summary.append(f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_in, "
+                       f"(SELECT count(*) FROM {name}) - (SELECT count(*) FROM d_{name}) AS repeats_dropped, "
+                       f"(SELECT count(*) FROM k_{name}) AS rows_loaded, "
+                       f"(SELECT count(*) FROM f_{name} WHERE bad) AS rows_rejected")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(summary)
+
+
+# Reference result of load_dataset in DuckDB SQL over the raw tables.
+LOAD_DATASET_SQL = _load_dataset_sql()
