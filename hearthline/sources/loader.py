@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.operators.rules import broken_rules, drop_flags, rule_flags
+from hearthline.operators.rules import broken_rules, rule_flags
 from hearthline.sources.tables import TABLE_ORDER, TABLES
 
 
@@ -33,21 +33,22 @@ def load_dataset(spark: SparkSession, raw_tables: Mapping[str, DataFrame], out_d
     for name in TABLE_ORDER:
         spec = TABLES[name]
         raw = raw_tables[name].select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-        rows_in = raw.count()
-        distinct = raw.distinct()
+        # One aggregate collapses exact repeats and remembers how many input rows each stands for.
+        distinct = raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
         flagged = (rule_flags(name, distinct, kept)
                    .withColumn("_broken", broken_rules(name, with_claim_cap=False))
                    .persist(StorageLevel.MEMORY_AND_DISK))
-        counts = flagged.agg(F.count(F.lit(1)).alias("n"),
+        counts = flagged.agg(F.sum("_copies").alias("rows_in"), F.count(F.lit(1)).alias("n"),
                              F.count(F.when(F.size("_broken") == 0, 1)).alias("ok")).first()
         table_path = f"{base}/tables/{name}"
-        drop_flags(flagged.filter(F.size("_broken") == 0)).drop("_broken").write.parquet(table_path)
-        (drop_flags(flagged.filter(F.size("_broken") > 0))
+        flagged.filter(F.size("_broken") == 0).select(*spec.columns).write.parquet(table_path)
+        (flagged.filter(F.size("_broken") > 0)
          .select(F.lit(name).alias("table_name"), F.col("_broken")[0].alias("rule"),
                  F.col("_broken").alias("rules"), *spec.columns)
          .write.parquet(f"{base}/quarantine/{name}"))
         flagged.unpersist()
         kept[name] = spark.read.schema(spec.schema).parquet(table_path)
+        rows_in = int(counts["rows_in"] or 0)
         summary.append((name, rows_in, rows_in - counts["n"], counts["ok"], counts["n"] - counts["ok"]))
     return spark.createDataFrame(
         summary, "table_name string, rows_in bigint, repeats_dropped bigint, rows_loaded bigint, rows_rejected bigint")
