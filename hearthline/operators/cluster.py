@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -55,5 +56,10 @@ def customer_clusters(customers: DataFrame, policies: DataFrame, case_coverage:
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
-    model = pipeline.fit(feats)
+    # Every stage of the fit reads the features again; keep them for the fit only.
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = pipeline.fit(feats)
+    finally:
+        feats.unpersist()
     return model.transform(feats).select("customer_id", F.col("cluster").cast("int").alias("cluster"))
