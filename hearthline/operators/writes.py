@@ -172,7 +172,7 @@ def guarded_delete(spark: SparkSession, name: str, stored: DataFrame, keys: Data
     return per_key.withColumn("outcome", F.lit("refused" if refused else "deleted"))
 
 
-# Reference result of inserting the whole payment table into an empty stored table.
+# Expected result of inserting the whole payment table into an empty stored table.
 GUARDED_INSERT_SQL = """
 WITH c AS (
   SELECT 1 AS o, 'not_null' AS rule, count(*) FILTER (WHERE payment_id IS NULL) AS violations FROM payment

@@ -11,7 +11,7 @@ from hearthline.functions.money import cents_text, mean_cents
 from hearthline.functions.text import key_form
 from hearthline.operators.skew import with_totals
 
-# Reference result of customer_source_share in DuckDB SQL over the raw tables.
+# Expected result of customer_source_share in DuckDB SQL over the raw tables.
 CUSTOMER_SOURCE_SHARE_SQL = """
 SELECT min(s.source_name) AS source_name,
        count(DISTINCT c.customer_id) AS customer_count,
@@ -49,7 +49,7 @@ def customer_source_share(customers: DataFrame, sources: DataFrame, top: int = 1
 
 CONDITION_LEVELS = (1, 2, 3, 4, 5)
 
-# Reference result of replacement_cost_pivot in DuckDB SQL over the raw tables.
+# Expected result of replacement_cost_pivot in DuckDB SQL over the raw tables.
 REPLACEMENT_COST_PIVOT_SQL = """
 WITH g AS (
   SELECT build_year,

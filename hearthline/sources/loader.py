@@ -89,5 +89,5 @@ def _load_dataset_sql() -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(summary)
 
 
-# Reference result of load_dataset in DuckDB SQL over the raw tables.
+# Expected result of load_dataset in DuckDB SQL over the raw tables.
 LOAD_DATASET_SQL = _load_dataset_sql()
