@@ -32,6 +32,19 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def small_or_distributed(df: DataFrame, max_rows: int = DEFAULT_LOCAL_HOT_KEYS) -> DataFrame:
+    """Evaluate ``df`` once; if it has at most ``max_rows`` rows return it as a broadcast local table.
+
+    A larger result is returned as the (distributed) DataFrame itself, for a
+    shuffle join.  Used for key sets that are usually small (hot keys,
+    orphaned or repeated keys) but have no fixed bound.
+    """
+    found = df.limit(max_rows + 1).collect()
+    if len(found) <= max_rows:
+        return F.broadcast(df.sparkSession.createDataFrame(found, df.schema))
+    return df
+
+
 def hot_keys(fact: DataFrame, keys: Sequence[str], hot_rows: int,
              max_split: int = DEFAULT_MAX_SPLIT) -> DataFrame:
     """Keys holding more than ``hot_rows`` fact rows, with the bucket count for each.
@@ -65,10 +78,7 @@ def split_hot_join(fact: DataFrame, other: DataFrame, keys: Sequence[str],
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(fact, keys, hot_rows, max_split)
-    found = hot.limit(local_hot_keys + 1).collect()
-    if len(found) <= local_hot_keys:
-        hot = F.broadcast(fact.sparkSession.createDataFrame(found, hot.schema))
+    hot = small_or_distributed(hot_keys(fact, keys, hot_rows, max_split), local_hot_keys)
     spread = [F.col(c) for c in (spread_by or fact.columns)]
     splits = F.coalesce(F.col("_splits"), F.lit(1))
     f = (fact.join(hot, list(keys), "left")
