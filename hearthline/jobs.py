@@ -382,3 +382,9 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_claimants_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return pc.approx_distinct_claimants_by_zip(t.claim_history, t.house_info, t.address)
+
+
+def premium_exposure_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return houses.premium_exposure_by_zip(t.house_info, t.internal_possession, t.address,
+                                          t.community_environment, t.security_system, t.claim_history)

@@ -256,3 +256,42 @@ def loss_frequency_by_construction(houses: DataFrame, claims: DataFrame) -> Data
             .agg(F.count(F.lit(1)).alias("houses"),
                  F.coalesce(F.sum("claim_count"), F.lit(0)).cast("long").alias("claims"))
             .withColumn("claims_per_house", F.col("claims") / F.col("houses")))
+
+
+PREMIUM_EXPOSURE_BY_ZIP_SQL = """
+WITH price AS (""" + INITIAL_PRICE_SQL + """),
+p AS (SELECT house_id, sum(value) AS pv FROM internal_possession GROUP BY house_id),
+hz AS (SELECT h.house_id, h.replacement_cost, e.zipcode, e.crime_rate
+       FROM house_info h JOIN address a ON a.address_id = h.address_id
+       JOIN community_environment e ON lower(rtrim(e.zipcode)) = lower(rtrim(a.zipcode)))
+SELECT hz.zipcode, count(*) AS houses,
+       CAST(sum(coalesce(hz.replacement_cost, 0) + coalesce(p.pv, 0)) AS DECIMAL(38,4)) AS insured_value,
+       sum(price.initial_price) AS total_initial_price,
+       count(*) FILTER (WHERE price.eligible) AS eligible_houses,
+       any_value(hz.crime_rate) AS crime_rate
+FROM hz JOIN price ON price.house_id = hz.house_id LEFT JOIN p ON p.house_id = hz.house_id
+GROUP BY hz.zipcode
+"""
+
+
+def premium_exposure_by_zip(houses: DataFrame, possessions: DataFrame, addresses: DataFrame,
+                            community: DataFrame, systems: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per zip: houses, insured value (replacement cost plus valuables), total initial
+    yearly price and houses eligible for a policy, next to the zip's crime rate.
+
+    Exposure reporting for pricing and reinsurance: where the insured value and
+    the premium it would earn are concentrated.
+    """
+    priced = initial_price(houses, possessions, addresses, community, systems, claims)
+    valued = with_possession_value(houses.select("house_id", "replacement_cost", "address_id"), possessions)
+    hz = zip_hazards(community, ("crime_rate",))
+    placed = (house_zip(valued, addresses)
+              .join(hz, key_form("address_zipcode") == hz["_zip_key"])
+              .join(priced, "house_id"))
+    insured = F.coalesce("replacement_cost", F.lit(0)).cast(MONEY) + F.col("internal_possession_value")
+    return (placed.groupBy(F.col("_zip_stored").alias("zipcode"))
+            .agg(F.count(F.lit(1)).alias("houses"),
+                 F.sum(insured).cast("decimal(38,4)").alias("insured_value"),
+                 F.sum("initial_price").alias("total_initial_price"),
+                 F.count(F.when(F.col("eligible"), 1)).alias("eligible_houses"),
+                 F.first("crime_rate").alias("crime_rate")))
