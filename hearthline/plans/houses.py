@@ -79,11 +79,17 @@ WITH hz AS (
 s AS (SELECT house_id, count(DISTINCT lower(trim(system_type))) AS n FROM security_system GROUP BY house_id),
 c AS (SELECT house_id, count(DISTINCT claim_id) AS n FROM claim_history GROUP BY house_id)
 SELECT hz.house_id,
-  1.0 * coalesce(crime_rate, 0) + 2.0 * coalesce(earthquake_rate, 0) + 2.0 * coalesce(fire_rate, 0)
-  + 2.0 * coalesce(flood_freq, 0) + 3.0 * coalesce(condition_level, 0)
-  + 0.1 * coalesce(2024 - coalesce(renovated_year, build_year), 0)
-  + 0.5 * coalesce(main_road_distance, 0) + 1.0 * coalesce(fire_station_distance, 0)
-  - 1.0 * coalesce(river_distance, 0) - 2.0 * coalesce(s.n, 0) + 5.0 * coalesce(c.n, 0) AS risk_score
+  CAST(1.0 AS DOUBLE) * coalesce(CAST(crime_rate AS DOUBLE), 0.0)
+  + CAST(2.0 AS DOUBLE) * coalesce(CAST(earthquake_rate AS DOUBLE), 0.0)
+  + CAST(2.0 AS DOUBLE) * coalesce(CAST(fire_rate AS DOUBLE), 0.0)
+  + CAST(2.0 AS DOUBLE) * coalesce(CAST(flood_freq AS DOUBLE), 0.0)
+  + CAST(3.0 AS DOUBLE) * coalesce(CAST(condition_level AS DOUBLE), 0.0)
+  + CAST(0.1 AS DOUBLE) * coalesce(CAST(2024 - coalesce(renovated_year, build_year) AS DOUBLE), 0.0)
+  + CAST(0.5 AS DOUBLE) * coalesce(CAST(main_road_distance AS DOUBLE), 0.0)
+  + CAST(1.0 AS DOUBLE) * coalesce(CAST(fire_station_distance AS DOUBLE), 0.0)
+  + CAST(-1.0 AS DOUBLE) * coalesce(CAST(river_distance AS DOUBLE), 0.0)
+  + CAST(-2.0 AS DOUBLE) * coalesce(CAST(s.n AS DOUBLE), 0.0)
+  + CAST(5.0 AS DOUBLE) * coalesce(CAST(c.n AS DOUBLE), 0.0) AS risk_score
 FROM hz LEFT JOIN s ON s.house_id = hz.house_id LEFT JOIN c ON c.house_id = hz.house_id
 """
 
@@ -266,7 +272,7 @@ hz AS (SELECT h.house_id, h.replacement_cost, e.zipcode, e.crime_rate
        JOIN community_environment e ON lower(rtrim(e.zipcode)) = lower(rtrim(a.zipcode)))
 SELECT hz.zipcode, count(*) AS houses,
        CAST(sum(coalesce(hz.replacement_cost, 0) + coalesce(p.pv, 0)) AS DECIMAL(38,4)) AS insured_value,
-       sum(price.initial_price) AS total_initial_price,
+       sum(CAST(price.initial_price AS DECIMAL(38,2))) AS total_initial_price,
        count(*) FILTER (WHERE price.eligible) AS eligible_houses,
        any_value(hz.crime_rate) AS crime_rate
 FROM hz JOIN price ON price.house_id = hz.house_id LEFT JOIN p ON p.house_id = hz.house_id
@@ -280,7 +286,8 @@ def premium_exposure_by_zip(houses: DataFrame, possessions: DataFrame, addresses
     yearly price and houses eligible for a policy, next to the zip's crime rate.
 
     Exposure reporting for pricing and reinsurance: where the insured value and
-    the premium it would earn are concentrated.
+    the premium it would earn are concentrated.  Prices are whole cents, so
+    they are summed as decimals, exactly and in any order.
     """
     priced = initial_price(houses, possessions, addresses, community, systems, claims)
     valued = with_possession_value(houses.select("house_id", "replacement_cost", "address_id"), possessions)
@@ -292,6 +299,7 @@ def premium_exposure_by_zip(houses: DataFrame, possessions: DataFrame, addresses
     return (placed.groupBy(F.col("_zip_stored").alias("zipcode"))
             .agg(F.count(F.lit(1)).alias("houses"),
                  F.sum(insured).cast("decimal(38,4)").alias("insured_value"),
-                 F.sum("initial_price").alias("total_initial_price"),
+                 F.sum(F.col("initial_price").cast("decimal(38,2)")).cast("decimal(38,2)")
+                 .alias("total_initial_price"),
                  F.count(F.when(F.col("eligible"), 1)).alias("eligible_houses"),
                  F.first("crime_rate").alias("crime_rate")))
