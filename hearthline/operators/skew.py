@@ -26,10 +26,19 @@ DEFAULT_MAX_SPLIT = 64
 DEFAULT_LOCAL_HOT_KEYS = 100_000
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Mark ``df`` for broadcast when it provably has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows once per distinct plan in
+    this process (the same lookup scan is checked once, not once per use).
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 
 def small_or_distributed(df: DataFrame, max_rows: int = DEFAULT_LOCAL_HOT_KEYS) -> DataFrame:
