@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.operators.rules import broken_rules, rule_flags
@@ -34,22 +34,28 @@ def load_dataset(spark: SparkSession, raw_tables: Mapping[str, DataFrame], out_d
         spec = TABLES[name]
         raw = raw_tables[name].select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
         # One aggregate collapses exact repeats and remembers how many input rows each stands for.
-        distinct = raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        # The key and reference checks and both writes all read these rows, so keep them.
+        distinct = (raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
+                    .persist(StorageLevel.MEMORY_AND_DISK))
         flagged = (rule_flags(name, distinct, kept)
-                   .withColumn("_broken", broken_rules(name, with_claim_cap=False))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-        counts = flagged.agg(F.sum("_copies").alias("rows_in"), F.count(F.lit(1)).alias("n"),
-                             F.count(F.when(F.size("_broken") == 0, 1)).alias("ok")).first()
+                   .withColumn("_broken", broken_rules(name, with_claim_cap=False)))
+        # Row counts are observed while the two writes run: no separate counting pass.
+        kept_seen, rejected_seen = Observation(f"kept_{name}"), Observation(f"rejected_{name}")
         table_path = f"{base}/tables/{name}"
-        flagged.filter(F.size("_broken") == 0).select(*spec.columns).write.parquet(table_path)
+        (flagged.filter(F.size("_broken") == 0)
+         .observe(kept_seen, F.count(F.lit(1)).alias("rows"), F.sum("_copies").alias("copies"))
+         .select(*spec.columns).write.parquet(table_path))
         (flagged.filter(F.size("_broken") > 0)
+         .observe(rejected_seen, F.count(F.lit(1)).alias("rows"), F.sum("_copies").alias("copies"))
          .select(F.lit(name).alias("table_name"), F.col("_broken")[0].alias("rule"),
                  F.col("_broken").alias("rules"), *spec.columns)
          .write.parquet(f"{base}/quarantine/{name}"))
-        flagged.unpersist()
+        distinct.unpersist()
         kept[name] = spark.read.schema(spec.schema).parquet(table_path)
-        rows_in = int(counts["rows_in"] or 0)
-        summary.append((name, rows_in, rows_in - counts["n"], counts["ok"], counts["n"] - counts["ok"]))
+        ok, bad = kept_seen.get, rejected_seen.get
+        loaded, rejected = int(ok["rows"]), int(bad["rows"])
+        rows_in = int(ok["copies"] or 0) + int(bad["copies"] or 0)
+        summary.append((name, rows_in, rows_in - loaded - rejected, loaded, rejected))
     return spark.createDataFrame(
         summary, "table_name string, rows_in bigint, repeats_dropped bigint, rows_loaded bigint, rows_rejected bigint")
 
