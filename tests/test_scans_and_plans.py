@@ -93,3 +93,30 @@ def test_scans_read_only_needed_columns(spark):
     t = Tables(spark, data_dir("sf0.001"))
     filtered = claim_plans.claim_gap_days(t.claim_history)
     assert "PushedFilters: [IsNotNull(house_id), IsNotNull(claim_date)]" in _plan(filtered)
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    """One house holds a third of the claims; after the split join no task holds them all."""
+    n = 3000
+    claims = spark.createDataFrame(
+        [(i, 7 if i % 3 == 0 else 100 + i % 500, dt.date(2020, 1, 1) + dt.timedelta(days=i % 300))
+         for i in range(n)], "claim_id bigint, house_id bigint, claim_date date")
+    terms = spark.createDataFrame([(c, 7 if c < 5 else 100 + c, dt.date(2019, 1, 1), dt.date(2021, 1, 1))
+                                   for c in range(600)],
+                                  "case_id bigint, house_id bigint, start_date date, end_date date")
+    cond = (F.col("claim_date") >= F.col("start_date")) & (F.col("claim_date") <= F.col("end_date"))
+    keys = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")
+    saved = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        joined = split_hot_join(claims, terms, ["house_id"], cond, hot_rows=100, max_split=16,
+                                local_hot_keys=0)
+        per_task = joined.filter("house_id = 7").groupBy(F.spark_partition_id().alias("p")).count().collect()
+        hot_rows = sum(r["count"] for r in per_task)
+        assert hot_rows == (n // 3) * 5
+        assert max(r["count"] for r in per_task) < hot_rows / 4
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
