@@ -45,22 +45,24 @@ def build_session(master: str | None = None, app_name: str = "hearthline",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the SparkContext's checkpoint folder when one is set, otherwise the
-    ``spark.checkpoint.dir`` setting (which is then also installed as the
-    context's checkpoint folder).  Raises when neither is configured.
+    This is the session's ``spark.checkpoint.dir`` setting, which is also
+    installed as the context's checkpoint folder when the context has none.
+    Without the setting, a checkpoint folder already set on the context is
+    used.  Raises when neither is configured.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured
     if current:
         return current.rstrip("/").rsplit("/", 1)[0] if _is_spark_subdir(current) else current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs "
-            "that checkpoint or stage tables")
-    sc.setCheckpointDir(configured)
-    return configured
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at shared storage "
+        "(for example an HDFS or object-store folder) before running jobs "
+        "that checkpoint or stage tables")
 
 
 def _is_spark_subdir(path: str) -> bool:
