@@ -10,6 +10,7 @@ declared column order and types.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from hearthline.sources.tables import TableSpec
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+LOG = logging.getLogger(__name__)
 
 
 def _convert(text: Column, dtype: T.DataType) -> Column:
@@ -63,6 +65,19 @@ def conversion_failures(raw: DataFrame, spec: TableSpec) -> DataFrame:
         for c in spec.columns])).alias("s")).select("s.*")
 
 
+def conform_and_report(raw: DataFrame, spec: TableSpec,
+                       log: logging.Logger | None = None) -> tuple[DataFrame, DataFrame]:
+    """``conform_schema`` plus the per-column failure counts, which are also logged.
+
+    Logging the counts runs one aggregate over the raw rows.
+    """
+    failures = conversion_failures(raw, spec)
+    rows = failures.filter(F.col("failed_rows") > 0).collect()
+    (log or LOG).info("%s: conversion failures %s", spec.name,
+                      {r.column_name: r.failed_rows for r in rows} or "none")
+    return conform_schema(raw, spec), failures
+
+
 def align_columns(rows: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
     """Named form: place columns (matched ignoring case) in declared order and types.
 

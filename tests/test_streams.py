@@ -62,13 +62,17 @@ def test_claim_alerts_once_per_house(spark, scratch):
     assert_same_rows(sc.claim_cap_alerts_result(spark, out), sc.STREAM_CLAIM_CAP_ALERTS_SQL, duck(root))
 
 
-def test_claims_by_month_across_batches(spark, scratch):
+def test_claims_by_month_across_batches_and_a_restart(spark, scratch):
     root = data_dir("odd")
     t = Tables(spark, root)
-    stage(t.claim_history, f"{scratch}/src", "claim_id", 5)
-    out = f"{scratch}/out"
-    sc.start_claims_by_month(table_stream(spark, f"{scratch}/src/*", "claim_history"), out,
-                             f"{scratch}/ckpt").awaitTermination()
+    lo, hi = t.claim_history.agg(F.min("claim_id"), F.max("claim_id")).first()
+    middle = (lo + hi) // 2
+    stage(t.claim_history.filter(F.col("claim_id") <= middle), f"{scratch}/src/a", "claim_id", 3)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    sc.start_claims_by_month(table_stream(spark, f"{scratch}/src/*/*", "claim_history"), out, ckpt).awaitTermination()
+    # The stream stops; later claims arrive; it resumes from its checkpoint.
+    stage(t.claim_history.filter(F.col("claim_id") > middle), f"{scratch}/src/b", "claim_id", 2)
+    sc.start_claims_by_month(table_stream(spark, f"{scratch}/src/*/*", "claim_history"), out, ckpt).awaitTermination()
     assert_same_rows(sc.claims_by_month_result(spark, out), sc.STREAM_CLAIMS_BY_MONTH_SQL, duck(root))
 
 

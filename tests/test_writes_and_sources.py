@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.operators import writes
+from hearthline.plans import quality
 from hearthline.sources import conform, files, identity, loader
 from hearthline.sources.tables import TABLES, Tables
 from hearthline.operators.rules import audit_constraints
@@ -146,3 +147,21 @@ def test_partition_rewrite_replaces_folder(spark, scratch):
     assert sorted((r.claim_year or 0, r.claims) for r in again) == [(0, 1), (2001, 1)]
     pruned = spark.read.parquet(target).filter("claim_year = 2001")
     assert "PartitionFilters: [isnotnull(claim_year" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_conform_report_counts_failures(spark):
+    raw = spark.createDataFrame([("1", "x")], "coverage_id string, coverage_name string")
+    conformed, failures = conform.conform_and_report(raw, TABLES["coverage_options"])
+    assert conformed.first().coverage_id == 1
+    assert {r.column_name: r.failed_rows for r in failures.collect()} == {"coverage_id": 0, "coverage_name": 0}
+
+
+def test_customer_merge_is_idempotent(spark):
+    t = Tables(spark, data_dir("odd"))
+    merged = quality.apply_customer_merge(t.customer_info, t.case_portal, t.claim_history)
+    assert quality.merge_customer_duplicates(t.customer_info, t.case_portal, t.claim_history).count() > 0
+    again = quality.merge_customer_duplicates(merged["customer_info"], merged["case_portal"],
+                                              merged["claim_history"])
+    assert again.count() == 0
+    assert merged["case_portal"].count() == t.case_portal.count()
+    assert quality.duplicate_customers(merged["customer_info"]).count() == 0
