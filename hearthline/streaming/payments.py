@@ -3,9 +3,8 @@
 Redelivered rows are dropped by Spark's streaming ``dropDuplicates`` over all
 five columns, whose state lives in the state store partitioned by row, so
 each distinct row reaches the rest of the job exactly once.  Running totals
-are a native streaming aggregate per claim.  Validation works batch by batch
-with set operations: a micro-batch's payment ids are looked up among the ids
-stored by earlier batches (one column, semi-joined with the batch's ids).
+are a native streaming aggregate per claim.  Validation finds conflicting
+payment ids with a stream-stream self-join, also kept in the state store.
 Results are written per micro-batch with ``write_once`` and assembled by a
 reader function, so replays, restarts and batch sizes do not change the
 final result.
@@ -42,52 +41,66 @@ def _local_reason(rows: DataFrame, claims: DataFrame, coverages: DataFrame) -> D
     return joined.select(*COLUMNS, reason.alias("local_reason"))
 
 
+REASON_ORDER = ("zero_amount", "unknown_claim", "unknown_coverage", "duplicate_key")
+
+
+def _conflicts(rows: DataFrame) -> DataFrame:
+    """Rows that share their payment id with another distinct row (stream-stream self-join)."""
+    a = rows.select(*[F.col(c).alias(f"a_{c}") for c in COLUMNS])
+    b = rows.select(*[F.col(c).alias(f"b_{c}") for c in COLUMNS])
+    same = F.lit(True)
+    for c in COLUMNS:
+        same = same & F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
+    return (a.join(b, (F.col("a_payment_id") == F.col("b_payment_id")) & ~same)
+            .select(*[F.col(f"a_{c}").alias(c) for c in COLUMNS]))
+
+
 def start_payment_validation(stream: DataFrame, claims: DataFrame, coverages: DataFrame,
                              out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Route each distinct payment row to accepted or quarantined.
 
     Reasons, first that applies: zero_amount, unknown_claim,
     unknown_coverage, duplicate_key (another distinct row with the same
-    payment id).  Accepted rows are appended under ``out_dir/accepted``;
-    quarantined rows, with their reason, under ``out_dir/quarantine``.  A row
-    accepted earlier is quarantined (appended there with duplicate_key) when
-    a conflicting row arrives later.  Every distinct row is also kept under
-    ``out_dir/rows`` with its row-local reason.
+    payment id).  Redeliveries are dropped by streaming ``dropDuplicates``;
+    a stream-stream self-join on payment id emits a row as soon as a
+    conflicting row has arrived, in the same or any later micro-batch.  Both
+    keep their state in the state store, partitioned by key, so no batch
+    rescans earlier output.  Newly arrived rows are appended under
+    ``out_dir/accepted`` or, with their reason, under ``out_dir/quarantine``;
+    conflicts are appended to the quarantine as duplicate_key.
     """
-    spark = stream.sparkSession
-    distinct_rows = stream.dropDuplicates(COLUMNS)
+    rows = stream.dropDuplicates(COLUMNS)
+    tagged = (rows.withColumn("_conflict", F.lit(False))
+              .unionByName(_conflicts(rows).withColumn("_conflict", F.lit(True))))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = _local_reason(batch, claims, coverages).persist()
-        earlier = read_batches(spark, f"{out_dir}/rows", PAYMENT_SCHEMA + ", local_reason string",
-                               before=batch_id)
-        batch_ids = rows.groupBy("payment_id").agg(F.count(F.lit(1)).alias("_here"))
-        seen_ids = (earlier.select("payment_id").join(batch_ids.select("payment_id"), "payment_id", "left_semi")
-                    .distinct().withColumn("_seen", F.lit(True)))
-        dup_ids = (batch_ids.join(seen_ids, "payment_id", "left")
-                   .filter((F.col("_here") > 1) | F.col("_seen").isNotNull())
-                   .select("payment_id", F.lit(True).alias("_dup")))
-        marked = rows.join(dup_ids, "payment_id", "left").withColumn(
-            "reason", F.coalesce("local_reason", F.when(F.col("_dup"), F.lit("duplicate_key"))))
-        retracted = (read_batches(spark, f"{out_dir}/accepted", PAYMENT_SCHEMA, before=batch_id)
-                     .drop("batch_id").join(dup_ids, "payment_id", "left_semi")
+        batch = batch.persist()
+        arrived = _local_reason(batch.filter(~F.col("_conflict")).drop("_conflict"), claims, coverages)
+        conflicts = (batch.filter(F.col("_conflict")).select(*COLUMNS).distinct()
                      .withColumn("reason", F.lit("duplicate_key")))
-        write_once(rows, f"{out_dir}/rows", batch_id)
-        write_once(marked.filter(F.col("reason").isNull()).select(*COLUMNS), f"{out_dir}/accepted", batch_id)
-        write_once(marked.filter(F.col("reason").isNotNull()).select(*COLUMNS, "reason")
-                   .unionByName(retracted.select(*COLUMNS, "reason")), f"{out_dir}/quarantine", batch_id)
-        rows.unpersist()
+        write_once(arrived.filter(F.col("local_reason").isNull()).select(*COLUMNS)
+                   .subtract(conflicts.select(*COLUMNS)), f"{out_dir}/accepted", batch_id)
+        write_once(arrived.filter(F.col("local_reason").isNotNull())
+                   .select(*COLUMNS, F.col("local_reason").alias("reason")).unionByName(conflicts),
+                   f"{out_dir}/quarantine", batch_id)
+        batch.unpersist()
 
-    writer = distinct_rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = tagged.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def payment_validation_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final status of every distinct payment row seen by the validation stream."""
+    """Final status of every distinct payment row seen by the validation stream.
+
+    A row quarantined for several reasons keeps the first in REASON_ORDER; a
+    row accepted on arrival and quarantined later counts as quarantined.
+    """
     accepted = read_batches(spark, f"{out_dir}/accepted", PAYMENT_SCHEMA).drop("batch_id").distinct()
+    rank = F.array_position(F.array(*[F.lit(r) for r in REASON_ORDER]), F.col("reason"))
     quarantined = (read_batches(spark, f"{out_dir}/quarantine", PAYMENT_SCHEMA + ", reason string")
-                   .drop("batch_id").distinct())
+                   .drop("batch_id").groupBy(*COLUMNS)
+                   .agg(F.min_by("reason", rank).alias("reason")))
     still_accepted = accepted.subtract(quarantined.select(*COLUMNS))
     return (still_accepted.select(*COLUMNS, F.lit("accepted").alias("status"),
                                   F.lit(None).cast("string").alias("reason"))

@@ -90,3 +90,28 @@ def test_guarded_insert_per_batch(spark, scratch):
     report = sorted(sp.guarded_insert_report(spark, out).collect())
     assert [r.outcome for r in report] == ["accepted", "accepted", "rejected"]
     assert spark.read.parquet(f"{out}/accepted").count() == clean.count()
+
+
+def test_conflicting_payment_rows_across_batches(spark, scratch):
+    """Made-up payments: a row accepted in the first batch is quarantined when a conflicting
+    row with its id arrives later; a zero amount keeps its own reason."""
+    from decimal import Decimal
+    from hearthline.sources.tables import TABLES
+    schema = TABLES["payment"].schema
+    claims = spark.createDataFrame([(1, 1, 1, None)], TABLES["claim_history"].schema)
+    covs = spark.createDataFrame([(1, "fire")], TABLES["coverage_options"].schema)
+    first = [(1, 1, 1, Decimal("5"), "Completed"), (2, 1, 1, Decimal("7"), "Pending"),
+             (3, 1, 1, Decimal("0"), None)]
+    second = [(1, 1, 1, Decimal("6"), "Completed"), (3, 1, 1, Decimal("1"), None),
+              (2, 1, 1, Decimal("7"), "Pending")]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{scratch}/src/p0")
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{scratch}/src/p1")
+    out = f"{scratch}/out"
+    sp.start_payment_validation(table_stream(spark, f"{scratch}/src/*", "payment"), claims, covs,
+                                out, f"{scratch}/ckpt").awaitTermination()
+    got = sorted((r.payment_id, str(r.amount_paid), r.status, r.reason)
+                 for r in sp.payment_validation_result(spark, out).collect())
+    assert got == [(1, "5.0000", "quarantined", "duplicate_key"), (1, "6.0000", "quarantined", "duplicate_key"),
+                   (2, "7.0000", "accepted", None),
+                   (3, "0.0000", "quarantined", "zero_amount"), (3, "1.0000", "quarantined", "duplicate_key")]
+    assert spark.read.parquet(f"{out}/accepted").filter("payment_id = 1").count() == 1
