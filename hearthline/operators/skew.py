@@ -115,3 +115,27 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     packed = totals.select(F.struct(*totals.columns).alias("_totals")).scalar()
     out = df.withColumn("_totals", packed)
     return out.select(*df.columns, *[F.col(f"_totals.{c}").alias(c) for c in totals.columns])
+
+
+def date_in_range_join(fact: DataFrame, ranges: DataFrame, keys: Sequence[str], date: str,
+                       start: str, end: str, how: str = "inner",
+                       spread_by: Sequence[str] | None = None,
+                       hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Join fact rows to the ranges of the same key whose [start, end] holds the fact's date.
+
+    Ranges with a missing bound or an end before their start match nothing.
+    The month of the date is part of the join key: each range is repeated
+    once per calendar month it touches, so a fact row meets only the ranges
+    open in its month instead of every range of its key, and a key with a
+    long history is spread over its months.  Months that are still hot are
+    salted by ``split_hot_join``.  Each matching pair appears exactly once.
+    """
+    month_key = "_range_month"
+    f = fact.withColumn(month_key, F.trunc(date, "month"))
+    r = (ranges.filter(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
+         .withColumn(month_key, F.explode(F.sequence(F.trunc(start, "month"), F.trunc(end, "month"),
+                                                     F.expr("INTERVAL 1 MONTH")))))
+    inside = (F.col(date) >= F.col(start)) & (F.col(date) <= F.col(end))
+    joined = split_hot_join(f, r, [*keys, month_key], inside, how=how, spread_by=spread_by or fact.columns,
+                            hot_rows=hot_rows)
+    return joined.drop(month_key)

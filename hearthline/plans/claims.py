@@ -3,7 +3,8 @@
 Claims point to a house, not to a policy, and one house may hold a large share
 of all claims.  Claims are therefore aggregated to the house (or house and
 month) before they meet houses and addresses, policy matching goes through
-``split_hot_join``, and ordered scans go through ``operators.ordered``.
+``date_in_range_join`` (house and month as join key, hot keys salted), and
+ordered scans go through ``operators.ordered``.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.derived import claim_counts, house_zip, zip_hazards
 from hearthline.functions.text import category, key_form
 from hearthline.operators.ordered import previous_row
-from hearthline.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
+from hearthline.operators.skew import DEFAULT_HOT_ROWS, date_in_range_join
 
 def _dated():
     return F.col("claim_date").isNotNull()
@@ -24,10 +25,6 @@ def _housed():
     return F.col("house_id").isNotNull()
 
 
-def _in_term():
-    return (F.col("claim_date") >= F.col("start_date")) & (F.col("claim_date") <= F.col("end_date"))
-
-
 def _valid_terms(policies: DataFrame, *extra: str) -> DataFrame:
     cols = ["case_id", "house_id", "start_date", "end_date", *extra]
     return (policies.filter(_housed() & F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
@@ -95,8 +92,8 @@ def claims_within_policy_term(claims: DataFrame, policies: DataFrame,
                               hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every (claim, policy) pair on the same house whose term contains the claim date."""
     cl = claims.filter(_housed() & _dated()).select("claim_id", "house_id", "claim_date", "customer_id")
-    matched = split_hot_join(cl, _valid_terms(policies), ["house_id"], _in_term(),
-                             spread_by=["claim_id"], hot_rows=hot_rows)
+    matched = date_in_range_join(cl, _valid_terms(policies), ["house_id"], "claim_date", "start_date",
+                                 "end_date", spread_by=["claim_id"], hot_rows=hot_rows)
     return matched.select("claim_id", "case_id", "house_id", "claim_date", "customer_id")
 
 
@@ -118,8 +115,9 @@ def uncovered_claims(claims: DataFrame, policies: DataFrame,
     """Claims that no policy in force on the claim date covers, with the reason."""
     cl = claims.select("claim_id", "house_id", "claim_date")
     matchable = cl.filter(_housed() & _dated())
-    unmatched = split_hot_join(matchable, _valid_terms(policies), ["house_id"], _in_term(),
-                               how="left_anti", spread_by=["claim_id"], hot_rows=hot_rows)
+    unmatched = date_in_range_join(matchable, _valid_terms(policies), ["house_id"], "claim_date",
+                                   "start_date", "end_date", how="left_anti", spread_by=["claim_id"],
+                                   hot_rows=hot_rows)
     unmatched = unmatched.unionByName(cl.filter(~(_housed() & _dated())))
     policy_houses = (policies.filter(_housed()).select("house_id").distinct()
                      .withColumn("_has_policy", F.lit(True)))
@@ -271,8 +269,8 @@ def claims_exceeding_limit(claims: DataFrame, policies: DataFrame, payments: Dat
     """Claims whose completed payouts exceed the largest limit in force on the house that day."""
     cl = claims.filter(_housed() & _dated()).select("claim_id", "house_id", "claim_date")
     terms = _valid_terms(policies, "limit").filter(F.col("limit").isNotNull())
-    in_force = (split_hot_join(cl, terms, ["house_id"], _in_term(), spread_by=["claim_id"],
-                               hot_rows=hot_rows)
+    in_force = (date_in_range_join(cl, terms, ["house_id"], "claim_date", "start_date", "end_date",
+                                   spread_by=["claim_id"], hot_rows=hot_rows)
                 .groupBy("claim_id", "house_id", "claim_date")
                 .agg(F.max("limit").alias("max_limit")))
     completed = (payments.distinct()

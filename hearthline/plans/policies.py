@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.derived import house_zip, possession_totals, zip_hazards
 from hearthline.functions.text import category, key_form
 from hearthline.operators.ordered import interval_islands
-from hearthline.operators.skew import DEFAULT_HOT_ROWS, split_hot_join, with_totals
+from hearthline.operators.skew import DEFAULT_HOT_ROWS, date_in_range_join, with_totals
 from hearthline.sources.tables import MONEY
 
 DEFAULT_AS_OF_DATE = dt.date(2024, 6, 30)
@@ -240,8 +240,8 @@ def case_detail(policies: DataFrame, customers: DataFrame, houses: DataFrame, ad
              .select("case_id", "house_id", "start_date", "end_date"))
     cl = claims.filter(F.col("house_id").isNotNull() & F.col("claim_date").isNotNull()).select(
         "claim_id", "house_id", "claim_date")
-    in_term = (F.col("claim_date") >= F.col("start_date")) & (F.col("claim_date") <= F.col("end_date"))
-    counts = (split_hot_join(cl, terms, ["house_id"], in_term, spread_by=["claim_id"], hot_rows=hot_rows)
+    counts = (date_in_range_join(cl, terms, ["house_id"], "claim_date", "start_date", "end_date",
+                                 spread_by=["claim_id"], hot_rows=hot_rows)
               .groupBy("case_id").agg(F.count(F.lit(1)).alias("_claims")))  # each (case, claim) pair once
     who = customers.select("customer_id", F.concat(F.trim("first_name"), F.lit(" "),
                                                    F.trim("last_name")).alias("customer_name"))

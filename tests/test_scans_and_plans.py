@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthline import jobs
 from hearthline.operators.ordered import interval_islands, previous_row
-from hearthline.operators.skew import split_hot_join
+from hearthline.operators.skew import date_in_range_join, split_hot_join
 from hearthline.plans import claims as claim_plans
 from hearthline.sources.tables import Tables
 from tests.conftest import data_dir
@@ -46,6 +46,25 @@ def test_split_hot_join_equals_plain_join(spark):
     assert sorted(anti_plain.collect()) == sorted(anti_split.select(*claims.columns).collect())
 
 
+def test_month_bucketed_range_join_equals_plain_join(spark):
+    claims, terms = _claims_and_terms(spark)
+    terms = terms.unionByName(spark.createDataFrame(
+        [(900, 7, dt.date(2021, 1, 1), dt.date(2020, 1, 1)), (901, 7, None, dt.date(2021, 1, 1))],
+        terms.schema))
+    plain = (claims.alias("c").join(terms.alias("t"), (F.col("c.house_id") == F.col("t.house_id"))
+                                    & (F.col("c.claim_date") >= F.col("t.start_date"))
+                                    & (F.col("c.claim_date") <= F.col("t.end_date")))
+             .select("c.claim_id", "t.case_id"))
+    for hot in (20, 10_000):
+        bucketed = date_in_range_join(claims, terms, ["house_id"], "claim_date", "start_date", "end_date",
+                                      hot_rows=hot).select("claim_id", "case_id")
+        assert sorted(plain.collect()) == sorted(bucketed.collect())
+        anti = date_in_range_join(claims, terms, ["house_id"], "claim_date", "start_date", "end_date",
+                                  how="left_anti", hot_rows=hot)
+        assert sorted(anti.select("claim_id").collect()) == sorted(
+            claims.join(plain.select("claim_id").distinct(), "claim_id", "left_anti").select("claim_id").collect())
+
+
 def test_previous_row_equals_lag(spark):
     claims, _ = _claims_and_terms(spark)
     w = Window.partitionBy("house_id").orderBy("claim_date", "claim_id")
