@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.derived import house_zip, possession_totals, zip_hazards
 from hearthline.functions.text import category, key_form
 from hearthline.operators.ordered import interval_islands
-from hearthline.operators.skew import DEFAULT_HOT_ROWS, date_in_range_join, with_totals
+from hearthline.operators.skew import DEFAULT_HOT_ROWS, date_in_range_join, split_hot_join, with_totals
 from hearthline.sources.tables import MONEY
 
 DEFAULT_AS_OF_DATE = dt.date(2024, 6, 30)
@@ -57,7 +57,7 @@ FROM v a JOIN v b ON a.house_id = b.house_id AND a.case_id < b.case_id
 """
 
 
-def policy_overlap(policies: DataFrame) -> DataFrame:
+def policy_overlap(policies: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Pairs of policies on the same house whose terms share at least one day.
 
     Of two overlapping terms, the one that starts later (by start date, then
@@ -79,8 +79,9 @@ def policy_overlap(policies: DataFrame) -> DataFrame:
                                             F.expr("INTERVAL 1 MONTH"))).alias("month"))
     starts_before = ((F.col("y_start") < F.col("x_start"))
                      | ((F.col("y_start") == F.col("x_start")) & (F.col("y_case") < F.col("x_case"))))
-    pairs = (later.join(earlier, ["house_id", "month"])
-             .filter(starts_before & (F.col("y_end") >= F.col("x_start"))))
+    pairs = split_hot_join(later, earlier, ["house_id", "month"],
+                           starts_before & (F.col("y_end") >= F.col("x_start")),
+                           spread_by=["x_case"], hot_rows=hot_rows)
     return pairs.select(
         F.least("x_case", "y_case").alias("case_id_a"), F.greatest("x_case", "y_case").alias("case_id_b"),
         "house_id",

@@ -53,8 +53,10 @@ def test_overlap_on_a_single_shared_day(spark):
         case(3, 1, 1, D(2020, 7, 1), D(2020, 8, 1)),     # touches nothing
         case(4, 1, 1, D(2019, 1, 1), D(2021, 1, 1)),     # covers all of them
         case(5, 2, 1, D(2020, 1, 1), D(2020, 1, 1))])    # same start as 1, one day
-    got = sorted((r.case_id_a, r.case_id_b, r.overlap_days) for r in pp.policy_overlap(cases).collect())
-    assert got == [(1, 2, 1), (1, 4, 91), (1, 5, 1), (2, 4, 92), (3, 4, 32), (4, 5, 1)]
+    for hot in (1, 1000):
+        got = sorted((r.case_id_a, r.case_id_b, r.overlap_days)
+                     for r in pp.policy_overlap(cases, hot_rows=hot).collect())
+        assert got == [(1, 2, 1), (1, 4, 91), (1, 5, 1), (2, 4, 92), (3, 4, 32), (4, 5, 1)]
 
 
 def test_monthly_series_fills_gaps_and_handles_no_dates(spark):
