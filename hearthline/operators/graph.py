@@ -15,13 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.operators.skew import DEFAULT_HOT_ROWS, hot_keys, small_or_distributed
 from hearthline.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 200
 
 
 def hub_components(members: DataFrame, memberships: DataFrame, member: str = "member",
-                   hub: str = "hub", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                   hub: str = "hub", max_rounds: int = MAX_ROUNDS,
+                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Label each member with the smallest member id of its connected group.
 
     ``members`` has one column ``member`` (ids, any number of rows);
@@ -33,13 +35,22 @@ def hub_components(members: DataFrame, memberships: DataFrame, member: str = "me
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
     nodes = members.select(F.col(member).alias("m")).filter(F.col("m").isNotNull()).distinct()
-    links = (memberships.select(F.col(member).alias("m"), F.col(hub).alias("h"))
-             .filter(F.col("m").isNotNull() & F.col("h").isNotNull())
-             .join(nodes, "m", "left_semi").distinct().checkpoint())
+    raw_links = (memberships.select(F.col(member).alias("m"), F.col(hub).alias("h"))
+                 .filter(F.col("m").isNotNull() & F.col("h").isNotNull())
+                 .join(nodes, "m", "left_semi").distinct())
+    # Busy hubs are found once; their links are spread over salt buckets and each
+    # round copies the hub's label to every bucket, so no task holds a whole busy hub.
+    busy = small_or_distributed(hot_keys(raw_links, ["h"], hot_rows))
+    links = (raw_links.join(busy, "h", "left")
+             .withColumn("_salt", F.pmod(F.xxhash64("m"), F.coalesce("_splits", F.lit(1))).cast("int"))
+             .drop("_splits").checkpoint())
     labels = nodes.select("m", F.col("m").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        hub_min = links.join(labels, "m").groupBy("h").agg(F.min("label").alias("hub_label"))
-        via_hubs = links.join(hub_min, "h").groupBy("m").agg(F.min("hub_label").alias("cand"))
+        hub_min = (links.join(labels, "m").groupBy("h").agg(F.min("label").alias("hub_label"))
+                   .join(busy, "h", "left")
+                   .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_splits", F.lit(1)) - 1)))
+                   .drop("_splits"))
+        via_hubs = links.join(hub_min, ["h", "_salt"]).groupBy("m").agg(F.min("hub_label").alias("cand"))
         stepped = (labels.join(via_hubs, "m", "left")
                    .select("m", F.least("label", F.coalesce("cand", "label")).alias("label")))
         parent = stepped.select(F.col("m").alias("label"), F.col("label").alias("grand"))

@@ -50,9 +50,10 @@ def test_hub_components_match_union_find(spark):
     members = list(range(1, 300))
     links = [(rnd.randint(1, 320), rnd.randint(1, 150)) for _ in range(260)]
     links += [(m, 999) for m in range(1, 300, 7)]  # one busy hub
-    got = hub_components(spark.createDataFrame([(m,) for m in members], "member bigint"),
-                         spark.createDataFrame(links, "member bigint, hub bigint"))
-    assert {r.member: r.component for r in got.collect()} == _union_find(members, links)
+    for hot in (5, 100_000):
+        got = hub_components(spark.createDataFrame([(m,) for m in members], "member bigint"),
+                             spark.createDataFrame(links, "member bigint, hub bigint"), hot_rows=hot)
+        assert {r.member: r.component for r in got.collect()} == _union_find(members, links)
 
 
 def test_household_components_on_tables(spark):
