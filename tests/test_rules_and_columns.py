@@ -10,7 +10,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from hearthline.functions.derived import with_age, with_email_address, with_possession_value
 from hearthline.operators import rules
