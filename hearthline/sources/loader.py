@@ -6,6 +6,8 @@ against the parent rows already kept; kept rows are written as the typed
 table and rejected rows go to a quarantine folder with the rules they break.
 Children therefore only ever see kept parents, and a rejection cascades.
 Policies load before claims, so the claim cap refuses no policy at load time.
+Kept tables are sorted by key within each file, so Parquet row-group
+statistics let later key lookups skip most of a file.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ def load_dataset(spark: SparkSession, raw_tables: Mapping[str, DataFrame], out_d
         table_path = f"{base}/tables/{name}"
         (flagged.filter(F.size("_broken") == 0)
          .observe(kept_seen, F.count(F.lit(1)).alias("rows"), F.sum("_copies").alias("copies"))
-         .select(*spec.columns).write.parquet(table_path))
+         .select(*spec.columns).sortWithinPartitions(*spec.key).write.parquet(table_path))
         (flagged.filter(F.size("_broken") > 0)
          .observe(rejected_seen, F.count(F.lit(1)).alias("rows"), F.sum("_copies").alias("copies"))
          .select(F.lit(name).alias("table_name"), F.col("_broken")[0].alias("rule"),
