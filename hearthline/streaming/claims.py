@@ -33,13 +33,15 @@ def start_claim_cap_alerts(stream: DataFrame, out_dir: str, checkpoint: str, cap
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_once(batch, f"{out_dir}/claims", batch_id)
+        added = batch.groupBy("house_id").agg(F.count(F.lit(1)).alias("_added"))
+        # Only the houses this batch touches need their earlier count.
         previous = (read_batches(spark, f"{out_dir}/counts", COUNT_SCHEMA, before=batch_id)
+                    .join(added.select("house_id"), "house_id", "left_semi")
                     .groupBy("house_id").agg(F.max("claim_count").alias("_before")))
-        added = batch.groupBy("house_id").agg(F.count(F.lit(1)).alias("_added"))
         counts = (added.join(previous, "house_id", "left")
                   .select("house_id", (F.coalesce("_before", F.lit(0)) + F.col("_added")).alias("claim_count"))
                   .persist())
-        write_once(counts, f"{out_dir}/counts", batch_id)
+        write_once(counts.sortWithinPartitions("house_id"), f"{out_dir}/counts", batch_id)
         alerted = read_batches(spark, f"{out_dir}/alerts", ALERT_SCHEMA, before=batch_id).select("house_id")
         fresh = (counts.filter(F.col("claim_count") > cap).join(alerted, "house_id", "left_anti")
                  .withColumnRenamed("claim_count", "alert_claim_count"))
