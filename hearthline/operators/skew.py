@@ -9,6 +9,10 @@
   rows are spread over several salt buckets and the matching rows of the other
   side are copied once per bucket, so no single task receives a whole hot key.
   Cold keys keep one bucket and cost nothing extra.
+* ``small_or_distributed`` evaluates a usually small key set once and
+  broadcasts it as a local table when it is small enough.
+* ``date_in_range_join`` matches dated rows to ranges of the same key on
+  (key, month), so a row meets only the ranges open in its month.
 * ``with_totals`` attaches a one-row aggregate to every row as a scalar
   subquery, without any join.
 """
@@ -20,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 500_000
 DEFAULT_HOT_ROWS = 200_000
 DEFAULT_MAX_SPLIT = 64
 DEFAULT_LOCAL_HOT_KEYS = 100_000
