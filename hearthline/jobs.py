@@ -388,3 +388,8 @@ def premium_exposure_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return houses.premium_exposure_by_zip(t.house_info, t.internal_possession, t.address,
                                           t.community_environment, t.security_system, t.claim_history)
+
+
+def policy_lapse_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return customers.policy_lapse_by_source(t.case_portal, t.customer_info)

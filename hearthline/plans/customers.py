@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.derived import DEFAULT_AS_OF, age_expr, with_age, with_crime_rate
@@ -141,3 +141,50 @@ def source_efficiency(sources: DataFrame, customers: DataFrame, policies: DataFr
                     converted_n.alias("converted"),
                     F.when(customers_n > 0, converted_n / customers_n).alias("conversion_rate"),
                     F.when(converted_n > 0, spend / converted_n).alias("spend_per_converted")))
+
+
+POLICY_LAPSE_BY_SOURCE_SQL = """
+WITH v AS (SELECT * FROM case_portal WHERE customer_id IS NOT NULL AND house_id IS NOT NULL
+           AND start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date),
+j AS (SELECT v.case_id, v.customer_id,
+             EXISTS (SELECT 1 FROM v q WHERE q.customer_id = v.customer_id AND q.house_id = v.house_id
+                     AND q.start_date > v.start_date AND q.start_date <= v.end_date + INTERVAL 30 DAY) AS renewed
+      FROM v WHERE v.end_date + INTERVAL 30 DAY <= DATE '2024-06-30')
+SELECT c.customer_source_id, count(*) AS judged_policies,
+       count(*) FILTER (WHERE NOT j.renewed) AS lapsed_policies,
+       CAST(count(*) FILTER (WHERE NOT j.renewed) AS DOUBLE) / count(*) AS lapse_rate
+FROM j LEFT JOIN customer_info c ON c.customer_id = j.customer_id
+GROUP BY c.customer_source_id
+"""
+
+RENEWAL_WINDOW_DAYS = 30
+
+
+def policy_lapse_by_source(policies: DataFrame, customers: DataFrame,
+                           as_of: dt.date = dt.date(2024, 6, 30),
+                           window_days: int = RENEWAL_WINDOW_DAYS) -> DataFrame:
+    """Share of policies per acquisition channel that were not renewed.
+
+    A policy (with customer, house and a valid term) is renewed when another
+    policy of the same customer and house starts after it and no later than
+    ``window_days`` after its end.  Only policies whose window closed by
+    ``as_of`` are judged.  The next later start of each (customer, house) is
+    found on the distinct start dates, so the comparison never pairs
+    policies with each other.
+    """
+    v = policies.filter(F.col("customer_id").isNotNull() & F.col("house_id").isNotNull()
+                        & F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+                        & (F.col("start_date") <= F.col("end_date")))
+    starts = v.select("customer_id", "house_id", "start_date").distinct()
+    nxt = starts.withColumn("_next_start", F.lead("start_date").over(
+        Window.partitionBy("customer_id", "house_id").orderBy("start_date")))
+    judged = (v.filter(F.date_add("end_date", window_days) <= F.lit(as_of))
+              .join(nxt, ["customer_id", "house_id", "start_date"])
+              .withColumn("_renewed", F.coalesce(
+                  F.col("_next_start") <= F.date_add("end_date", window_days), F.lit(False))))
+    channel = customers.select("customer_id", "customer_source_id")
+    return (judged.join(channel, "customer_id", "left")
+            .groupBy("customer_source_id")
+            .agg(F.count(F.lit(1)).alias("judged_policies"),
+                 F.count(F.when(~F.col("_renewed"), 1)).alias("lapsed_policies"))
+            .withColumn("lapse_rate", F.col("lapsed_policies") / F.col("judged_policies")))
