@@ -12,7 +12,7 @@
 * ``small_or_distributed`` evaluates a usually small key set once and
   broadcasts it as a local table when it is small enough.
 * ``date_in_range_join`` matches dated rows to ranges of the same key on
-  (key, month), so a row meets only the ranges open in its month.
+  (key, calendar bucket), so a row meets only the ranges open in its bucket.
 * ``with_totals`` attaches a one-row aggregate to every row as a scalar
   subquery, without any join.
 """
@@ -124,22 +124,26 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
 def date_in_range_join(fact: DataFrame, ranges: DataFrame, keys: Sequence[str], date: str,
                        start: str, end: str, how: str = "inner",
                        spread_by: Sequence[str] | None = None,
-                       hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                       hot_rows: int = DEFAULT_HOT_ROWS, bucket: str = "year") -> DataFrame:
     """Join fact rows to the ranges of the same key whose [start, end] holds the fact's date.
 
     Ranges with a missing bound or an end before their start match nothing.
-    The month of the date is part of the join key: each range is repeated
-    once per calendar month it touches, so a fact row meets only the ranges
-    open in its month instead of every range of its key, and a key with a
-    long history is spread over its months.  Months that are still hot are
-    salted by ``split_hot_join``.  Each matching pair appears exactly once.
+    The calendar ``bucket`` ("year" or "month") of the date is part of the
+    join key: each range is repeated once per bucket it touches, so a fact row
+    meets only the ranges open in its bucket instead of every range of its
+    key, and a key with a long history is spread over its buckets.  Years
+    repeat a one-year term about twice; months bound the candidates more
+    tightly at about thirteen copies.  Buckets that are still hot are salted
+    by ``split_hot_join``.  Each matching pair appears exactly once.
     """
-    month_key = "_range_month"
-    f = fact.withColumn(month_key, F.trunc(date, "month"))
+    if bucket not in ("year", "month"):
+        raise ValueError("bucket must be 'year' or 'month'")
+    step = F.expr(f"INTERVAL 1 {bucket.upper()}")
+    bucket_key = "_range_bucket"
+    f = fact.withColumn(bucket_key, F.trunc(date, bucket))
     r = (ranges.filter(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
-         .withColumn(month_key, F.explode(F.sequence(F.trunc(start, "month"), F.trunc(end, "month"),
-                                                     F.expr("INTERVAL 1 MONTH")))))
+         .withColumn(bucket_key, F.explode(F.sequence(F.trunc(start, bucket), F.trunc(end, bucket), step))))
     inside = (F.col(date) >= F.col(start)) & (F.col(date) <= F.col(end))
-    joined = split_hot_join(f, r, [*keys, month_key], inside, how=how, spread_by=spread_by or fact.columns,
+    joined = split_hot_join(f, r, [*keys, bucket_key], inside, how=how, spread_by=spread_by or fact.columns,
                             hot_rows=hot_rows)
-    return joined.drop(month_key)
+    return joined.drop(bucket_key)

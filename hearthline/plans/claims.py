@@ -3,7 +3,7 @@
 Claims point to a house, not to a policy, and one house may hold a large share
 of all claims.  Claims are therefore aggregated to the house (or house and
 month) before they meet houses and addresses, policy matching goes through
-``date_in_range_join`` (house and month as join key, hot keys salted), and
+``date_in_range_join`` (house and claim year as join key, hot keys salted), and
 ordered scans go through ``operators.ordered``.
 """
 

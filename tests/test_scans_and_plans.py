@@ -55,12 +55,12 @@ def test_month_bucketed_range_join_equals_plain_join(spark):
                                     & (F.col("c.claim_date") >= F.col("t.start_date"))
                                     & (F.col("c.claim_date") <= F.col("t.end_date")))
              .select("c.claim_id", "t.case_id"))
-    for hot in (20, 10_000):
+    for hot, bucket in ((20, "year"), (10_000, "year"), (20, "month")):
         bucketed = date_in_range_join(claims, terms, ["house_id"], "claim_date", "start_date", "end_date",
-                                      hot_rows=hot).select("claim_id", "case_id")
+                                      hot_rows=hot, bucket=bucket).select("claim_id", "case_id")
         assert sorted(plain.collect()) == sorted(bucketed.collect())
         anti = date_in_range_join(claims, terms, ["house_id"], "claim_date", "start_date", "end_date",
-                                  how="left_anti", hot_rows=hot)
+                                  how="left_anti", hot_rows=hot, bucket=bucket)
         assert sorted(anti.select("claim_id").collect()) == sorted(
             claims.join(plain.select("claim_id").distinct(), "claim_id", "left_anti").select("claim_id").collect())
 
