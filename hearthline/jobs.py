@@ -29,31 +29,37 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 # Reports ---------------------------------------------------------------------
 
 def customer_source_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per acquisition channel and their share of all customers."""
     t = _t(spark, data_dir)
     return reports.customer_source_share(t.customer_info, t.customer_source)
 
 
 def replacement_cost_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean replacement cost by build year (rows) and condition level (columns), as text."""
     return reports.replacement_cost_pivot(_t(spark, data_dir).house_info)
 
 
 # Computed columns ------------------------------------------------------------
 
 def with_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """customer_id, birth_date and age in years of 8766 hours as of ``as_of``."""
     return customers.customer_ages(_t(spark, data_dir).customer_info)
 
 
 def with_possession_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """house_id and the summed value of the house's valuables (0 when none)."""
     t = _t(spark, data_dir)
     return columns.possession_value(t.house_info, t.internal_possession)
 
 
 def with_crime_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """address_id, zipcode and the crime rate of the matching zip (null when unknown)."""
     t = _t(spark, data_dir)
     return columns.crime_rate(t.address, t.community_environment)
 
 
 def with_claim_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """house_id and the number of distinct claims filed on the house (0 when none)."""
     t = _t(spark, data_dir)
     return columns.claim_count(t.house_info, t.claim_history)
 
@@ -61,42 +67,51 @@ def with_claim_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # Claims ----------------------------------------------------------------------
 
 def claims_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and distinct houses per calendar month, with empty months filled with 0."""
     return pc.claims_monthly_series(_t(spark, data_dir).claim_history)
 
 
 def claim_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated claim with the previous claim on its house and the days between them."""
     return pc.claim_gap_days(_t(spark, data_dir).claim_history)
 
 
 def claims_within_policy_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (claim, policy) pair on the same house whose term contains the claim date."""
     t = _t(spark, data_dir)
     return pc.claims_within_policy_term(t.claim_history, t.case_portal)
 
 
 def uncovered_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims that no policy in force on the claim date covers, with the reason."""
     t = _t(spark, data_dir)
     return pc.uncovered_claims(t.claim_history, t.case_portal)
 
 
 def duplicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of claims with the same house, customer and date under different ids."""
     return pc.duplicate_claims(_t(spark, data_dir).claim_history)
 
 
 def repeat_claim_houses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Houses with claims in at least ``min_years`` distinct calendar years."""
     return pc.repeat_claim_houses(_t(spark, data_dir).claim_history)
 
 
 def rolling_claims_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims per zip and month, with the count over that month and the eleven before it."""
     t = _t(spark, data_dir)
     return pc.rolling_claims_by_zip(t.claim_history, t.house_info, t.address)
 
 
 def claim_frequency_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Houses, claims and claims per house for each zip, next to its crime and flood rates."""
     t = _t(spark, data_dir)
     return pc.claim_frequency_by_zip(t.claim_history, t.house_info, t.address, t.community_environment)
 
 
 def claims_exceeding_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims whose completed payouts exceed the largest limit in force on the house that day."""
     t = _t(spark, data_dir)
     return pc.claims_exceeding_limit(t.claim_history, t.case_portal, t.payment)
 
@@ -104,49 +119,58 @@ def claims_exceeding_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 # Payments --------------------------------------------------------------------
 
 def payment_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalized status: stored rows, distinct payment ids, total, zero and negative amounts."""
     return payments.payment_status_summary(_t(spark, data_dir).payment)
 
 
 def payout_by_coverage_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct payment rows per coverage and claim year, with amounts split by status."""
     t = _t(spark, data_dir)
     return payments.payout_by_coverage_year(t.payment, t.claim_history)
 
 
 def payout_quantiles_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of distinct payment amounts per coverage."""
     return payments.payout_quantiles_by_coverage(_t(spark, data_dir).payment)
 
 
 # Houses ----------------------------------------------------------------------
 
 def house_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per house: valuables, protections, claims, policies and zip hazards."""
     t = _t(spark, data_dir)
     return houses.house_profile(t.house_info, t.internal_possession, t.security_system,
                                 t.claim_history, t.case_portal, t.address, t.community_environment)
 
 
 def house_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Internal risk rating per house: a weighted sum of its factors."""
     t = _t(spark, data_dir)
     return houses.house_risk_score(t.house_info, t.address, t.community_environment,
                                    t.security_system, t.claim_history)
 
 
 def initial_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Initial yearly price per house and whether the crime and claim rules allow a policy."""
     t = _t(spark, data_dir)
     return houses.initial_price(t.house_info, t.internal_possession, t.address,
                                 t.community_environment, t.security_system, t.claim_history)
 
 
 def zip_exposure_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``top`` zips by total replacement cost of their houses, with hazard rates."""
     t = _t(spark, data_dir)
     return houses.zip_exposure_top(t.house_info, t.address, t.community_environment)
 
 
 def security_system_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims per house among houses with each kind of security system, and among the rest."""
     t = _t(spark, data_dir)
     return houses.security_system_effect(t.security_system, t.house_info, t.claim_history)
 
 
 def loss_frequency_by_construction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Houses, claims and claims per house by construction type and build decade."""
     t = _t(spark, data_dir)
     return houses.loss_frequency_by_construction(t.house_info, t.claim_history)
 
@@ -154,33 +178,40 @@ def loss_frequency_by_construction(spark: SparkSession, data_dir: str) -> DataFr
 # Policies --------------------------------------------------------------------
 
 def active_policies_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coverage: policies in force on ``as_of`` and the total limit they insure."""
     t = _t(spark, data_dir)
     return policies.active_policies_as_of(t.case_portal, t.case_coverage, t.coverage_options)
 
 
 def policy_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of policies on the same house whose terms share at least one day."""
     return policies.policy_overlap(_t(spark, data_dir).case_portal)
 
 
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of a customer's consecutive policies on one house with continuous cover."""
     return policies.renewal_chains(_t(spark, data_dir).case_portal)
 
 
 def customer_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: first and last policy dates, policies, houses and days covered."""
     return policies.customer_tenure(_t(spark, data_dir).case_portal)
 
 
 def high_crime_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies in force on ``as_of`` on houses in zips at or above the crime limit."""
     t = _t(spark, data_dir)
     return policies.high_crime_policies(t.case_portal, t.house_info, t.address, t.community_environment)
 
 
 def policy_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per policy and problem found in its fields or references."""
     t = _t(spark, data_dir)
     return policies.policy_anomalies(t.case_portal, t.customer_info, t.house_info)
 
 
 def case_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per policy with customer, place, coverage names, valuables and claims in term."""
     t = _t(spark, data_dir)
     return policies.case_detail(t.case_portal, t.customer_info, t.house_info, t.address,
                                 t.case_coverage, t.coverage_options, t.internal_possession,
@@ -188,39 +219,46 @@ def case_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``top`` coverages by distinct policies within each education level of the holders."""
     t = _t(spark, data_dir)
     return policies.coverage_popularity(t.case_coverage, t.case_portal, t.customer_info,
                                         t.coverage_options)
 
 
 def coverage_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coverage: policies, share of customers holding it, payouts, revenue and margin."""
     t = _t(spark, data_dir)
     return policies.coverage_margin(t.coverage_options, t.case_coverage, t.case_portal,
                                     t.customer_info, t.payment)
 
 
 def coverage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverages bought together: policies holding both of a pair, support and lift."""
     return policies.coverage_pairs(_t(spark, data_dir).case_coverage)
 
 
 def sample_policies_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Bernoulli sample of distinct (case, coverage) pairs, stratified by coverage."""
     return policies.sample_policies_for_audit(_t(spark, data_dir).case_coverage)
 
 
 # Customers -------------------------------------------------------------------
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per customer for underwriting look-ups."""
     t = _t(spark, data_dir)
     return customers.customer_profile(t.customer_info, t.address, t.community_environment,
                                       t.customer_source, t.case_portal, t.claim_history)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, policies and mean deductible and limit per segment value, plus a total."""
     t = _t(spark, data_dir)
     return customers.customer_segments(t.customer_info, t.address, t.case_portal)
 
 
 def source_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per acquisition channel: customers, converted customers, conversion and spend per conversion."""
     t = _t(spark, data_dir)
     return customers.source_efficiency(t.customer_source, t.customer_info, t.case_portal)
 
@@ -228,70 +266,85 @@ def source_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 # Data quality ----------------------------------------------------------------
 
 def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers entered more than once: same SSN (without surrounding blanks) and birth date."""
     return quality.duplicate_customers(_t(spark, data_dir).customer_info)
 
 
 def duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses stored more than once under different ids, compared loosely (state ignored)."""
     return quality.duplicate_addresses(_t(spark, data_dir).address)
 
 
 # Rules -----------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose required key column is null, per table and key column (zeros included)."""
     return rules.check_not_null(_t(spark, data_dir).as_dict())
 
 
 def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct string values over 40 characters (trailing blanks ignored), with their row counts."""
     return rules.check_max_length(_t(spark, data_dir).as_dict())
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values held by more than one row, with row and distinct-row counts."""
     return rules.check_primary_key(_t(spark, data_dir).as_dict())
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per relationship: child rows and distinct keys whose non-null reference has no parent."""
     return rules.check_foreign_key(_t(spark, data_dir).as_dict())
 
 
 def check_high_crime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses whose zip has a crime rate at or above the limit (64 passes, 65 fails)."""
     t = _t(spark, data_dir)
     return rules.check_high_crime(t.address, t.community_environment)
 
 
 def check_claim_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies on houses with more than ``cap`` distinct claims (5 passes, 6 fails)."""
     t = _t(spark, data_dir)
     return rules.check_claim_cap(t.case_portal, t.claim_history)
 
 
 def check_zero_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments of exactly 0, repeats included; negative, tiny and null amounts pass."""
     return rules.check_zero_payment(_t(spark, data_dir).payment)
 
 
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation counts per table and rule over stored data, zero counts included."""
     return rules.audit_constraints(_t(spark, data_dir).as_dict())
 
 
 # Loading, identity, views and rewrites ----------------------------------------
 
 def assign_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New ids for claims taken in claim-date order (undated first), then claim id."""
     return identity.claim_identity(_t(spark, data_dir).claim_history)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows returned by ``SELECT *`` from each registered name, queried through SQL."""
     names = views.register_views(spark, _t(spark, data_dir).as_dict())
     return views.view_row_counts(spark, names)
 
 
 def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every table into ``out_dir/tables/<name>``; quarantine into ``out_dir/quarantine/<name>``."""
     return loader.load_dataset(spark, _t(spark, data_dir).as_dict(), work_dir(spark, "load_dataset"))
 
 
 def dedupe_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one row per distinct payment row, with its copy count, and read it back."""
     target = work_dir(spark, "dedupe_payments")
     return files.write_deduplicated_payments(_t(spark, data_dir).payment, target)
 
 
 def partition_claims_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the claims as a folder partitioned by claim year, replacing ``target`` when complete."""
     target = f"{work_dir(spark, 'partition_claims_by_year')}/claim_history"
     return files.partition_claims_by_year(_t(spark, data_dir).claim_history, target)
 
@@ -322,6 +375,7 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_payment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final status of every distinct payment row seen by the validation stream."""
     t = _t(spark, data_dir)
     out = work_dir(spark, "stream_payment_validation")
     stream_payments.start_payment_validation(
@@ -331,6 +385,7 @@ def stream_payment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_payment_totals_by_claim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current totals per claim: the latest update of each claim."""
     out = work_dir(spark, "stream_payment_totals_by_claim")
     stream_payments.start_payment_totals(_stream(spark, data_dir, "payment"), f"{out}/data",
                                          f"{out}/checkpoint").awaitTermination()
@@ -338,6 +393,7 @@ def stream_payment_totals_by_claim(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_guarded_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per micro-batch: its outcome, row count and failing rules with counts."""
     t = _t(spark, data_dir)
     out = work_dir(spark, "stream_guarded_insert")
     stream_payments.start_guarded_payment_insert(
@@ -347,6 +403,7 @@ def stream_guarded_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_claim_cap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerted houses with their final distinct claim count and the claim that passed the cap."""
     out = work_dir(spark, "stream_claim_cap_alerts")
     stream_claims.start_claim_cap_alerts(_stream(spark, data_dir, "claim_history"), f"{out}/data",
                                          f"{out}/checkpoint").awaitTermination()
@@ -354,6 +411,7 @@ def stream_claim_cap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_claims_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and late claims per month, summed over all batches."""
     out = work_dir(spark, "stream_claims_by_month")
     stream_claims.start_claims_by_month(_stream(spark, data_dir, "claim_history"), f"{out}/data",
                                         f"{out}/checkpoint").awaitTermination()
@@ -363,11 +421,13 @@ def stream_claims_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 # Graphs, fits and clusters ---------------------------------------------------
 
 def household_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households: customers linked through a shared address or a shared house."""
     t = _t(spark, data_dir)
     return graph.household_components(t.customer_info, t.case_portal, t.claim_history)
 
 
 def risk_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the house risk factors to the observed claim counts; one row per weight."""
     t = _t(spark, data_dir)
     feats = houses.house_features(t.house_info, t.address, t.community_environment,
                                   t.security_system, t.claim_history)
@@ -375,21 +435,25 @@ def risk_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign each customer to one of ``k`` segments; returns (customer_id, cluster)."""
     t = _t(spark, data_dir)
     return cluster.customer_clusters(t.customer_info, t.case_portal, t.case_coverage, t.coverage_options)
 
 
 def approx_distinct_claimants_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers filing claims per zip (HyperLogLog++, relative error ``rsd``)."""
     t = _t(spark, data_dir)
     return pc.approx_distinct_claimants_by_zip(t.claim_history, t.house_info, t.address)
 
 
 def premium_exposure_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zip: houses, insured value (replacement cost plus valuables), total initial"""
     t = _t(spark, data_dir)
     return houses.premium_exposure_by_zip(t.house_info, t.internal_possession, t.address,
                                           t.community_environment, t.security_system, t.claim_history)
 
 
 def policy_lapse_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of policies per acquisition channel that were not renewed."""
     t = _t(spark, data_dir)
     return customers.policy_lapse_by_source(t.case_portal, t.customer_info)

@@ -23,12 +23,15 @@ FROM house_info h LEFT JOIN claim_history c ON c.house_id = h.house_id GROUP BY
 
 
 def possession_value(houses: DataFrame, possessions: DataFrame) -> DataFrame:
+    """house_id and the summed value of the house's valuables (0 when none)."""
     return with_possession_value(houses.select("house_id"), possessions)
 
 
 def crime_rate(addresses: DataFrame, community: DataFrame) -> DataFrame:
+    """address_id, zipcode and the crime rate of the matching zip (null when unknown)."""
     return with_crime_rate(addresses.select("address_id", "zipcode"), community)
 
 
 def claim_count(houses: DataFrame, claims: DataFrame) -> DataFrame:
+    """house_id and the number of distinct claims filed on the house (0 when none)."""
     return with_claim_count(houses.select("house_id"), claims)
