@@ -1,8 +1,9 @@
 """Claim streams: claim-cap alerts per house and monthly counts with late claims.
 
 Claims are deduplicated on claim id by Spark's streaming ``dropDuplicates``
-(state partitioned by claim id).  Each micro-batch then updates small keyed
-tables that are written once per batch id, so a replayed batch adds nothing.
+(state partitioned by claim id); per-house counts are a streaming aggregate.
+Each micro-batch writes its output once per batch id, so a replayed batch
+adds nothing.
 """
 
 from __future__ import annotations
@@ -20,37 +21,55 @@ ALERT_SCHEMA = "house_id bigint, alert_claim_count bigint"
 CLAIM_CAP = 5
 
 
+class QueryGroup:
+    """Streaming queries started together over one source, awaited and stopped together."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = list(queries)
+
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+
+
 def start_claim_cap_alerts(stream: DataFrame, out_dir: str, checkpoint: str, cap: int = CLAIM_CAP,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True) -> QueryGroup:
     """Count distinct claims per house and append one alert per house once it passes ``cap``.
 
-    Per batch: the new distinct claims are stored, the touched houses' counts
-    are advanced from their previous values, and houses newly over the cap
-    and not alerted before get an alert.
+    Two queries read the claim stream.  One stores each distinct claim (for
+    finding the claim that passed the cap).  The other keeps the distinct
+    claim count per house as a streaming aggregate in the state store and,
+    per micro-batch, appends the updated counts and an alert for each house
+    newly over the cap that has no alert yet.  Claims are deduplicated on
+    claim id by streaming ``dropDuplicates``.
     """
     spark = stream.sparkSession
     distinct_claims = stream.filter(F.col("house_id").isNotNull()).dropDuplicates(["claim_id"])
+    counts = distinct_claims.groupBy("house_id").agg(F.count(F.lit(1)).alias("claim_count"))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         write_once(batch, f"{out_dir}/claims", batch_id)
-        added = batch.groupBy("house_id").agg(F.count(F.lit(1)).alias("_added"))
-        # Only the houses this batch touches need their earlier count.
-        previous = (read_batches(spark, f"{out_dir}/counts", COUNT_SCHEMA, before=batch_id)
-                    .join(added.select("house_id"), "house_id", "left_semi")
-                    .groupBy("house_id").agg(F.max("claim_count").alias("_before")))
-        counts = (added.join(previous, "house_id", "left")
-                  .select("house_id", (F.coalesce("_before", F.lit(0)) + F.col("_added")).alias("claim_count"))
-                  .persist())
-        write_once(counts.sortWithinPartitions("house_id"), f"{out_dir}/counts", batch_id)
+
+    def alert(updates: DataFrame, batch_id: int) -> None:
+        updates = updates.persist()
+        write_once(updates.sortWithinPartitions("house_id"), f"{out_dir}/counts", batch_id)
         alerted = read_batches(spark, f"{out_dir}/alerts", ALERT_SCHEMA, before=batch_id).select("house_id")
-        fresh = (counts.filter(F.col("claim_count") > cap).join(alerted, "house_id", "left_anti")
+        fresh = (updates.filter(F.col("claim_count") > cap).join(alerted, "house_id", "left_anti")
                  .withColumnRenamed("claim_count", "alert_claim_count"))
         write_once(fresh, f"{out_dir}/alerts", batch_id)
-        counts.unpersist()
+        updates.unpersist()
 
-    writer = distinct_claims.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    def started(df: DataFrame, sink, name: str, mode: str) -> StreamingQuery:
+        writer = (df.writeStream.outputMode(mode).foreachBatch(sink)
+                  .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    return QueryGroup(started(distinct_claims, store, "claims", "append"),
+                      started(counts, alert, "counts", "update"))
 
 
 def kth_claim(claims: DataFrame, houses: DataFrame, k: int) -> DataFrame:
