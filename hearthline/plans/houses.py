@@ -47,7 +47,10 @@ def house_hazards(houses: DataFrame, addresses: DataFrame, community: DataFrame)
 
 def house_features(houses: DataFrame, addresses: DataFrame, community: DataFrame,
                    systems: DataFrame, claims: DataFrame) -> DataFrame:
-    """One row per house with every risk factor, nulls and missing values as 0."""
+    """One row per house with every risk factor, nulls and missing values as 0.
+
+    ``crime_rate_known`` tells a zip rated 0 from a house without a rated zip.
+    """
     sys_count = _system_kinds(systems).groupBy("house_id").agg(F.count(F.lit(1)).alias("systems"))
     base = (house_hazards(houses, addresses, community)
             .join(sys_count, "house_id", "left")
@@ -60,7 +63,8 @@ def house_features(houses: DataFrame, addresses: DataFrame, community: DataFrame
              "river_distance": F.col("river_distance"),
              "systems": F.col("systems"), "claim_count": F.col("claim_count")}
     return base.select("house_id", *[F.coalesce(v.cast("double"), F.lit(0.0)).alias(k)
-                                     for k, v in feats.items()])
+                                     for k, v in feats.items()],
+                       F.col("crime_rate").isNotNull().alias("crime_rate_known"))
 
 
 def risk_score_expr(weights: dict[str, float] = RISK_WEIGHTS):
@@ -131,8 +135,8 @@ def initial_price(houses: DataFrame, possessions: DataFrame, addresses: DataFram
     insured = (F.coalesce("replacement_cost", F.lit(0)).cast(MONEY)
                + F.col("internal_possession_value")).cast("double")
     price = F.round(insured * F.lit(rate) * (F.lit(1.0) + risk_score_expr(weights) / 100.0), 2)
-    eligible = ~((F.col("crime_rate") >= crime_limit) | (F.col("claim_count") > claim_cap))
-    # house_features turns a missing crime rate into 0, which is below any positive limit.
+    eligible = ~((F.col("crime_rate_known") & (F.col("crime_rate") >= crime_limit))
+                 | (F.col("claim_count") > claim_cap))
     return (valued.join(feats, "house_id")
             .select("house_id", price.alias("initial_price"), eligible.alias("eligible")))
 
