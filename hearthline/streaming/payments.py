@@ -214,3 +214,24 @@ def guarded_insert_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per micro-batch: its outcome, row count and failing rules with counts."""
     return read_batches(spark, f"{out_dir}/report", INSERT_REPORT_SCHEMA).select(
         "batch_id", "outcome", "rows", "failed_rules")
+
+
+# Expected report when the whole payment table arrives as one micro-batch.
+STREAM_GUARDED_INSERT_SQL = """
+WITH c AS (
+  SELECT 'not_null' AS rule, count(*) FILTER (WHERE payment_id IS NULL) AS violations FROM payment
+  UNION ALL SELECT 'max_length', count(*) FILTER (WHERE length(rtrim(payment_status)) > 40) FROM payment
+  UNION ALL SELECT 'primary_key', count(*) FROM payment
+    WHERE payment_id IN (SELECT payment_id FROM payment GROUP BY payment_id HAVING count(*) > 1)
+  UNION ALL SELECT 'foreign_key_claim', count(*) FROM payment p WHERE p.claim_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM claim_history c WHERE c.claim_id = p.claim_id)
+  UNION ALL SELECT 'foreign_key_coverage', count(*) FROM payment p WHERE p.coverage_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM coverage_options o WHERE o.coverage_id = p.coverage_id)
+  UNION ALL SELECT 'zero_payment', count(*) FILTER (WHERE amount_paid = 0) FROM payment)
+SELECT CAST(0 AS BIGINT) AS batch_id,
+       CASE WHEN max(violations) > 0 THEN 'rejected' ELSE 'accepted' END AS outcome,
+       (SELECT count(*) FROM payment) AS rows,
+       '{' || coalesce(string_agg('"' || rule || '": ' || CAST(violations AS VARCHAR), ', ' ORDER BY rule)
+                       FILTER (WHERE violations > 0), '') || '}' AS failed_rules
+FROM c
+"""

@@ -8,7 +8,7 @@ from hearthline import jobs
 from tests.conftest import data_dir
 
 NO_SQL = [jobs.customer_clusters, jobs.household_components, jobs.payout_quantiles_by_coverage,
-          jobs.risk_weight_fit, jobs.stream_guarded_insert, jobs.sample_policies_for_audit,
+          jobs.risk_weight_fit, jobs.sample_policies_for_audit,
           jobs.approx_distinct_claimants_by_zip]
 
 
