@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.llm.directory import hash_buckets
-from hearthline.llm.tables import read_table
+from hearthline.llm.tables import read_table, settle
 
 
 def normalised(text: Column) -> Column:
@@ -30,7 +30,7 @@ def text_index(documents: DataFrame, bucket_entries: int = 1_000_000) -> DataFra
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     entries = owned.select("hash", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size",
                            F.lit(1).cast("bigint").alias("size"))
-    return hash_buckets(entries, bucket_entries).drop("size", "bucket_size", "members")
+    return hash_buckets(settle(entries), bucket_entries).drop("size", "bucket_size", "members")
 
 
 def look_up(documents: DataFrame, index: DataFrame) -> DataFrame:
