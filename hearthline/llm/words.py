@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 #: Characters handled at once; working memory is about 60 bytes for each.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 300_000
 _SPACE = np.isin(np.arange(128), [32, *range(9, 14)])
 _NO_LETTER = np.array([not chr(c).isalnum() for c in range(128)])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
