@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes without a link to another node are left out, and so are links with a null end.
     """
     links = links.select("a", "b").where("a <> b")
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = settle(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = links.union(links.select("b", "a"))
