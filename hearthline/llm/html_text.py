@@ -125,29 +125,29 @@ def main_text(html: str | None, short: int = 70, long: int = 200, stop_share: fl
     """The article of a page, one line for each block; "" for a null or empty page.
 
     A block under `short` characters, or one of middling length with few stop words, is undecided at first.
-    It takes the label of the decided blocks next to it, before and after, within its region; if these
-    differ or there are none, it belongs to the article only inside <article> or <main>.
+    It takes the label of the nearest decided block within its region; if two are as near and differ, or
+    there is none, it belongs to the article only inside <article> or <main>.
     """
     found = [(b, t) for b in read_blocks(html or "") if (t := " ".join("".join(b.parts).split()))]
     labels = [_decide(b, t, short, long, stop_share, link_share) for b, t in found]
 
-    def nearest(order: Iterator[int]) -> dict[int, bool | None]:
+    def nearest(order: range) -> dict[int, tuple[int, bool] | None]:
         seen, region, last = {}, None, None
         for k in order:
             if found[k][0].region != region:
                 region, last = found[k][0].region, None
-            last = labels[k] if labels[k] is not None else last
+            last = last if labels[k] is None else (k, labels[k])
             seen[k] = last
         return seen
 
-    before, after = nearest(iter(range(len(found)))), nearest(iter(range(len(found) - 1, -1, -1)))
+    before, after = nearest(range(len(found))), nearest(range(len(found) - 1, -1, -1))
     kept = []
     for k, (block, text) in enumerate(found):
-        label = labels[k]
-        if label is None:
-            near = {before[k], after[k]} - {None}
-            label = near.pop() if len(near) == 1 else block.region == "main"
-        if label:
+        near = {abs(k - at): set() for at, _ in filter(None, (before[k], after[k]))}
+        for at, label in filter(None, (before[k], after[k])):
+            near[abs(k - at)].add(label)
+        closest = near[min(near)] if near else set()
+        if closest == {True} or len(closest) != 1 and block.region == "main":
             kept.append(text)
     return "\n".join(kept)
 
