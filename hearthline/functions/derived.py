@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import key_form
-from hearthline.operators.skew import checked_broadcast
 from hearthline.sources.tables import MAX_TEXT, MONEY
 
 HOURS_PER_YEAR = 8766  # an age year is 365.25 days of 24 hours
@@ -71,10 +70,9 @@ def with_possession_value(houses: DataFrame, possessions: DataFrame,
 
 def zip_hazards(community: DataFrame, columns: tuple[str, ...] = (
         "crime_rate", "earthquake_rate", "fire_rate", "flood_freq")) -> DataFrame:
-    """The community table keyed by the comparison form of its zip code, ready to broadcast."""
-    side = community.select(key_form("zipcode").alias("_zip_key"),
+    """The community table keyed by the comparison form of its zip code."""
+    return community.select(key_form("zipcode").alias("_zip_key"),
                             F.col("zipcode").alias("_zip_stored"), *columns)
-    return checked_broadcast(side)
 
 
 def with_crime_rate(rows: DataFrame, community: DataFrame, zip_column: str = "zipcode",

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.derived import DEFAULT_AS_OF, age_expr
 from hearthline.functions.text import category
-from hearthline.operators.skew import checked_broadcast
 
 MAX_COVERAGES = 10_000  # the coverage catalogue is a fixed lookup table
 
@@ -42,8 +41,8 @@ def customer_features(customers: DataFrame, policies: DataFrame, case_coverage:
 def customer_clusters(customers: DataFrame, policies: DataFrame, case_coverage: DataFrame,
                       coverages: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Assign each customer to one of ``k`` segments; returns (customer_id, cluster)."""
-    catalogue = checked_broadcast(coverages.select("coverage_id").distinct(), MAX_COVERAGES)
-    ids = sorted(r[0] for r in catalogue.filter(F.col("coverage_id").isNotNull()).collect())
+    catalogue = coverages.select("coverage_id").filter(F.col("coverage_id").isNotNull()).distinct()
+    ids = sorted(r[0] for r in catalogue.limit(MAX_COVERAGES + 1).collect())
     if len(ids) > MAX_COVERAGES:
         raise ValueError("coverage catalogue is larger than expected")
     feats = customer_features(customers, policies, case_coverage, ids)

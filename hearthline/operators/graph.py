@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.skew import DEFAULT_HOT_ROWS, hot_keys, small_or_distributed
+from hearthline.operators.skew import DEFAULT_HOT_ROWS, hot_keys
 from hearthline.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 200
@@ -40,7 +40,7 @@ def hub_components(members: DataFrame, memberships: DataFrame, member: str = "me
                  .join(nodes, "m", "left_semi").distinct())
     # Busy hubs are found once; their links are spread over salt buckets and each
     # round copies the hub's label to every bucket, so no task holds a whole busy hub.
-    busy = small_or_distributed(hot_keys(raw_links, ["h"], hot_rows))
+    busy = hot_keys(raw_links, ["h"], hot_rows).checkpoint()
     links = (raw_links.join(busy, "h", "left")
              .withColumn("_salt", F.pmod(F.xxhash64("m"), F.coalesce("_splits", F.lit(1))).cast("int"))
              .drop("_splits").checkpoint())

@@ -1,16 +1,11 @@
-"""Join helpers that keep hot keys and broadcast sizes under control.
+"""Join helpers that keep hot keys under control; Spark picks what to broadcast.
 
-* ``checked_broadcast`` broadcasts a side only after counting that it holds at
-  most ``max_rows`` rows; a larger side is returned unchanged so the planner
-  falls back to a shuffle join.
 * ``split_hot_join`` joins a large fact side to a keyed side when a few keys
   may hold a large share of the fact rows (one house holding a tenth of all
   claims, say).  Hot keys are found with one partial aggregate; their fact
   rows are spread over several salt buckets and the matching rows of the other
   side are copied once per bucket, so no single task receives a whole hot key.
   Cold keys keep one bucket and cost nothing extra.
-* ``small_or_distributed`` evaluates a usually small key set once and
-  broadcasts it as a local table when it is small enough.
 * ``date_in_range_join`` matches dated rows to ranges of the same key on
   (key, calendar bucket), so a row meets only the ranges open in its bucket.
 * ``with_totals`` attaches a one-row aggregate to every row as a scalar
@@ -24,58 +19,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 500_000
 DEFAULT_HOT_ROWS = 200_000
-DEFAULT_MAX_SPLIT = 64
-DEFAULT_LOCAL_HOT_KEYS = 100_000
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows once per distinct plan in
-    this process (the same lookup scan is checked once, not once per use).
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SIZE_CHECKS[key] else df
-
-
-def small_or_distributed(df: DataFrame, max_rows: int = DEFAULT_LOCAL_HOT_KEYS) -> DataFrame:
-    """Evaluate ``df`` once; if it has at most ``max_rows`` rows return it as a broadcast local table.
-
-    A larger result is returned as the (distributed) DataFrame itself, for a
-    shuffle join.  Used for key sets that are usually small (hot keys,
-    orphaned or repeated keys) but have no fixed bound.
-    """
-    found = df.limit(max_rows + 1).collect()
-    if len(found) <= max_rows:
-        return F.broadcast(df.sparkSession.createDataFrame(found, df.schema))
-    return df
-
-
-def hot_keys(fact: DataFrame, keys: Sequence[str], hot_rows: int,
-             max_split: int = DEFAULT_MAX_SPLIT) -> DataFrame:
+def hot_keys(fact: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
     """Keys holding more than ``hot_rows`` fact rows, with the bucket count for each.
 
     The result has at most ``rows(fact) / hot_rows`` rows.
     """
     return (fact.groupBy(*keys).count()
             .filter(F.col("count") > hot_rows)
-            .select(*keys, F.least(F.ceil(F.col("count") / F.lit(hot_rows)).cast("int"),
-                                   F.lit(max_split)).alias("_splits")))
+            .select(*keys, F.ceil(F.col("count") / F.lit(hot_rows)).cast("int").alias("_splits")))
 
 
 def split_hot_join(fact: DataFrame, other: DataFrame, keys: Sequence[str],
                    condition: Column | None = None, how: str = "inner",
                    spread_by: Sequence[str] | None = None,
-                   hot_rows: int = DEFAULT_HOT_ROWS,
-                   max_split: int = DEFAULT_MAX_SPLIT,
-                   local_hot_keys: int = DEFAULT_LOCAL_HOT_KEYS) -> DataFrame:
+                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Equi-join ``fact`` to ``other`` on ``keys`` (plus ``condition``), splitting hot keys.
 
     ``how`` may be inner, left, left_semi or left_anti: every fact row lands in
@@ -85,13 +45,12 @@ def split_hot_join(fact: DataFrame, other: DataFrame, keys: Sequence[str],
     ``spread_by`` names fact columns hashed to pick a bucket (all fact columns
     by default).
 
-    The hot-key table is computed once.  When it has at most
-    ``local_hot_keys`` rows it is brought to the driver and broadcast as a
-    small local table; otherwise it stays distributed and is shuffle-joined.
+    A key gets one bucket for every ``hot_rows`` rows, however many that is.
+    Hot keys are found inside the query's own plan.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = small_or_distributed(hot_keys(fact, keys, hot_rows, max_split), local_hot_keys)
+    hot = hot_keys(fact, keys, hot_rows)
     spread = [F.col(c) for c in (spread_by or fact.columns)]
     splits = F.coalesce(F.col("_splits"), F.lit(1))
     f = (fact.join(hot, list(keys), "left")

@@ -11,11 +11,13 @@ rows never block a new write.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions.text import key_form
 from hearthline.operators.rules import rule_flags, table_rules
 from hearthline.session import ensure_checkpoint_dir
 from hearthline.sources.files import path_exists
@@ -145,31 +147,33 @@ def guarded_delete(spark: SparkSession, name: str, stored: DataFrame, keys: Data
     Returns one row per distinct requested key with the number of child rows
     referring to it and the common outcome.  When allowed, the table less the
     requested keys is written to ``output_path``; when refused nothing is
-    written.
+    written.  Text keys are compared ignoring case and trailing blanks.
     """
     ensure_checkpoint_dir(spark)
     spec = TABLES[name]
-    if len(spec.key) != 1:
-        raise ValueError("guarded_delete handles single-column keys")
-    key = spec.key[0]
-    requested = keys.select(F.col(key).cast(spec.type_of(key))).filter(F.col(key).isNotNull()).distinct()
-    requested = requested.checkpoint()
-    blockers = None
-    for child, column, parent_column in referencing_children(name):
-        refs = (children[child].select(F.col(column).alias(key))
-                .join(requested, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
-        blockers = refs if blockers is None else blockers.unionByName(refs)
-    if blockers is None:
-        per_key = requested.withColumn(blocking_column, F.lit(0).cast("long"))
-    else:
-        totals = blockers.groupBy(key).agg(F.sum("_n").alias("_n"))
-        per_key = (requested.join(totals, key, "left")
-                   .select(key, F.coalesce("_n", F.lit(0)).cast("long").alias(blocking_column)))
+    forms = [f"_key{i}" for i in range(len(spec.key))]
+
+    def with_forms(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return rows.select("*", *[(key_form(c) if spec.is_text(k) else F.col(c)).alias(f)
+                                  for c, k, f in zip(columns, spec.key, forms)])
+
+    requested = keys.select(*[F.col(k).cast(spec.type_of(k)) for k in spec.key]).dropna()
+    requested = with_forms(requested, spec.key).dropDuplicates(forms).checkpoint()
+    per_key = requested.withColumn(blocking_column, F.lit(0).cast("long"))
+    references = referencing_children(name)  # only tables with a one-column key have any
+    if references:
+        blockers = [with_forms(children[child].select(column), [column]).select(*forms)
+                    for child, column, _ in references]
+        totals = (reduce(DataFrame.unionAll, blockers).join(requested, forms, "left_semi")
+                  .groupBy(*forms).agg(F.count(F.lit(1)).alias("_n")))
+        per_key = requested.join(totals, forms, "left").select(
+            *spec.key, *forms, F.coalesce("_n", F.lit(0)).cast("long").alias(blocking_column))
     per_key = per_key.checkpoint()
     refused = per_key.filter(F.col(blocking_column) > 0).limit(1).count() > 0
     if not refused:
-        stored.join(requested, key, "left_anti").write.mode("errorifexists").parquet(output_path)
-    return per_key.withColumn("outcome", F.lit("refused" if refused else "deleted"))
+        left = with_forms(stored, spec.key).join(requested.select(*forms), forms, "left_anti")
+        left.select(*stored.columns).write.mode("errorifexists").parquet(output_path)
+    return per_key.drop(*forms).withColumn("outcome", F.lit("refused" if refused else "deleted"))
 
 
 # Expected result of inserting the whole payment table into an empty stored table.

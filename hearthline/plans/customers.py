@@ -125,8 +125,13 @@ SPEND_PER_SOURCE_ID = 1000  # default advertising spend of a channel: 1000 times
 
 
 def source_efficiency(sources: DataFrame, customers: DataFrame, policies: DataFrame,
-                      spend_per_id: int = SPEND_PER_SOURCE_ID) -> DataFrame:
-    """Per acquisition channel: customers, converted customers, conversion and spend per conversion."""
+                      spend_per_id: int = SPEND_PER_SOURCE_ID, spend: DataFrame | None = None) -> DataFrame:
+    """Per acquisition channel: customers, converted customers, conversion and spend per conversion.
+
+    ``spend`` (customer_source_id, spend) gives the money spent on each
+    channel; a channel without a row has no spend per conversion.  Without
+    the table, a channel costs ``spend_per_id`` times its id.
+    """
     converted = (policies.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
                  .withColumn("_bought", F.lit(True)))
     per = (customers.select("customer_id", "customer_source_id").join(converted, "customer_id", "left")
@@ -135,12 +140,18 @@ def source_efficiency(sources: DataFrame, customers: DataFrame, policies: DataFr
                 F.count(F.when(F.col("_bought"), F.col("customer_id"))).alias("_converted")))
     customers_n = F.coalesce("_customers", F.lit(0)).cast("long")
     converted_n = F.coalesce("_converted", F.lit(0)).cast("long")
-    spend = (F.col("customer_source_id") * F.lit(spend_per_id)).cast("double")
-    return (sources.select("customer_source_id", "source_name").join(per, "customer_source_id", "left")
+    listed = sources.select("customer_source_id", "source_name")
+    if spend is None:
+        listed = listed.withColumn("_spend", F.col("customer_source_id") * F.lit(spend_per_id))
+    else:
+        listed = listed.join(spend.groupBy("customer_source_id").agg(F.sum("spend").alias("_spend")),
+                             "customer_source_id", "left")
+    cost = F.col("_spend").cast("double")
+    return (listed.join(per, "customer_source_id", "left")
             .select("customer_source_id", "source_name", customers_n.alias("customers"),
                     converted_n.alias("converted"),
                     F.when(customers_n > 0, converted_n / customers_n).alias("conversion_rate"),
-                    F.when(converted_n > 0, spend / converted_n).alias("spend_per_converted")))
+                    F.when(converted_n > 0, cost / converted_n).alias("spend_per_converted")))
 
 
 POLICY_LAPSE_BY_SOURCE_SQL = """
@@ -148,7 +159,8 @@ WITH v AS (SELECT * FROM case_portal WHERE customer_id IS NOT NULL AND house_id
            AND start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date),
 j AS (SELECT v.case_id, v.customer_id,
              EXISTS (SELECT 1 FROM v q WHERE q.customer_id = v.customer_id AND q.house_id = v.house_id
-                     AND q.start_date > v.start_date AND q.start_date <= v.end_date + INTERVAL 30 DAY) AS renewed
+                     AND q.start_date > v.start_date AND q.start_date <= v.end_date + INTERVAL 30 DAY
+                     AND q.end_date > v.end_date) AS renewed
       FROM v WHERE v.end_date + INTERVAL 30 DAY <= DATE '2024-06-30')
 SELECT c.customer_source_id, count(*) AS judged_policies,
        count(*) FILTER (WHERE NOT j.renewed) AS lapsed_policies,
@@ -166,22 +178,21 @@ def policy_lapse_by_source(policies: DataFrame, customers: DataFrame,
     """Share of policies per acquisition channel that were not renewed.
 
     A policy (with customer, house and a valid term) is renewed when another
-    policy of the same customer and house starts after it and no later than
-    ``window_days`` after its end.  Only policies whose window closed by
-    ``as_of`` are judged.  The next later start of each (customer, house) is
-    found on the distinct start dates, so the comparison never pairs
-    policies with each other.
+    policy of the same customer and house starts after it, no later than
+    ``window_days`` after its end, and ends after it.  Only policies whose
+    window closed by ``as_of`` are judged.
     """
     v = policies.filter(F.col("customer_id").isNotNull() & F.col("house_id").isNotNull()
                         & F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
                         & (F.col("start_date") <= F.col("end_date")))
-    starts = v.select("customer_id", "house_id", "start_date").distinct()
-    nxt = starts.withColumn("_next_start", F.lead("start_date").over(
-        Window.partitionBy("customer_id", "house_id").orderBy("start_date")))
-    judged = (v.filter(F.date_add("end_date", window_days) <= F.lit(as_of))
-              .join(nxt, ["customer_id", "house_id", "start_date"])
-              .withColumn("_renewed", F.coalesce(
-                  F.col("_next_start") <= F.date_add("end_date", window_days), F.lit(False))))
+    closed = v.filter(F.date_add("end_date", window_days) <= F.lit(as_of)).select(
+        "customer_id", "house_id", "start_date", "end_date")
+    other = v.select(*[F.col(c).alias(f"_{c}") for c in closed.columns])
+    follows = ((F.col("customer_id") == F.col("_customer_id")) & (F.col("house_id") == F.col("_house_id"))
+               & (F.col("_start_date") > F.col("start_date")) & (F.col("_end_date") > F.col("end_date"))
+               & (F.col("_start_date") <= F.date_add("end_date", window_days)))
+    judged = (closed.join(other, follows, "left_semi").withColumn("_renewed", F.lit(True))
+              .unionByName(closed.join(other, follows, "left_anti").withColumn("_renewed", F.lit(False))))
     channel = customers.select("customer_id", "customer_source_id")
     return (judged.join(channel, "customer_id", "left")
             .groupBy("customer_source_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.derived import house_zip, possession_totals, zip_hazards
@@ -268,19 +268,26 @@ SELECT education, rank, coverage_id, coverage_name, policies FROM r WHERE rank <
 
 
 def coverage_popularity(case_coverage: DataFrame, policies: DataFrame, customers: DataFrame,
-                        coverages: DataFrame, top: int = 3) -> DataFrame:
-    """The ``top`` coverages by distinct policies within each education level of the holders."""
-    edu = customers.select("customer_id", category("highest_education").alias("education"))
+                        coverages: DataFrame, top: int = 3, by: Column | None = None,
+                        name: str = "education") -> DataFrame:
+    """The ``top`` coverages by distinct policies within each group of policyholders.
+
+    ``by`` is an expression over the customers (an age band, a city joined to
+    them, a credit band), returned as column ``name``; by default customers
+    are grouped by their education.
+    """
+    group = category("highest_education") if by is None else by
+    edu = customers.select("customer_id", group.alias(name))
     held = (case_coverage.select("case_id", "coverage_id")
             .join(policies.select("case_id", "customer_id"), "case_id")
             .join(edu, "customer_id")
             .join(coverages.select("coverage_id", "coverage_name"), "coverage_id"))
-    per = held.groupBy("education", "coverage_id", "coverage_name").agg(
+    per = held.groupBy(name, "coverage_id", "coverage_name").agg(
         F.countDistinct("case_id").alias("policies"))
-    # One window partition per education level, holding one row per coverage.
+    # One window partition per group, holding one row per coverage.
     ranked = per.withColumn("rank", F.row_number().over(
-        Window.partitionBy("education").orderBy(F.desc("policies"), F.asc("coverage_id"))).cast("int"))
-    return ranked.filter(F.col("rank") <= top).select("education", "rank", "coverage_id",
+        Window.partitionBy(name).orderBy(F.desc("policies"), F.asc("coverage_id"))).cast("int"))
+    return ranked.filter(F.col("rank") <= top).select(name, "rank", "coverage_id",
                                                       "coverage_name", "policies")
 
 
@@ -310,8 +317,13 @@ PRICE_PER_COVERAGE_ID = 100  # default yearly price of a coverage: 100 times its
 
 def coverage_margin(coverages: DataFrame, case_coverage: DataFrame, policies: DataFrame,
                     customers: DataFrame, payments: DataFrame,
-                    price_per_id: int = PRICE_PER_COVERAGE_ID) -> DataFrame:
-    """Per coverage: policies, share of customers holding it, payouts, revenue and margin."""
+                    price_per_id: int = PRICE_PER_COVERAGE_ID, prices: DataFrame | None = None) -> DataFrame:
+    """Per coverage: policies, share of customers holding it, payouts, revenue and margin.
+
+    ``prices`` (coverage_id, price; one row each) gives the yearly price per
+    policy; a coverage without a price has no revenue and no margin.  Without
+    the table, a coverage costs ``price_per_id`` times its id.
+    """
     pairs = case_coverage.select("case_id", "coverage_id")
     pol = pairs.groupBy("coverage_id").agg(F.countDistinct("case_id").alias("_policies"))
     hold = (pairs.distinct().join(policies.select("case_id", "customer_id"), "case_id")
@@ -324,9 +336,13 @@ def coverage_margin(coverages: DataFrame, case_coverage: DataFrame, policies: Da
     base = (coverages.select("coverage_id", "coverage_name")
             .join(pol, "coverage_id", "left").join(hold, "coverage_id", "left")
             .join(pay, "coverage_id", "left"))
+    if prices is None:
+        base = base.withColumn("_price", F.lit(price_per_id) * F.col("coverage_id"))
+    else:
+        base = base.join(prices.select("coverage_id", F.col("price").alias("_price")), "coverage_id", "left")
     base = with_totals(base, total)
     policies_n = F.coalesce("_policies", F.lit(0)).cast("long")
-    revenue = (policies_n * F.lit(price_per_id) * F.col("coverage_id")).cast("decimal(38,4)")
+    revenue = (policies_n * F.col("_price")).cast("decimal(38,4)")
     cp = F.coalesce("_cp", F.lit(0)).cast("decimal(38,4)")
     pp = F.coalesce("_pp", F.lit(0)).cast("decimal(38,4)")
     out = base.select(

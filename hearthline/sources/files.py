@@ -63,7 +63,7 @@ def partition_claims_by_year(claims: DataFrame, target: str) -> DataFrame:
     spark = claims.sparkSession
     staged = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
     (claims.withColumn("claim_year", F.year("claim_date"))
-     .repartition("claim_year")
+     .hint("rebalance", "claim_year")  # large years split over several tasks and files
      .write.partitionBy("claim_year").parquet(staged))
     replace_folder(spark, staged, target)
     written = spark.read.parquet(target)

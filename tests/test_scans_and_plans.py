@@ -39,7 +39,7 @@ def test_split_hot_join_equals_plain_join(spark):
                                     & (F.col("c.claim_date") >= F.col("t.start_date"))
                                     & (F.col("c.claim_date") <= F.col("t.end_date")))
              .select("c.claim_id", "t.case_id"))
-    split = split_hot_join(claims, terms, ["house_id"], cond, hot_rows=20, max_split=8).select("claim_id", "case_id")
+    split = split_hot_join(claims, terms, ["house_id"], cond, hot_rows=20).select("claim_id", "case_id")
     assert sorted(plain.collect()) == sorted(split.collect())
     anti_plain = claims.join(plain.select("claim_id").distinct(), "claim_id", "left_anti")
     anti_split = split_hot_join(claims, terms, ["house_id"], cond, how="left_anti", hot_rows=20)
@@ -130,8 +130,7 @@ def test_hot_key_is_spread_over_tasks(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
-        joined = split_hot_join(claims, terms, ["house_id"], cond, hot_rows=100, max_split=16,
-                                local_hot_keys=0)
+        joined = split_hot_join(claims, terms, ["house_id"], cond, hot_rows=100)
         per_task = joined.filter("house_id = 7").groupBy(F.spark_partition_id().alias("p")).count().collect()
         hot_rows = sum(r["count"] for r in per_task)
         assert hot_rows == (n // 3) * 5
