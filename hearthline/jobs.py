@@ -370,16 +370,12 @@ def merge_customer_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streams ---------------------------------------------------------------------
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return sinks.table_stream(spark, data_dir, name, file_glob=f"{name}.parquet")
-
-
 def stream_payment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final status of every distinct payment row seen by the validation stream."""
     t = _t(spark, data_dir)
     out = work_dir(spark, "stream_payment_validation")
     stream_payments.start_payment_validation(
-        _stream(spark, data_dir, "payment"), t.claim_history, t.coverage_options,
+        sinks.stored_table_stream(spark, data_dir, "payment"), t.claim_history, t.coverage_options,
         f"{out}/data", f"{out}/checkpoint").awaitTermination()
     return stream_payments.payment_validation_result(spark, f"{out}/data")
 
@@ -387,7 +383,7 @@ def stream_payment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payment_totals_by_claim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current totals per claim: the latest update of each claim."""
     out = work_dir(spark, "stream_payment_totals_by_claim")
-    stream_payments.start_payment_totals(_stream(spark, data_dir, "payment"), f"{out}/data",
+    stream_payments.start_payment_totals(sinks.stored_table_stream(spark, data_dir, "payment"), f"{out}/data",
                                          f"{out}/checkpoint").awaitTermination()
     return stream_payments.payment_totals_result(spark, f"{out}/data")
 
@@ -397,7 +393,7 @@ def stream_guarded_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     out = work_dir(spark, "stream_guarded_insert")
     stream_payments.start_guarded_payment_insert(
-        _stream(spark, data_dir, "payment"), t.claim_history, t.coverage_options,
+        sinks.stored_table_stream(spark, data_dir, "payment"), t.claim_history, t.coverage_options,
         f"{out}/data", f"{out}/checkpoint").awaitTermination()
     return stream_payments.guarded_insert_report(spark, f"{out}/data")
 
@@ -405,7 +401,7 @@ def stream_guarded_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_claim_cap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerted houses with their final distinct claim count and the claim that passed the cap."""
     out = work_dir(spark, "stream_claim_cap_alerts")
-    stream_claims.start_claim_cap_alerts(_stream(spark, data_dir, "claim_history"), f"{out}/data",
+    stream_claims.start_claim_cap_alerts(sinks.stored_table_stream(spark, data_dir, "claim_history"), f"{out}/data",
                                          f"{out}/checkpoint").awaitTermination()
     return stream_claims.claim_cap_alerts_result(spark, f"{out}/data")
 
@@ -413,7 +409,7 @@ def stream_claim_cap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_claims_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims and late claims per month, summed over all batches."""
     out = work_dir(spark, "stream_claims_by_month")
-    stream_claims.start_claims_by_month(_stream(spark, data_dir, "claim_history"), f"{out}/data",
+    stream_claims.start_claims_by_month(sinks.stored_table_stream(spark, data_dir, "claim_history"), f"{out}/data",
                                         f"{out}/checkpoint").awaitTermination()
     return stream_claims.claims_by_month_result(spark, f"{out}/data")
 
@@ -447,7 +443,7 @@ def approx_distinct_claimants_by_zip(spark: SparkSession, data_dir: str) -> Data
 
 
 def premium_exposure_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per zip: houses, insured value (replacement cost plus valuables), total initial"""
+    """Per zip: houses, insured value, total initial yearly price and eligible houses."""
     t = _t(spark, data_dir)
     return houses.premium_exposure_by_zip(t.house_info, t.internal_possession, t.address,
                                           t.community_environment, t.security_system, t.claim_history)

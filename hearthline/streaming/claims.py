@@ -116,46 +116,29 @@ FROM n JOIN r ON r.house_id = n.house_id AND r.rn = 6
 """
 
 
-MONTH_SCHEMA = "month date, claims bigint, late_claims bigint"
-MARK_SCHEMA = "latest_claim_date date"
+DATED_SCHEMA = "claim_id bigint, claim_date date"
 ID_BLOCK = 1 << 16   # claims per block of ids in the ordered scan
 LATE_AFTER_DAYS = 30
 
 
-def late_flags(batch: DataFrame, prior_latest) -> DataFrame:
-    """Dated claims of a batch with ``late``: dated more than 30 days before the latest
-    claim date among claims with a smaller id (this batch's and all earlier ones).
+def late_flags(claims: DataFrame) -> DataFrame:
+    """Dated claims with ``late``: dated more than 30 days before the latest
+    claim date among claims with a smaller id.
     """
-    dated = batch.filter(F.col("claim_date").isNotNull()).select("claim_id", "claim_date")
+    dated = claims.filter(F.col("claim_date").isNotNull()).select("claim_id", "claim_date")
     blocks = dated.withColumn("_block", F.floor(F.col("claim_id") / F.lit(ID_BLOCK)))
     scanned = prefix_max(blocks, [], "_block", ["claim_id"], "claim_date", "_latest_before")
-    latest = F.greatest("_latest_before", F.lit(prior_latest).cast("date"))
     return scanned.withColumn("late", F.coalesce(
-        F.col("claim_date") < F.date_sub(latest, LATE_AFTER_DAYS), F.lit(False)))
+        F.col("claim_date") < F.date_sub("_latest_before", LATE_AFTER_DAYS), F.lit(False)))
 
 
 def start_claims_by_month(stream: DataFrame, out_dir: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Count claims per month as they arrive (in claim-id order), flagging late ones.
-
-    A late claim still counts in the month it belongs to, so earlier months
-    are updated.  Each batch writes its per-month increments and the latest
-    claim date seen, which the next batch starts from.
-    """
-    spark = stream.sparkSession
+    """Store the dated claims as they arrive, in any order, for ``claims_by_month_result``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        marks = read_batches(spark, f"{out_dir}/marks", MARK_SCHEMA, before=batch_id)
-        prior = marks.agg(F.max("latest_claim_date")).first()[0]
-        flagged = late_flags(batch, prior).persist()
-        monthly = (flagged.groupBy(F.trunc("claim_date", "month").alias("month"))
-                   .agg(F.count(F.lit(1)).alias("claims"), F.count(F.when(F.col("late"), 1)).alias("late_claims")))
-        write_once(monthly, f"{out_dir}/counts", batch_id)
-        mark = flagged.agg(F.max("claim_date").alias("latest_claim_date"))
-        if prior is not None:
-            mark = mark.select(F.greatest("latest_claim_date", F.lit(prior)).alias("latest_claim_date"))
-        write_once(mark, f"{out_dir}/marks", batch_id)
-        flagged.unpersist()
+        write_once(batch.filter(F.col("claim_date").isNotNull()).select("claim_id", "claim_date"),
+                   f"{out_dir}/claims", batch_id)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -163,10 +146,14 @@ def start_claims_by_month(stream: DataFrame, out_dir: str, checkpoint: str,
 
 
 def claims_by_month_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Claims and late claims per month, summed over all batches."""
-    counts = read_batches(spark, f"{out_dir}/counts", MONTH_SCHEMA)
-    return counts.groupBy("month").agg(F.sum("claims").cast("long").alias("claims"),
-                                       F.sum("late_claims").cast("long").alias("late_claims"))
+    """Claims and late claims per month among all claims that have arrived.
+
+    A late claim counts in the month it belongs to.  Lateness follows the
+    claim ids, so it doesn't depend on the order or batches of arrival.
+    """
+    flagged = late_flags(read_batches(spark, f"{out_dir}/claims", DATED_SCHEMA))
+    return (flagged.groupBy(F.trunc("claim_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("claims"), F.count(F.when(F.col("late"), 1)).alias("late_claims")))
 
 
 STREAM_CLAIMS_BY_MONTH_SQL = """

@@ -19,21 +19,24 @@ from hearthline.sources.files import _fs, path_exists
 from hearthline.sources.tables import TABLES
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` arriving in ``folder``.
 
-    ``file_glob`` picks the table's files when the folder holds other files
-    too (for example ``"payment.parquet"``).  Each trigger takes at most
-    ``max_files_per_trigger`` new files.
+    Each trigger takes all new files, or at most ``max_files_per_trigger``.
     """
-    reader = (spark.readStream.schema(TABLES[name].schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(TABLES[name].schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def stored_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream ``data_dir/<name>.parquet``, whether it is one file or a folder of part files."""
+    # Spark takes a plain path for a folder; a pattern, here matching one name, may also be a file.
+    return table_stream(spark, f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet", name)
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 

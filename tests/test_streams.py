@@ -30,11 +30,11 @@ def test_payment_validation_in_several_batches_with_restart(spark, scratch):
     src = f"{scratch}/src"
     stage(t.payment, f"{src}/a", "payment_id", 3)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    sp.start_payment_validation(table_stream(spark, f"{src}/a/*", "payment"), t.claim_history,
+    sp.start_payment_validation(table_stream(spark, f"{src}/a/*", "payment", max_files_per_trigger=1), t.claim_history,
                                 t.coverage_options, out, ckpt).awaitTermination()
     # A restart on the same checkpoint with the same files, plus a redelivered copy of every row.
     t.payment.coalesce(1).write.parquet(f"{src}/a/zz_redelivered")
-    sp.start_payment_validation(table_stream(spark, f"{src}/a/*", "payment"), t.claim_history,
+    sp.start_payment_validation(table_stream(spark, f"{src}/a/*", "payment", max_files_per_trigger=1), t.claim_history,
                                 t.coverage_options, out, ckpt).awaitTermination()
     assert_same_rows(sp.payment_validation_result(spark, out), sp.STREAM_PAYMENT_VALIDATION_SQL, duck(root))
 
@@ -54,9 +54,9 @@ def test_claim_alerts_once_per_house(spark, scratch):
     t = Tables(spark, root)
     stage(t.claim_history, f"{scratch}/src", "claim_id", 4)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    sc.start_claim_cap_alerts(table_stream(spark, f"{scratch}/src/*", "claim_history"), out, ckpt).awaitTermination()
+    sc.start_claim_cap_alerts(table_stream(spark, f"{scratch}/src/*", "claim_history", max_files_per_trigger=1), out, ckpt).awaitTermination()
     t.claim_history.coalesce(1).write.parquet(f"{scratch}/src/zz_again")
-    sc.start_claim_cap_alerts(table_stream(spark, f"{scratch}/src/*", "claim_history"), out, ckpt).awaitTermination()
+    sc.start_claim_cap_alerts(table_stream(spark, f"{scratch}/src/*", "claim_history", max_files_per_trigger=1), out, ckpt).awaitTermination()
     alerts = spark.read.parquet(f"{out}/alerts")
     assert alerts.count() == alerts.select("house_id").distinct().count()
     assert_same_rows(sc.claim_cap_alerts_result(spark, out), sc.STREAM_CLAIM_CAP_ALERTS_SQL, duck(root))
@@ -69,10 +69,10 @@ def test_claims_by_month_across_batches_and_a_restart(spark, scratch):
     middle = (lo + hi) // 2
     stage(t.claim_history.filter(F.col("claim_id") <= middle), f"{scratch}/src/a", "claim_id", 3)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    sc.start_claims_by_month(table_stream(spark, f"{scratch}/src/*/*", "claim_history"), out, ckpt).awaitTermination()
+    sc.start_claims_by_month(table_stream(spark, f"{scratch}/src/*/*", "claim_history", max_files_per_trigger=1), out, ckpt).awaitTermination()
     # The stream stops; later claims arrive; it resumes from its checkpoint.
     stage(t.claim_history.filter(F.col("claim_id") > middle), f"{scratch}/src/b", "claim_id", 2)
-    sc.start_claims_by_month(table_stream(spark, f"{scratch}/src/*/*", "claim_history"), out, ckpt).awaitTermination()
+    sc.start_claims_by_month(table_stream(spark, f"{scratch}/src/*/*", "claim_history", max_files_per_trigger=1), out, ckpt).awaitTermination()
     assert_same_rows(sc.claims_by_month_result(spark, out), sc.STREAM_CLAIMS_BY_MONTH_SQL, duck(root))
 
 
@@ -85,7 +85,7 @@ def test_guarded_insert_per_batch(spark, scratch):
     stage(clean, f"{scratch}/src", "payment_id", 2)
     t.payment.filter("amount_paid = 0").coalesce(1).write.parquet(f"{scratch}/src/zz_zero")
     out = f"{scratch}/out"
-    sp.start_guarded_payment_insert(table_stream(spark, f"{scratch}/src/*", "payment"), t.claim_history,
+    sp.start_guarded_payment_insert(table_stream(spark, f"{scratch}/src/*", "payment", max_files_per_trigger=1), t.claim_history,
                                     t.coverage_options, out, f"{scratch}/ckpt").awaitTermination()
     report = sorted(sp.guarded_insert_report(spark, out).collect())
     assert [r.outcome for r in report] == ["accepted", "accepted", "rejected"]
@@ -107,7 +107,7 @@ def test_conflicting_payment_rows_across_batches(spark, scratch):
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{scratch}/src/p0")
     spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{scratch}/src/p1")
     out = f"{scratch}/out"
-    sp.start_payment_validation(table_stream(spark, f"{scratch}/src/*", "payment"), claims, covs,
+    sp.start_payment_validation(table_stream(spark, f"{scratch}/src/*", "payment", max_files_per_trigger=1), claims, covs,
                                 out, f"{scratch}/ckpt").awaitTermination()
     got = sorted((r.payment_id, str(r.amount_paid), r.status, r.reason)
                  for r in sp.payment_validation_result(spark, out).collect())
