@@ -45,7 +45,10 @@ def pick_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     while step < WINDOW:  # least[k] becomes the minimum of the window that begins there
         least[:-step] = np.minimum(least[:-step], least[step:])
         step *= 2
-    reach = np.concatenate([np.zeros(WINDOW - 1, np.uint64), least[:total]])
+    # Windows over the end of a text don't count, so a text's seeds don't depend on its neighbours.
+    within = np.zeros(total, bool)
+    within[: max(0, total - WINDOW + 1)] = owner[: max(0, total - WINDOW + 1)] == owner[WINDOW + RUN - 2 :]
+    reach = np.concatenate([np.zeros(WINDOW - 1, np.uint64), np.where(within, least[:total], np.uint64(0))])
     step = 1
     while step < WINDOW:
         reach[:-step] = np.maximum(reach[:-step], reach[step:])

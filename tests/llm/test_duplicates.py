@@ -84,3 +84,11 @@ def test_only_full_buckets_split(spark):
     for (depth, prefix), members in buckets.items():
         parents[depth - 1, prefix >> 1] += len(members)
     assert all(sum(1 for r in found if (r.hash % 2**64) >> (64 - d) == p) > 40 for d, p in list(parents)[:20] if d > 0)
+
+
+def test_seeds_of_a_text_do_not_depend_on_its_neighbours(rows):
+    texts = [text or "" for _, text, _ in rows]
+    seed, owner, at = passages.pick_seeds(texts)
+    for k, text in enumerate(texts):
+        alone = passages.pick_seeds([text])
+        assert (alone[0] == seed[owner == k]).all() and (alone[2] == at[owner == k]).all()
