@@ -13,6 +13,7 @@ statistics let later key lookups skip most of a file.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,16 +32,17 @@ def load_dataset(spark: SparkSession, raw_tables: Mapping[str, DataFrame], out_d
     """
     base = out_dir.rstrip("/")
     kept: dict[str, DataFrame] = {}
-    summary = []
-    for name in TABLE_ORDER:
+
+    def load(name: str) -> tuple[str, int, int, int, int]:
         spec = TABLES[name]
         raw = raw_tables[name].select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
         # One aggregate collapses exact repeats and remembers how many input rows each stands for.
-        # The key and reference checks and both writes all read these rows, so keep them.
+        # The key and reference checks all read these rows, and both writes read the flagged ones; keep them.
         distinct = (raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
                     .persist(StorageLevel.MEMORY_AND_DISK))
         flagged = (rule_flags(name, distinct, kept)
-                   .withColumn("_broken", broken_rules(name, with_claim_cap=False)))
+                   .withColumn("_broken", broken_rules(name, with_claim_cap=False))
+                   .select(*distinct.columns, "_broken").persist(StorageLevel.MEMORY_AND_DISK))
         # Row counts are observed while the two writes run: no separate counting pass.
         kept_seen, rejected_seen = Observation(f"kept_{name}"), Observation(f"rejected_{name}")
         table_path = f"{base}/tables/{name}"
@@ -52,12 +54,20 @@ def load_dataset(spark: SparkSession, raw_tables: Mapping[str, DataFrame], out_d
          .select(F.lit(name).alias("table_name"), F.col("_broken")[0].alias("rule"),
                  F.col("_broken").alias("rules"), *spec.columns)
          .write.parquet(f"{base}/quarantine/{name}"))
+        flagged.unpersist()
         distinct.unpersist()
         kept[name] = spark.read.schema(spec.schema).parquet(table_path)
         ok, bad = kept_seen.get, rejected_seen.get
         loaded, rejected = int(ok["rows"]), int(bad["rows"])
         rows_in = int(ok["copies"] or 0) + int(bad["copies"] or 0)
-        summary.append((name, rows_in, rows_in - loaded - rejected, loaded, rejected))
+        return name, rows_in, rows_in - loaded - rejected, loaded, rejected
+
+    summary, waiting = [], list(TABLE_ORDER)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        while waiting:  # tables whose parents are all loaded go together
+            ready = [n for n in waiting if not any(fk.parent in waiting for fk in TABLES[n].foreign_keys)]
+            summary += pool.map(load, ready)
+            waiting = [n for n in waiting if n not in ready]
     return spark.createDataFrame(
         summary, "table_name string, rows_in bigint, repeats_dropped bigint, rows_loaded bigint, rows_rejected bigint")
 
