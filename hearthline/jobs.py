@@ -129,6 +129,12 @@ def payout_by_coverage_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.payout_by_coverage_year(t.payment, t.claim_history)
 
 
+def claim_severity_by_coverage_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed payout per claim by coverage and claim year, to track severity trends."""
+    t = _t(spark, data_dir)
+    return payments.claim_severity_by_coverage_year(t.payment, t.claim_history)
+
+
 def payout_quantiles_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of distinct payment amounts per coverage."""
     return payments.payout_quantiles_by_coverage(_t(spark, data_dir).payment)

@@ -100,3 +100,22 @@ def payout_quantiles_by_coverage(payments: DataFrame, accuracy: int = 10_000) ->
             .select("coverage_id", "payments",
                     *[F.col("_q")[i].cast("decimal(19,4)").alias(n)
                       for i, n in enumerate(["p50", "p90", "p99"])]))
+
+
+def claim_severity_by_coverage_year(payments: DataFrame, claims: DataFrame) -> DataFrame:
+    """Completed payout per claim by coverage and claim year, with its mean and percentiles.
+
+    Payouts are summed per claim and coverage over distinct payment rows.
+    Claims that are unknown or undated have a null year.  The percentiles are
+    payouts of the group, within one ten-thousandth of their rank.
+    """
+    paid = (payments.filter(F.col("claim_id").isNotNull() & F.col("amount_paid").isNotNull()
+                            & (category("payment_status") == "completed")).select(*PAYMENT_COLUMNS).distinct()
+            .groupBy("claim_id", "coverage_id").agg(F.sum("amount_paid").cast(TOTAL).alias("payout")))
+    years = claims.select("claim_id", F.year("claim_date").alias("claim_year"))
+    return (paid.join(years, "claim_id", "left").groupBy("coverage_id", "claim_year")
+            .agg(F.count("payout").alias("claims"), F.sum("payout").cast(TOTAL).alias("total_payout"),
+                 F.percentile_approx("payout", [0.5, 0.9, 0.99], 10_000).alias("_p"))
+            .select("coverage_id", "claim_year", "claims", "total_payout",
+                    (F.col("total_payout").cast("double") / F.col("claims")).alias("mean_payout"),
+                    *[F.col("_p")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))]))
