@@ -35,6 +35,12 @@ def with_age(customers: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     return customers.withColumn(column, age_expr("birth_date", as_of))
 
 
+WITH_EMAIL_ADDRESS_SQL = f"""
+SELECT c.customer_id, coalesce(substring(d.email_address, 1, {MAX_TEXT}), '') AS email_address
+FROM customer_info c LEFT JOIN email_directory d ON d.business_entity_id = c.customer_id
+"""
+
+
 def with_email_address(customers: DataFrame, directory: DataFrame,
                        id_column: str = "business_entity_id",
                        email_column: str = "email_address") -> DataFrame:

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.operators import cluster, fit, graph, rules, writes
+from hearthline.functions.derived import with_email_address as add_email_address
+from hearthline.operators import changes, cluster, fit, graph, rules, writes
 from hearthline.plans import claims as pc
-from hearthline.plans import columns, customers, houses, payments, policies, quality, reports
+from hearthline.plans import columns, coverages, customers, houses, journal, payments, policies, quality, reports
 from hearthline.session import work_dir
 from hearthline.sources import files, identity, loader, views
 from hearthline.sources.tables import TABLES, Tables
@@ -46,6 +47,12 @@ def with_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_ages(_t(spark, data_dir).customer_info)
 
 
+def with_email_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """customer_id and the customer's address in the e-mail directory ('' when it has none)."""
+    t = _t(spark, data_dir)
+    return add_email_address(t.customer_info.select("customer_id"), t.email_directory)
+
+
 def with_possession_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """house_id and the summed value of the house's valuables (0 when none)."""
     t = _t(spark, data_dir)
@@ -140,6 +147,20 @@ def payout_quantiles_by_coverage(spark: SparkSession, data_dir: str) -> DataFram
     return payments.payout_quantiles_by_coverage(_t(spark, data_dir).payment)
 
 
+def payout_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from a claim to its report and to its first payout, per claim year."""
+    t = _t(spark, data_dir)
+    return journal.payout_delay(t.claim_history, t.journal, t.payment)
+
+
+def claims_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money still to be set aside per claim year; the payout triangle behind it is kept as a table."""
+    t = _t(spark, data_dir)
+    triangle = f"{work_dir(spark, 'claims_reserve')}/payout_triangle"
+    journal.payout_triangle(t.claim_history, t.payment, t.journal).write.parquet(triangle)
+    return journal.claims_reserve(spark.read.parquet(triangle))
+
+
 # Houses ----------------------------------------------------------------------
 
 def house_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,6 +269,32 @@ def sample_policies_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return policies.sample_policies_for_audit(_t(spark, data_dir).case_coverage)
 
 
+def policy_prior_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Losses known when each policy began, and the claims that followed within its term."""
+    t = _t(spark, data_dir)
+    return journal.policy_prior_losses(t.case_portal, t.claim_history, t.journal, t.payment)
+
+
+def coverage_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earned premium against completed payouts per coverage and year."""
+    t = _t(spark, data_dir)
+    return coverages.coverage_loss_ratio(t.case_coverage, t.case_portal, t.coverage_price, t.payment,
+                                         t.claim_history)
+
+
+def coverage_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each policy in force, the coverage it lacks that holders of its coverages most often have."""
+    t = _t(spark, data_dir)
+    return coverages.coverage_offers(t.case_coverage, t.case_portal, t.coverage_options)
+
+
+def coverage_preference_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which coverages each customer segment prefers, compared with all policyholders."""
+    t = _t(spark, data_dir)
+    return coverages.coverage_preference_by_segment(t.customer_info, t.address, t.case_portal,
+                                                    t.case_coverage, t.coverage_options)
+
+
 # Customers -------------------------------------------------------------------
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,6 +316,12 @@ def source_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.source_efficiency(t.customer_source, t.customer_info, t.case_portal)
 
 
+def channel_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advertising spend per newly won policyholder, by acquisition channel and year."""
+    t = _t(spark, data_dir)
+    return customers.channel_acquisition_cost(t.customer_source, t.customer_info, t.case_portal, t.journal)
+
+
 # Data quality ----------------------------------------------------------------
 
 def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,6 +417,14 @@ def guarded_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return writes.insert_report(spark, "payment", t.payment, stored, parents)
 
 
+def apply_possession_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valuables table after the feed of changes, written with the refused changes to a work folder."""
+    t = _t(spark, data_dir)
+    out = work_dir(spark, "apply_possession_changes")
+    return changes.apply_possession_changes(t.possession_change, t.internal_possession, t.house_info,
+                                            f"{out}/internal_possession", f"{out}/refused")
+
+
 def merge_customer_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repointed references; the merged tables are written to a work folder."""
     t = _t(spark, data_dir)

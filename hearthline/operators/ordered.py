@@ -91,3 +91,20 @@ def interval_islands(df: DataFrame, keys: Sequence[str], start: str, end: str, t
     flagged = scanned.withColumn("_opens", opens)
     return (running_count(flagged, keys, "_start_year", order, "_opens", output)
             .drop("_start_year", "_prior_end", "_opens"))
+
+
+def totals_before(events: DataFrame, asked: DataFrame, keys: Sequence[str], day: str,
+                  values: Sequence[str]) -> DataFrame:
+    """Sums of ``values`` over the events of a key dated before a day, for every asked key and day.
+
+    Events and asked days are first reduced to one row per key and day, so a
+    key has at most as many rows to scan as there are days, however many
+    events it holds.  Rows without a key or day take no part.
+    """
+    keys = list(keys)
+    per_day = (events.select(*keys, day, *values)
+               .unionByName(asked.select(*keys, day).distinct(), allowMissingColumns=True)
+               .dropna(subset=[*keys, day])
+               .groupBy(*keys, day).agg(*[F.sum(v).alias(v) for v in values]))
+    earlier = Window.partitionBy(*keys).orderBy(day).rowsBetween(*_PRECEDING)
+    return per_day.select(*keys, day, *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(v) for v in values])

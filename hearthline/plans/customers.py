@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.derived import DEFAULT_AS_OF, age_expr, with_age, with_crime_rate
@@ -74,7 +74,17 @@ SELECT dimension, value, count(DISTINCT customer_id) AS customers, sum(np) AS po
 FROM u GROUP BY dimension, value
 """
 
-SEGMENT_DIMENSIONS = ("city", "age_decade", "education", "credit_band")
+
+def segment_values(as_of: dt.datetime = DEFAULT_AS_OF) -> Column:
+    """The segments of a customer row (with its city) as (dimension, value) pairs, ending with the total."""
+    dims = {
+        "city": category("city"),
+        "age_decade": (F.floor(age_expr("birth_date", as_of) / 10) * 10).cast("long").cast("string"),
+        "education": category("highest_education"),
+        "credit_band": (F.floor(F.col("credit_score") / 50) * 50).cast("long").cast("string"),
+        "total": F.lit(None).cast("string"),
+    }
+    return F.array(*[F.struct(F.lit(name).alias("dimension"), expr.alias("value")) for name, expr in dims.items()])
 
 
 def customer_segments(customers: DataFrame, addresses: DataFrame, policies: DataFrame,
@@ -92,16 +102,8 @@ def customer_segments(customers: DataFrame, addresses: DataFrame, policies: Data
     c = (customers.select("customer_id", "birth_date", "highest_education", "credit_score", "address_id")
          .join(addresses.select("address_id", "city"), "address_id", "left")
          .join(pc, "customer_id", "left"))
-    dims = {
-        "city": category("city"),
-        "age_decade": (F.floor(age_expr("birth_date", as_of) / 10) * 10).cast("long").cast("string"),
-        "education": category("highest_education"),
-        "credit_band": (F.floor(F.col("credit_score") / 50) * 50).cast("long").cast("string"),
-    }
-    pairs = [F.struct(F.lit(name).alias("dimension"), expr.alias("value")) for name, expr in dims.items()]
-    pairs.append(F.struct(F.lit("total").alias("dimension"), F.lit(None).cast("string").alias("value")))
     exploded = c.select("customer_id", "np", "sd", "nd", "sl", "nl",
-                        F.explode(F.array(*pairs)).alias("_seg"))
+                        F.explode(segment_values(as_of)).alias("_seg"))
     return (exploded.groupBy(F.col("_seg.dimension").alias("dimension"), F.col("_seg.value").alias("value"))
             .agg(F.count("customer_id").alias("customers"),  # one row per customer and dimension
                  F.coalesce(F.sum("np"), F.lit(0)).cast("long").alias("policies"),
@@ -154,6 +156,45 @@ def source_efficiency(sources: DataFrame, customers: DataFrame, policies: DataFr
                     F.when(converted_n > 0, cost / converted_n).alias("spend_per_converted")))
 
 
+CHANNEL_ACQUISITION_COST_SQL = """
+WITH won AS (SELECT c.customer_source_id, year(p.first_start) AS year, count(*) AS n
+             FROM customer_info c JOIN (SELECT customer_id, min(start_date) AS first_start FROM case_portal
+                                        GROUP BY customer_id) p ON p.customer_id = c.customer_id
+             WHERE p.first_start IS NOT NULL GROUP BY 1, 2),
+spent AS (SELECT customer_source_id, year(entry_date) AS year, coalesce(sum(amount), 0) AS spend
+          FROM journal WHERE customer_source_id IS NOT NULL AND entry_date IS NOT NULL GROUP BY 1, 2)
+SELECT s.customer_source_id, s.source_name, CAST(y.year AS INTEGER) AS year,
+       CAST(coalesce(spent.spend, 0) AS DECIMAL(38,4)) AS spend, coalesce(won.n, 0) AS new_customers,
+       CAST(coalesce(spent.spend, 0) AS DOUBLE) / won.n AS cost_per_customer
+FROM customer_source s
+JOIN (SELECT customer_source_id, year FROM won UNION SELECT customer_source_id, year FROM spent) y
+  ON y.customer_source_id = s.customer_source_id
+LEFT JOIN won ON won.customer_source_id = y.customer_source_id AND won.year = y.year
+LEFT JOIN spent ON spent.customer_source_id = y.customer_source_id AND spent.year = y.year
+"""
+
+
+def channel_acquisition_cost(sources: DataFrame, customers: DataFrame, policies: DataFrame,
+                             journal: DataFrame) -> DataFrame:
+    """Advertising spend per newly won policyholder, by acquisition channel and year.
+
+    A customer is won in the year their first policy starts.  Spend is the sum
+    of the channel's bills entered that year, credits included.  Unknown
+    channels and undated bills are left out.
+    """
+    first = policies.groupBy("customer_id").agg(F.year(F.min("start_date")).alias("year")).dropna()
+    won = (customers.select("customer_id", "customer_source_id").join(first, "customer_id")
+           .select("customer_source_id", "year", F.lit(1).alias("_won"), F.lit(None).cast("decimal(19,4)").alias("amount")))
+    bills = (journal.filter(F.col("customer_source_id").isNotNull() & F.col("entry_date").isNotNull())
+             .select("customer_source_id", F.year("entry_date").alias("year"), F.lit(0).alias("_won"), "amount"))
+    per_year = (won.unionByName(bills).groupBy("customer_source_id", "year")
+                .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,4)").alias("spend"),
+                     F.sum("_won").alias("new_customers")))
+    return (sources.select("customer_source_id", "source_name").join(per_year, "customer_source_id")
+            .withColumn("cost_per_customer", F.when(F.col("new_customers") > 0,
+                                                    F.col("spend").cast("double") / F.col("new_customers"))))
+
+
 POLICY_LAPSE_BY_SOURCE_SQL = """
 WITH v AS (SELECT * FROM case_portal WHERE customer_id IS NOT NULL AND house_id IS NOT NULL
            AND start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date),

@@ -136,6 +136,16 @@ TABLES: dict[str, TableSpec] = {
 
 TABLE_ORDER: tuple[str, ...] = tuple(TABLES)
 
+# Lists and feeds from other systems.  They are read like tables, but are not loaded or audited.
+FEEDS: dict[str, T.StructType] = {
+    "coverage_price": _schema(("price_id", L), ("coverage_id", L), ("valid_from", D), ("yearly_price", MONEY)),
+    "email_directory": _schema(("business_entity_id", L), ("email_address", S)),
+    "journal": _schema(("entry_id", L), ("entry_date", D), ("claim_id", L), ("payment_id", L),
+                       ("customer_source_id", L), ("amount", MONEY)),
+    "possession_change": _schema(("change_id", L), ("house_id", L), ("item_name", S), ("action", S),
+                                 ("value", MONEY)),
+}
+
 # The lookup tables hold a fixed catalogue and do not grow with the business.
 LOOKUP_TABLES = ("customer_source", "coverage_options", "community_environment")
 
@@ -145,12 +155,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table from ``root/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(TABLES[name].schema).parquet(table_path(root, name))
+    """Read one table or feed from ``root/<name>.parquet`` with its declared schema."""
+    schema = TABLES[name].schema if name in TABLES else FEEDS[name]
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 class Tables:
-    """Lazy access to the twelve tables under one folder: ``Tables(spark, root).payment``."""
+    """Lazy access to the tables and feeds under one folder: ``Tables(spark, root).payment``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -158,7 +169,7 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLES:
+        if name.startswith("_") or (name not in TABLES and name not in FEEDS):
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)

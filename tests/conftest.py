@@ -15,7 +15,7 @@ import duckdb
 import pytest
 
 from hearthline.session import build_session
-from hearthline.sources.tables import TABLES
+from hearthline.sources.tables import FEEDS, TABLES
 
 
 def data_dir(name: str) -> str:
@@ -40,7 +40,7 @@ def scratch():
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in [*TABLES, *FEEDS]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
