@@ -18,19 +18,17 @@ from pyspark.sql import functions as F
 from hearthline.operators.skew import DEFAULT_HOT_ROWS, hot_keys
 from hearthline.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
+LOOKUP_COPIES = 64  # most members may share one label; its lookup is spread over this many parts
 
 
 def hub_components(members: DataFrame, memberships: DataFrame, member: str = "member",
-                   hub: str = "hub", max_rounds: int = MAX_ROUNDS,
-                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                   hub: str = "hub", hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Label each member with the smallest member id of its connected group.
 
     ``members`` has one column ``member`` (ids, any number of rows);
     ``memberships`` has (``member``, ``hub``) pairs.  Memberships of unknown
     members are ignored; a member without hubs is its own group.  Returns
-    (``member``, ``component``).  Raises if the labels have not settled after
-    ``max_rounds`` rounds.
+    (``member``, ``component``).
     """
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
@@ -45,7 +43,7 @@ def hub_components(members: DataFrame, memberships: DataFrame, member: str = "me
              .withColumn("_salt", F.pmod(F.xxhash64("m"), F.coalesce("_splits", F.lit(1))).cast("int"))
              .drop("_splits").checkpoint())
     labels = nodes.select("m", F.col("m").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         hub_min = (links.join(labels, "m").groupBy("h").agg(F.min("label").alias("hub_label"))
                    .join(busy, "h", "left")
                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_splits", F.lit(1)) - 1)))
@@ -53,8 +51,12 @@ def hub_components(members: DataFrame, memberships: DataFrame, member: str = "me
         via_hubs = links.join(hub_min, ["h", "_salt"]).groupBy("m").agg(F.min("hub_label").alias("cand"))
         stepped = (labels.join(via_hubs, "m", "left")
                    .select("m", F.least("label", F.coalesce("cand", "label")).alias("label")))
-        parent = stepped.select(F.col("m").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
+        # Only labels in use that have a smaller label themselves are worth looking up: few, and soon none.
+        parent = (stepped.filter("label < m").select(F.col("m").alias("label"), F.col("label").alias("grand"))
+                  .join(stepped.select("label").distinct(), "label", "left_semi")
+                  .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1)))))
+        jumped = (stepped.withColumn("_part", F.pmod(F.xxhash64("m"), F.lit(LOOKUP_COPIES)).cast("int"))
+                  .join(parent, ["label", "_part"], "left")
                   .select("m", F.least("label", F.coalesce("grand", "label")).alias("label"))
                   .checkpoint())
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "m")
@@ -62,7 +64,6 @@ def hub_components(members: DataFrame, memberships: DataFrame, member: str = "me
         labels = jumped
         if changed == 0:
             return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 HUB_ADDRESS, HUB_HOUSE = 1, 2

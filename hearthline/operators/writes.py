@@ -17,11 +17,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.text import key_form
+from hearthline.functions.text import key_form, trimmed_length
 from hearthline.operators.rules import rule_flags, table_rules
 from hearthline.session import ensure_checkpoint_dir
 from hearthline.sources.files import path_exists
-from hearthline.sources.tables import TABLES
+from hearthline.sources.tables import MAX_TEXT, TABLES
 
 
 class WriteRejected(Exception):
@@ -81,6 +81,16 @@ def insert_report(spark: SparkSession, name: str, batch: DataFrame, stored_path:
         return _report(spark, refused.counts, "rows_written", 0)
 
 
+def key_forms(rows: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """``rows`` with ``_key0``, ``_key1``...: the key of table ``name`` in comparison form.
+
+    ``columns`` names the columns that hold the key, if not those of the table.
+    """
+    spec = TABLES[name]
+    return rows.select("*", *[(key_form(c) if spec.is_text(k) else F.col(c)).alias(f"_key{i}")
+                              for i, (c, k) in enumerate(zip(columns or spec.key, spec.key))])
+
+
 def guarded_update(spark: SparkSession, name: str, changes: DataFrame, stored_path: str,
                    output_path: str, parents: Mapping[str, DataFrame] | None = None,
                    claims: DataFrame | None = None) -> DataFrame:
@@ -88,49 +98,56 @@ def guarded_update(spark: SparkSession, name: str, changes: DataFrame, stored_pa
 
     ``changes`` holds the key columns and the columns to set (a null sets the
     value to null).  Refused when a change key repeats, a key is not stored,
-    or a changed row breaks a write rule of the table (zero payment, crime
-    limit of an address whose zip is set, claim cap of a policy whose house
-    is set).  Keys cannot change.  Returns the per-rule report.
+    or a changed row breaks a rule on a column that is set: text length,
+    references, zero payment, the crime limit of an address, the claim cap of
+    a policy.  ``parents`` (and ``claims`` for the cap) must hold every table
+    that those rules look up.  Keys cannot change; text keys are compared
+    ignoring case and trailing blanks.  Returns the per-rule report; rules on
+    lengths and references are listed only when broken.
     """
     ensure_checkpoint_dir(spark)
-    spec = TABLES[name]
-    keys = list(spec.key)
-    setting = [c for c in changes.columns if c not in keys]
+    spec, parents = TABLES[name], parents or {}
+    setting = [c for c in changes.columns if c not in spec.key]
     unknown_cols = [c for c in setting if c not in spec.columns]
     if unknown_cols:
         raise ValueError(f"{name}: cannot set unknown columns {unknown_cols}")
-    fixed = changes.select(*[F.col(c).cast(spec.type_of(c)) for c in changes.columns]).checkpoint()
+    references = [fk for fk in spec.foreign_keys if fk.column in setting]
+    needed = {fk.parent for fk in references} - set(parents)
+    if name == "case_portal" and "house_id" in setting and claims is None:
+        needed.add("claim_history")
+    if needed:
+        raise ValueError(f"{name}: setting {setting} needs the tables {sorted(needed)}")
     stored = read_stored(spark, name, stored_path)
     if stored is None:
         raise FileNotFoundError(stored_path)
-    key_counts = fixed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    dup = fixed.join(key_counts.filter(F.col("_n") > 1), keys, "left_semi")
-    stored_keys = stored.select(*keys).distinct()
-    unknown = fixed.join(stored_keys, keys, "left_anti")
-    renamed = fixed.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in setting]).dropDuplicates(keys)
-    marked = stored.join(renamed.withColumn("_changed", F.lit(True)), keys, "left")
-    updated = marked.select(
+    forms = [f"_key{i}" for i in range(len(spec.key))]
+    fixed = key_forms(changes.select(*[F.col(c).cast(spec.type_of(c)) for c in changes.columns]), name).checkpoint()
+    repeats = fixed.groupBy(*forms).count().filter("count > 1")
+    unknown = fixed.join(key_forms(stored, name).select(*forms), forms, "left_anti")
+    renamed = (fixed.select(*forms, F.lit(True).alias("_changed"), *[F.col(c).alias(f"_new_{c}") for c in setting])
+               .dropDuplicates(forms))
+    updated = key_forms(stored, name).join(renamed, forms, "left").select(
         *[(F.when(F.col("_changed"), F.col(f"_new_{c}")).otherwise(F.col(c)) if c in setting else F.col(c))
           .alias(c) for c in spec.columns], F.coalesce("_changed", F.lit(False)).alias("_changed"))
     changed_rows = updated.filter("_changed").drop("_changed")
-    counts = {"duplicate_change_key": dup.count(), "unknown_key": unknown.count()}
-    row_rules = []
+    counts = {"duplicate_change_key": repeats.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0],
+              "unknown_key": unknown.count()}
+    always, if_broken = [], [fk.rule for fk in references]
     if name == "payment":
-        row_rules.append("zero_payment")
+        always.append("zero_payment")
     if name == "address" and "zipcode" in setting:
-        row_rules.append("high_crime")
-    if name == "case_portal" and "house_id" in setting and claims is not None:
-        row_rules.append("claim_cap")
-    if row_rules:
-        flagged = rule_flags(name, changed_rows, parents or {}, claims=claims)
-        row = flagged.agg(*[F.count(F.when(F.col(f"_rule_{r}"), 1)).alias(r) for r in row_rules]).first()
-        counts.update({r: int(row[r]) for r in row_rules})
-    counts = {k: int(v) for k, v in counts.items()}
-    if any(n > 0 for n in counts.values()):
-        return _report(spark, counts, "rows_changed", 0)
-    rows_changed = changed_rows.count()
-    updated.drop("_changed").write.mode("errorifexists").parquet(output_path)
-    return _report(spark, counts, "rows_changed", rows_changed)
+        always.append("high_crime")
+    if name == "case_portal" and "house_id" in setting:
+        always.append("claim_cap")
+    flagged = rule_flags(name, changed_rows, {fk.parent: parents[fk.parent] for fk in references}, claims=claims)
+    too_long = [F.coalesce(trimmed_length(c) > MAX_TEXT, F.lit(False)) for c in spec.string_columns if c in setting]
+    row = flagged.agg(F.count(F.lit(1)).alias("changed"),
+                      F.count(F.when(F.greatest(*too_long, F.lit(False), F.lit(False)), 1)).alias("max_length"),
+                      *[F.count(F.when(F.col(f"_rule_{r}"), 1)).alias(r) for r in always + if_broken]).first()
+    counts |= {r: row[r] for r in always} | {r: row[r] for r in ["max_length", *if_broken] if row[r]}
+    if not any(counts.values()):
+        updated.drop("_changed").write.mode("errorifexists").parquet(output_path)
+    return _report(spark, counts, "rows_changed", row["changed"])
 
 
 def referencing_children(name: str) -> list[tuple[str, str, str]]:
@@ -153,16 +170,12 @@ def guarded_delete(spark: SparkSession, name: str, stored: DataFrame, keys: Data
     spec = TABLES[name]
     forms = [f"_key{i}" for i in range(len(spec.key))]
 
-    def with_forms(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return rows.select("*", *[(key_form(c) if spec.is_text(k) else F.col(c)).alias(f)
-                                  for c, k, f in zip(columns, spec.key, forms)])
-
     requested = keys.select(*[F.col(k).cast(spec.type_of(k)) for k in spec.key]).dropna()
-    requested = with_forms(requested, spec.key).dropDuplicates(forms).checkpoint()
+    requested = key_forms(requested, name).dropDuplicates(forms).checkpoint()
     per_key = requested.withColumn(blocking_column, F.lit(0).cast("long"))
     references = referencing_children(name)  # only tables with a one-column key have any
     if references:
-        blockers = [with_forms(children[child].select(column), [column]).select(*forms)
+        blockers = [key_forms(children[child].select(column), name, [column]).select(*forms)
                     for child, column, _ in references]
         totals = (reduce(DataFrame.unionAll, blockers).join(requested, forms, "left_semi")
                   .groupBy(*forms).agg(F.count(F.lit(1)).alias("_n")))
@@ -171,7 +184,7 @@ def guarded_delete(spark: SparkSession, name: str, stored: DataFrame, keys: Data
     per_key = per_key.checkpoint()
     refused = per_key.filter(F.col(blocking_column) > 0).limit(1).count() > 0
     if not refused:
-        left = with_forms(stored, spec.key).join(requested.select(*forms), forms, "left_anti")
+        left = key_forms(stored, name).join(requested.select(*forms), forms, "left_anti")
         left.select(*stored.columns).write.mode("errorifexists").parquet(output_path)
     return per_key.drop(*forms).withColumn("outcome", F.lit("refused" if refused else "deleted"))
 

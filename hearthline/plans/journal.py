@@ -13,6 +13,7 @@ from hearthline.functions.text import category
 from hearthline.operators.ordered import totals_before
 from hearthline.operators.skew import with_totals
 from hearthline.plans.payments import PAYMENT_COLUMNS, TOTAL
+from hearthline.plans.policies import claims_in_term
 
 
 def first_entries(journal: DataFrame, item: str, name: str) -> DataFrame:
@@ -161,20 +162,14 @@ def policy_prior_losses(policies: DataFrame, claims: DataFrame, journal: DataFra
     known = claims.join(first_entries(journal, "claim_id", "day"), "claim_id")
     payouts = (booked_payouts(payments, journal).join(claims.select("claim_id", "house_id"), "claim_id")
                .select("house_id", F.col("booked_date").alias("day"), F.col("amount_paid").alias("paid")))
-    house_events = (known.select("house_id", "day", F.lit(1).alias("known"))
-                    .unionByName(payouts, allowMissingColumns=True)
-                    .unionByName(claims.select("house_id", F.col("claim_date").alias("day"), F.lit(1).alias("happened")),
-                                 allowMissingColumns=True))
-    terms = policies.select("case_id", "customer_id", "house_id", F.col("start_date").alias("day"),
-                            F.when(F.col("start_date") <= F.col("end_date"), F.date_add("end_date", 1)).alias("_after"))
-    asked = terms.select("house_id", "day").unionByName(terms.select("house_id", F.col("_after").alias("day")))
-    by_house = totals_before(house_events, asked, ["house_id"], "day", ["known", "paid", "happened"])
-    by_customer = totals_before(known.select("customer_id", "day", F.lit(1).alias("_customer_known")), terms,
+    house_events = known.select("house_id", "day", F.lit(1).alias("known")).unionByName(payouts, allowMissingColumns=True)
+    starts = policies.select("case_id", "customer_id", "house_id", F.col("start_date").alias("day"))
+    by_house = totals_before(house_events, starts, ["house_id"], "day", ["known", "paid"])
+    by_customer = totals_before(known.select("customer_id", "day", F.lit(1).alias("_customer_known")), starts,
                                 ["customer_id"], "day", ["_customer_known"])
-    at_end = by_house.select("house_id", F.col("day").alias("_after"), F.col("happened").alias("_by_end"))
-    return (terms.join(by_house, ["house_id", "day"], "left").join(by_customer, ["customer_id", "day"], "left")
-            .join(at_end, ["house_id", "_after"], "left")
+    return (starts.join(by_house, ["house_id", "day"], "left").join(by_customer, ["customer_id", "day"], "left")
+            .join(claims_in_term(policies, claims), "case_id", "left")
             .select("case_id", F.coalesce("known", F.lit(0)).cast("long").alias("prior_house_claims"),
                     F.coalesce("_customer_known", F.lit(0)).cast("long").alias("prior_customer_claims"),
                     F.coalesce("paid", F.lit(0)).cast(TOTAL).alias("prior_payout"),
-                    F.coalesce(F.col("_by_end") - F.col("happened"), F.lit(0)).cast("long").alias("claims_in_term")))
+                    F.coalesce("_claims", F.lit(0)).cast("long").alias("claims_in_term")))

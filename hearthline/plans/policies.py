@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.derived import house_zip, possession_totals, zip_hazards
 from hearthline.functions.text import category, key_form
-from hearthline.operators.ordered import interval_islands
-from hearthline.operators.skew import DEFAULT_HOT_ROWS, date_in_range_join, split_hot_join, with_totals
+from hearthline.operators.ordered import totals_before
+from hearthline.operators.skew import DEFAULT_HOT_ROWS, split_hot_join, with_totals
 from hearthline.sources.tables import MONEY
 
 DEFAULT_AS_OF_DATE = dt.date(2024, 6, 30)
+
+
 def _valid_term():
     return (F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
             & (F.col("start_date") <= F.col("end_date")))
@@ -105,16 +107,18 @@ def renewal_chains(policies: DataFrame) -> DataFrame:
     """Chains of a customer's consecutive policies on one house with continuous cover.
 
     A policy continues the chain when it starts at most one day after the
-    latest end so far; the scan is split by start year, so a customer and
-    house with very many policies still spreads over many tasks.
+    latest end so far.  One shuffle by customer and house, who share a
+    handful of policies, serves both windows and the grouping.
     """
     keys = ["customer_id", "house_id"]
-    v = policies.filter(F.col("customer_id").isNotNull() & F.col("house_id").isNotNull() & _valid_term())
-    chained = interval_islands(v.select("case_id", *keys, "start_date", "end_date"),
-                               keys, "start_date", "end_date", "case_id", 1, "_chain")
-    first = F.min(F.struct("start_date", "case_id"))
+    v = (policies.filter(F.col("customer_id").isNotNull() & F.col("house_id").isNotNull() & _valid_term())
+         .select("case_id", *keys, "start_date", "end_date"))
+    in_order = Window.partitionBy(*keys).orderBy("start_date", "case_id")
+    so_far = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chained = (v.withColumn("_opens", so_far.isNull() | (F.col("start_date") > F.date_add(so_far, 1)))
+               .withColumn("_chain", F.count_if("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))))
     return (chained.groupBy(*keys, "_chain")
-            .agg(first.alias("_first"), F.count(F.lit(1)).alias("policies"),
+            .agg(F.min(F.struct("start_date", "case_id")).alias("_first"), F.count(F.lit(1)).alias("policies"),
                  F.max("end_date").alias("chain_end"))
             .select(*keys, F.col("_first.case_id").alias("first_case_id"), "policies",
                     F.col("_first.start_date").alias("chain_start"), "chain_end"))
@@ -135,21 +139,19 @@ SELECT b.*, coalesce(d.covered_days, 0) AS covered_days FROM b LEFT JOIN d USING
 def customer_tenure(policies: DataFrame) -> DataFrame:
     """Per customer: first and last policy dates, policies, houses and days covered.
 
-    Covered days are the length of the union of the customer's valid terms:
-    overlapping terms are merged into runs first, so no day is expanded.
+    Taken in order of their start, each valid term adds the days after the
+    latest end so far, so a day in several terms counts once.
     """
-    p = policies.filter(F.col("customer_id").isNotNull())
-    basic = p.groupBy("customer_id").agg(
+    valid_end = F.when(_valid_term(), F.col("end_date"))
+    before = Window.partitionBy("customer_id").orderBy("start_date", "case_id").rowsBetween(Window.unboundedPreceding, -1)
+    p = (policies.filter(F.col("customer_id").isNotNull())
+         .select("customer_id", "house_id", "case_id", "start_date", "end_date", valid_end.alias("_end"))
+         .withColumn("_covered_to", F.greatest(F.date_sub("start_date", 1), F.max("_end").over(before))))
+    return p.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("policies"), F.countDistinct("house_id").alias("houses"),
-        F.min("start_date").alias("first_start"), F.max("end_date").alias("last_end"))
-    runs = interval_islands(p.filter(_valid_term()).select("customer_id", "case_id", "start_date", "end_date"),
-                            ["customer_id"], "start_date", "end_date", "case_id", 0, "_run")
-    covered = (runs.groupBy("customer_id", "_run")
-               .agg((F.datediff(F.max("end_date"), F.min("start_date")) + 1).alias("_days"))
-               .groupBy("customer_id").agg(F.sum("_days").alias("_covered")))
-    return (basic.join(covered, "customer_id", "left")
-            .withColumn("covered_days", F.coalesce("_covered", F.lit(0)).cast("long"))
-            .drop("_covered"))
+        F.min("start_date").alias("first_start"), F.max("end_date").alias("last_end"),
+        F.coalesce(F.sum(F.greatest(F.datediff("_end", "_covered_to"), F.lit(0))), F.lit(0)).cast("long")
+        .alias("covered_days"))
 
 
 HIGH_CRIME_POLICIES_SQL = """
@@ -223,9 +225,25 @@ LEFT JOIN ct ON ct.case_id = p.case_id
 """
 
 
+def claims_in_term(policies: DataFrame, claims: DataFrame) -> DataFrame:
+    """case_id and ``_claims``, the claims on the policy's house within its term; valid terms only.
+
+    This is the house's running count of claims at the end of the term less
+    that before its start, so policies are never paired with claims.
+    """
+    terms = policies.filter(F.col("house_id").isNotNull() & _valid_term()).select(
+        "case_id", "house_id", F.col("start_date").alias("day"), F.date_add("end_date", 1).alias("_after"))
+    asked = terms.select("house_id", "day").unionByName(terms.select("house_id", F.col("_after").alias("day")))
+    filed = totals_before(claims.select("house_id", F.col("claim_date").alias("day"), F.lit(1).alias("_filed")),
+                          asked, ["house_id"], "day", ["_filed"])
+    by_end = filed.select("house_id", F.col("day").alias("_after"), F.col("_filed").alias("_by_end"))
+    return (terms.join(filed, ["house_id", "day"]).join(by_end, ["house_id", "_after"])
+            .select("case_id", (F.col("_by_end") - F.col("_filed")).alias("_claims")))
+
+
 def case_detail(policies: DataFrame, customers: DataFrame, houses: DataFrame, addresses: DataFrame,
                 case_coverage: DataFrame, coverages: DataFrame, possessions: DataFrame,
-                claims: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                claims: DataFrame) -> DataFrame:
     """One row per policy with customer, place, coverage names, valuables and claims in term."""
     names = (case_coverage.select("case_id", "coverage_id").distinct()
              .join(coverages.select("coverage_id", "coverage_name"), "coverage_id")
@@ -236,14 +254,7 @@ def case_detail(policies: DataFrame, customers: DataFrame, houses: DataFrame, ad
                    .join(possession_totals(possessions), "house_id", "left")
                    .select("house_id", "city", "zipcode",
                            F.coalesce("_possession_sum", F.lit(0)).cast(MONEY).alias("_value")))
-    terms = (policies.filter(F.col("house_id").isNotNull() & F.col("start_date").isNotNull()
-                             & F.col("end_date").isNotNull())
-             .select("case_id", "house_id", "start_date", "end_date"))
-    cl = claims.filter(F.col("house_id").isNotNull() & F.col("claim_date").isNotNull()).select(
-        "claim_id", "house_id", "claim_date")
-    counts = (date_in_range_join(cl, terms, ["house_id"], "claim_date", "start_date", "end_date",
-                                 spread_by=["claim_id"], hot_rows=hot_rows)
-              .groupBy("case_id").agg(F.count(F.lit(1)).alias("_claims")))  # each (case, claim) pair once
+    counts = claims_in_term(policies, claims)
     who = customers.select("customer_id", F.concat(F.trim("first_name"), F.lit(" "),
                                                    F.trim("last_name")).alias("customer_name"))
     return (policies.select("case_id", "customer_id", "house_id")

@@ -67,14 +67,15 @@ def conversion_failures(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 def conform_and_report(raw: DataFrame, spec: TableSpec,
                        log: logging.Logger | None = None) -> tuple[DataFrame, DataFrame]:
-    """``conform_schema`` plus the per-column failure counts, which are also logged.
+    """``conform_schema`` plus the per-column failure counts; failures are logged as a warning.
 
-    Logging the counts runs one aggregate over the raw rows.
+    Counting runs one aggregate over the raw rows.
     """
     failures = conversion_failures(raw, spec)
     rows = failures.filter(F.col("failed_rows") > 0).collect()
-    (log or LOG).info("%s: conversion failures %s", spec.name,
-                      {r.column_name: r.failed_rows for r in rows} or "none")
+    if rows:
+        (log or LOG).warning("%s: rows that failed to convert, by column: %s", spec.name,
+                             {r.column_name: r.failed_rows for r in rows})
     return conform_schema(raw, spec), failures
 
 

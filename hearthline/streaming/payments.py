@@ -3,8 +3,8 @@
 Redelivered rows are dropped by Spark's streaming ``dropDuplicates`` over all
 five columns, whose state lives in the state store partitioned by row, so
 each distinct row reaches the rest of the job exactly once.  Running totals
-are a native streaming aggregate per claim.  Validation finds conflicting
-payment ids with a stream-stream self-join, also kept in the state store.
+are a native streaming aggregate per claim, and conflicting payment ids are
+found by one per payment id.
 Results are written per micro-batch with ``write_once`` and assembled by a
 reader function, so replays, restarts and batch sizes do not change the
 final result.
@@ -44,48 +44,46 @@ def _local_reason(rows: DataFrame, claims: DataFrame, coverages: DataFrame) -> D
 REASON_ORDER = ("zero_amount", "unknown_claim", "unknown_coverage", "duplicate_key")
 
 
-def _conflicts(rows: DataFrame) -> DataFrame:
-    """Rows that share their payment id with another distinct row (stream-stream self-join)."""
-    a = rows.select(*[F.col(c).alias(f"a_{c}") for c in COLUMNS])
-    b = rows.select(*[F.col(c).alias(f"b_{c}") for c in COLUMNS])
-    same = F.lit(True)
-    for c in COLUMNS:
-        same = same & F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
-    return (a.join(b, (F.col("a_payment_id") == F.col("b_payment_id")) & ~same)
-            .select(*[F.col(f"a_{c}").alias(c) for c in COLUMNS]))
-
-
 def start_payment_validation(stream: DataFrame, claims: DataFrame, coverages: DataFrame,
                              out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Route each distinct payment row to accepted or quarantined.
 
     Reasons, first that applies: zero_amount, unknown_claim,
     unknown_coverage, duplicate_key (another distinct row with the same
-    payment id).  Redeliveries are dropped by streaming ``dropDuplicates``;
-    a stream-stream self-join on payment id emits a row as soon as a
-    conflicting row has arrived, in the same or any later micro-batch.  Both
-    keep their state in the state store, partitioned by key, so no batch
-    rescans earlier output.  Newly arrived rows are appended under
+    payment id).  Redeliveries are dropped by streaming ``dropDuplicates``.
+    A streaming aggregate per payment id counts its distinct rows and keeps
+    the one that came first, so a conflict shows as soon as a second row
+    arrives, in the same or any later micro-batch, and no batch rescans
+    earlier output.  Newly arrived rows are appended under
     ``out_dir/accepted`` or, with their reason, under ``out_dir/quarantine``;
-    conflicts are appended to the quarantine as duplicate_key.
+    conflicting rows are appended to the quarantine as duplicate_key.
     """
     rows = stream.dropDuplicates(COLUMNS)
-    tagged = (rows.withColumn("_conflict", F.lit(False))
-              .unionByName(_conflicts(rows).withColumn("_conflict", F.lit(True))))
+    row = F.struct(*COLUMNS)
+    ids = (rows.filter(F.col("payment_id").isNotNull())
+           .withColumn("_arrived", F.current_timestamp()).groupBy("payment_id")
+           .agg(F.count(F.lit(1)).alias("_rows"), F.min_by(row, "_arrived").alias("_row")))
+    # One stream carries both: arrived rows (no count) and the ids they touched.
+    tagged = rows.select(row.alias("_row"), F.lit(None).cast("long").alias("_rows")).unionByName(ids.select("_row", "_rows"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        arrived = _local_reason(batch.filter(~F.col("_conflict")).drop("_conflict"), claims, coverages)
-        conflicts = (batch.filter(F.col("_conflict")).select(*COLUMNS).distinct()
-                     .withColumn("reason", F.lit("duplicate_key")))
-        write_once(arrived.filter(F.col("local_reason").isNull()).select(*COLUMNS)
-                   .subtract(conflicts.select(*COLUMNS)), f"{out_dir}/accepted", batch_id)
-        write_once(arrived.filter(F.col("local_reason").isNotNull())
-                   .select(*COLUMNS, F.col("local_reason").alias("reason")).unionByName(conflicts),
+        arrived = batch.filter(F.col("_rows").isNull()).select("_row.*")
+        repeated = batch.filter(F.col("_rows") > 1).select("_row.*")
+        # Of the rows from earlier batches only the first can still count as accepted.
+        conflicts = (arrived.join(repeated.select("payment_id"), "payment_id", "left_semi").select(*COLUMNS)
+                     .unionByName(repeated).distinct())
+        judged = _local_reason(arrived, claims, coverages)
+        write_once(judged.filter(F.col("local_reason").isNull()).select(*COLUMNS)
+                   .join(repeated.select("payment_id"), "payment_id", "left_anti").select(*COLUMNS),
+                   f"{out_dir}/accepted", batch_id)
+        write_once(judged.filter(F.col("local_reason").isNotNull())
+                   .select(*COLUMNS, F.col("local_reason").alias("reason"))
+                   .unionByName(conflicts.withColumn("reason", F.lit("duplicate_key"))),
                    f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
 
-    writer = tagged.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = tagged.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -131,14 +129,17 @@ def start_payment_totals(stream: DataFrame, out_dir: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keep payout totals per claim; every change is appended under ``out_dir/updates``.
 
-    Distinct rows feed a streaming aggregate per claim (update mode); the
-    distinct payment ids of a claim are kept as a set in its aggregation
-    state, which holds one claim's payments only.
+    Distinct rows feed a streaming aggregate per claim (update mode), and so
+    does one marker per distinct payment id of the claim.  The aggregate's
+    state is a few numbers per claim, however many payments it has.
     """
     status = category("payment_status")
-    totals = (stream.filter(F.col("claim_id").isNotNull()).dropDuplicates(COLUMNS)
+    known = stream.filter(F.col("claim_id").isNotNull())
+    markers = (known.filter(F.col("payment_id").isNotNull()).select("claim_id", "payment_id")
+               .dropDuplicates(["claim_id", "payment_id"]).select("claim_id", F.lit(1).alias("_payment")))
+    totals = (known.dropDuplicates(COLUMNS).unionByName(markers, allowMissingColumns=True)
               .groupBy("claim_id")
-              .agg(F.size(F.collect_set("payment_id")).cast("long").alias("payments"),
+              .agg(F.count("_payment").alias("payments"),
                    F.sum(F.when(status == "completed", F.col("amount_paid"))).alias("_completed"),
                    F.sum(F.when(status == "pending", F.col("amount_paid"))).alias("_pending"),
                    F.count(F.when(F.col("amount_paid") == 0, 1)).alias("zero_amounts"))

@@ -60,12 +60,27 @@ def test_update_checks_changed_rows(spark, scratch):
     assert {r.outcome for r in report} == {"accepted"} and report[0].rows_changed == 1
     after = {r.payment_id: r.amount_paid for r in spark.read.parquet(f"{scratch}/v3").collect()}
     assert after == {1: None, 2: Decimal("6.0000")}
+    wrong = spark.createDataFrame([(1, 99, "s" * 60)], "payment_id bigint, claim_id bigint, payment_status string")
+    report = {r.rule: r for r in writes.guarded_update(spark, "payment", wrong, stored, f"{scratch}/v5",
+                                                       parents(spark)).collect()}
+    assert report["foreign_key_claim"].violations == report["max_length"].violations == 1
+    assert report["zero_payment"].outcome == "rejected" and not files.path_exists(spark, f"{scratch}/v5")
+    with pytest.raises(ValueError, match="claim_history"):
+        writes.guarded_update(spark, "payment", wrong, stored, f"{scratch}/v6")
     unknown = spark.createDataFrame([(9, "x"), (2, "y"), (2, "z")], "payment_id bigint, payment_status string")
     report = {r.rule: r.violations for r in
               writes.guarded_update(spark, "payment", unknown, stored, f"{scratch}/v4").collect()}
     assert report["unknown_key"] == 1 and report["duplicate_change_key"] == 2
 
 
+def test_update_finds_text_keys_in_any_spelling(spark, scratch):
+    table(spark, "security_system", [(1, "Alarm ")]).write.parquet(f"{scratch}/v1")
+    change = spark.createDataFrame([(1, "alarm")], "house_id bigint, system_type string")
+    report = writes.guarded_update(spark, "security_system", change, f"{scratch}/v1", f"{scratch}/v2").collect()
+    assert {r.outcome for r in report} == {"accepted"} and report[0].rows_changed == 1
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/v2").collect()] == [(1, "Alarm ")]
+
+
 def test_delete_refused_while_referenced(spark, scratch):
     claims = table(spark, "claim_history", [(1, 1, 1, None), (2, 1, 1, None), (3, 1, 1, None)])
     pays = table(spark, "payment", [(10, 1, 1, Decimal(1), None), (11, 1, 1, Decimal(1), None)])
@@ -149,11 +164,14 @@ def test_partition_rewrite_replaces_folder(spark, scratch):
     assert "PartitionFilters: [isnotnull(claim_year" in pruned._jdf.queryExecution().executedPlan().toString()
 
 
-def test_conform_report_counts_failures(spark):
+def test_conform_report_counts_failures(spark, caplog):
     raw = spark.createDataFrame([("1", "x")], "coverage_id string, coverage_name string")
     conformed, failures = conform.conform_and_report(raw, TABLES["coverage_options"])
     assert conformed.first().coverage_id == 1
     assert {r.column_name: r.failed_rows for r in failures.collect()} == {"coverage_id": 0, "coverage_name": 0}
+    assert not caplog.records
+    conform.conform_and_report(raw.withColumn("coverage_id", F.lit("one")), TABLES["coverage_options"])
+    assert "{'coverage_id': 1}" in caplog.text
 
 
 def test_customer_merge_is_idempotent(spark):
