@@ -3,12 +3,12 @@
 Every child table (valuables, security systems, claims, policies) is reduced
 to one row per house before it is joined, so a house with many children
 never multiplies rows and a hot house is summarised by partial aggregation.
-Zip hazards come from the fixed-size community table, broadcast after a size
-check.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,18 +38,19 @@ def _system_kinds(systems: DataFrame) -> DataFrame:
 
 
 def house_hazards(houses: DataFrame, addresses: DataFrame, community: DataFrame) -> DataFrame:
-    """Houses with their address zip as stored and the hazard rates of the matching zip."""
+    """Houses with their address zip as stored, and the matching zip (``known_zip``) with its hazard rates."""
     hz = zip_hazards(community, HAZARDS)
     return (house_zip(houses, addresses)
             .join(hz, key_form("address_zipcode") == hz["_zip_key"], "left")
-            .drop("_zip_key", "_zip_stored"))
+            .drop("_zip_key").withColumnRenamed("_zip_stored", "known_zip"))
 
 
 def house_features(houses: DataFrame, addresses: DataFrame, community: DataFrame,
-                   systems: DataFrame, claims: DataFrame) -> DataFrame:
+                   systems: DataFrame, claims: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per house with every risk factor, nulls and missing values as 0.
 
     ``crime_rate_known`` tells a zip rated 0 from a house without a rated zip.
+    ``keep`` names columns of ``house_hazards`` to carry along unchanged.
     """
     sys_count = _system_kinds(systems).groupBy("house_id").agg(F.count(F.lit(1)).alias("systems"))
     base = (house_hazards(houses, addresses, community)
@@ -64,7 +65,7 @@ def house_features(houses: DataFrame, addresses: DataFrame, community: DataFrame
              "systems": F.col("systems"), "claim_count": F.col("claim_count")}
     return base.select("house_id", *[F.coalesce(v.cast("double"), F.lit(0.0)).alias(k)
                                      for k, v in feats.items()],
-                       F.col("crime_rate").isNotNull().alias("crime_rate_known"))
+                       F.col("crime_rate").isNotNull().alias("crime_rate_known"), *keep)
 
 
 def risk_score_expr(weights: dict[str, float] = RISK_WEIGHTS):
@@ -121,6 +122,23 @@ LEFT JOIN z ON z.house_id = h.house_id LEFT JOIN c ON c.house_id = h.house_id
 """
 
 
+def priced_houses(houses: DataFrame, possessions: DataFrame, addresses: DataFrame,
+                  community: DataFrame, systems: DataFrame, claims: DataFrame,
+                  weights: dict[str, float] = RISK_WEIGHTS, rate: float = PRICE_RATE,
+                  crime_limit: int = CRIME_LIMIT, claim_cap: int = CLAIM_CAP) -> DataFrame:
+    """Houses with known_zip, crime_rate, insured_value, initial_price and eligible, reading each table once."""
+    feats = with_possession_value(
+        house_features(houses, addresses, community, systems, claims, keep=("replacement_cost", "known_zip")),
+        possessions)
+    insured = F.coalesce("replacement_cost", F.lit(0)).cast(MONEY) + F.col("internal_possession_value")
+    price = F.round(insured.cast("double") * F.lit(rate) * (F.lit(1.0) + risk_score_expr(weights) / 100.0), 2)
+    eligible = ~((F.col("crime_rate_known") & (F.col("crime_rate") >= crime_limit))
+                 | (F.col("claim_count") > claim_cap))
+    return feats.select("house_id", "known_zip", F.when(F.col("crime_rate_known"), F.col("crime_rate").cast("int"))
+                        .alias("crime_rate"), insured.alias("insured_value"), price.alias("initial_price"),
+                        eligible.alias("eligible"))
+
+
 def initial_price(houses: DataFrame, possessions: DataFrame, addresses: DataFrame,
                   community: DataFrame, systems: DataFrame, claims: DataFrame,
                   weights: dict[str, float] = RISK_WEIGHTS, rate: float = PRICE_RATE,
@@ -130,15 +148,8 @@ def initial_price(houses: DataFrame, possessions: DataFrame, addresses: DataFram
     price = (replacement cost + valuables) x rate x (1 + risk score / 100),
     rounded half away from zero to cents.
     """
-    feats = house_features(houses, addresses, community, systems, claims)
-    valued = with_possession_value(houses.select("house_id", "replacement_cost"), possessions)
-    insured = (F.coalesce("replacement_cost", F.lit(0)).cast(MONEY)
-               + F.col("internal_possession_value")).cast("double")
-    price = F.round(insured * F.lit(rate) * (F.lit(1.0) + risk_score_expr(weights) / 100.0), 2)
-    eligible = ~((F.col("crime_rate_known") & (F.col("crime_rate") >= crime_limit))
-                 | (F.col("claim_count") > claim_cap))
-    return (valued.join(feats, "house_id")
-            .select("house_id", price.alias("initial_price"), eligible.alias("eligible")))
+    return priced_houses(houses, possessions, addresses, community, systems, claims, weights, rate,
+                         crime_limit, claim_cap).select("house_id", "initial_price", "eligible")
 
 
 HOUSE_PROFILE_SQL = """
@@ -293,16 +304,10 @@ def premium_exposure_by_zip(houses: DataFrame, possessions: DataFrame, addresses
     the premium it would earn are concentrated.  Prices are whole cents, so
     they are summed as decimals, exactly and in any order.
     """
-    priced = initial_price(houses, possessions, addresses, community, systems, claims)
-    valued = with_possession_value(houses.select("house_id", "replacement_cost", "address_id"), possessions)
-    hz = zip_hazards(community, ("crime_rate",))
-    placed = (house_zip(valued, addresses)
-              .join(hz, key_form("address_zipcode") == hz["_zip_key"])
-              .join(priced, "house_id"))
-    insured = F.coalesce("replacement_cost", F.lit(0)).cast(MONEY) + F.col("internal_possession_value")
-    return (placed.groupBy(F.col("_zip_stored").alias("zipcode"))
+    priced = priced_houses(houses, possessions, addresses, community, systems, claims)
+    return (priced.filter(F.col("known_zip").isNotNull()).groupBy(F.col("known_zip").alias("zipcode"))
             .agg(F.count(F.lit(1)).alias("houses"),
-                 F.sum(insured).cast("decimal(38,4)").alias("insured_value"),
+                 F.sum("insured_value").cast("decimal(38,4)").alias("insured_value"),
                  F.sum(F.col("initial_price").cast("decimal(38,2)")).cast("decimal(38,2)")
                  .alias("total_initial_price"),
                  F.count(F.when(F.col("eligible"), 1)).alias("eligible_houses"),
