@@ -4,6 +4,9 @@ Each document picks seeds among its five-word runs so that any 20 words in commo
 leads to the first document that holds it, never to all others, so a passage in a third of the corpus
 costs one match for each document and seed. Matches between two documents are chained in order, and
 the words along each chain are aligned to find where the passage begins, ends and differs.
+
+The seeds of one passage can lead to different documents that each hold a part of it. So where seeds
+repeat all along, every stretch of the least length also leads to the first document that holds it whole.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.llm import words
@@ -30,7 +33,8 @@ SEED_SCORE, GAP_COST = 10.0, 0.1
 def pick_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seeds of all texts: hash, text, and the place of the run's first word.
 
-    Equal runs of one text are told apart by their number, so that the second meets the second.
+    Equal runs of one text are told apart by their number, so that the second meets the second. Seeds
+    are even for the first of them and odd for the others.
     """
     (found,), counts = words.words(*words.characters([t.lower() for t in texts]))
     total = len(found) - RUN + 1
@@ -59,11 +63,49 @@ def pick_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = np.flatnonzero((reach[:total] == runs) & inside & (inner % WINDOW == 0))
     seed, text = runs[at], owner[at]
     order = np.lexsort((at, seed, text))
-    fresh = np.concatenate([[True], (np.diff(seed[order]) != 0) | (np.diff(text[order]) != 0)])[: len(order)]
+    apart = (np.diff(seed[order]) != 0) | (np.diff(text[order]) != 0)
+    fresh = np.concatenate([[True], apart])[: len(order)]
     number = np.empty(len(at), np.uint64)
     first = np.flatnonzero(fresh)
     number[order] = np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))
-    return words.mix(seed + number), text, at - (np.cumsum(counts) - counts)[text]
+    seed = words.mix(seed + number) & ~np.uint64(1) | (number > 0)
+    return seed, text, at - (np.cumsum(counts) - counts)[text]
+
+
+def pick_stretches(own: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the stretches of `least` words that other documents may hold; at: repeated seeds.
+
+    Any 2 * WINDOW runs in common share a seed, so a stretch with that many runs and no repeated seed is
+    left out. Of a stretch that recurs while it still lasts, enough places stay to cover all its words.
+    """
+    total = len(own) - least + 1
+    if total < 1:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    edges = np.concatenate([[-1], np.sort(at), [len(own) - RUN + 1]])
+    begin, end = edges[:-1] + 1 - max(0, least - RUN + 1 - 2 * WINDOW), edges[1:] - 2 * WINDOW + 1
+    bare = (end > edges[:-1] + 1) & (least - RUN + 1 >= 2 * WINDOW)
+    change = np.zeros(total + 1, np.int64)
+    np.add.at(change, np.clip(begin[bare], 0, total), 1)
+    np.add.at(change, np.clip(end[bare], 0, total), -1)
+    place = np.flatnonzero(np.cumsum(change[:-1]) == 0)
+    if not len(place):
+        return np.empty(0, np.uint64), place
+    power, length, done, parts = words.mix(own.astype(np.uint64)), 1, 0, []
+    while True:  # power[k] is the hash of the `length` words from k
+        if least & length:
+            parts.append(power[place + done])
+            done += length
+        if done == least:
+            break
+        power, length = words.joined(power[:-length], power[length:]), 2 * length
+    stretch = words.joined(*parts)
+    order = np.lexsort((place, stretch))
+    stretch, place = stretch[order], place[order]
+    fresh = np.concatenate([[True], (stretch[1:] != stretch[:-1]) | (np.diff(place) >= least)])
+    first = np.flatnonzero(fresh)
+    block = (place - np.repeat(place[first], np.diff(first, append=len(place)))) // max(1, least // 2)
+    kept = fresh | (np.diff(block, prepend=-1) != 0)
+    return stretch[kept], place[kept]
 
 
 def chain(at: np.ndarray, first_at: np.ndarray) -> list[np.ndarray]:
@@ -166,6 +208,9 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
     similarity, the share of the passage's five-word runs that both have. Words stand between ASCII
     white space and are compared in lower case. doc_id must tell documents apart; those without one
     take no part. A passage can be listed against more than one earlier document.
+
+    Every word within `least` equal words in a row that an earlier document holds is in a passage. One with
+    differences in each such row is found if two of its seeds first occur in the same earlier document.
     """
     texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
@@ -198,15 +243,36 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
                 yield pd.DataFrame({"id": ids[done : done + len(part)], "words": own})
                 done += len(part)
 
-    occurrences = texts.mapInPandas(seeds, "seed long, doc_id long, at int")
-    shared = occurrences.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    shared = shared.where("last > first.doc_id").select("seed", F.col("first.doc_id").alias("first_id"),
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, own, at in zip(batch["doc_id"], batch["words"], batch["seeds"]):
+                stretch, place = pick_stretches(own, at, least)
+                if len(place):
+                    yield pd.DataFrame({"stretch": stretch.view(np.int64), "doc_id": doc, "at": place.astype(np.int32)})
+
+    def first_holders(places: DataFrame, key: str) -> DataFrame:
+        """The first document and place of each key that several documents hold."""
+        held = places.groupBy(key).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+        return held.where("last > first.doc_id").select(key, F.col("first.doc_id").alias("first_id"),
                                                         F.col("first.at").alias("first_at"))
-    matches = occurrences.join(shared, "seed").where("doc_id > first_id").select("doc_id", "first_id", "at", "first_at")
+
+    occurrences = texts.mapInPandas(seeds, "seed long, doc_id long, at int")
+    # A run that recurs may have another number elsewhere, so its odd seeds count as repeated.
+    repeated = settle(occurrences.join(first_holders(occurrences, "seed"), "seed", "left").where(
+        "first_id is not null or seed % 2 != 0").drop("seed"))
+    matches = repeated.where("doc_id > first_id")
     pair = ["doc_id", "first_id"]
     chained = settle(matches.repartition(*pair).sortWithinPartitions(*pair, "at").mapInPandas(
         chains, "doc_id long, first_id long, at array<int>, first_at array<int>"))
     all_words = texts.mapInPandas(numbered, "id long, words array<int>")
+    places = repeated.groupBy("doc_id").agg(F.collect_list("at").alias("seeds")).join(
+        all_words, F.col("doc_id") == F.col("id")).select("doc_id", "words", "seeds").mapInPandas(
+        stretches, "stretch long, doc_id long, at int")
+    # Stretches that lie alike in both documents follow each other: the first and the last stand for all.
+    alike = places.join(first_holders(places, "stretch"), "stretch").where("doc_id > first_id").groupBy(
+        *pair, (F.col("first_at") - F.col("at")).alias("shift")).agg(F.min("at").alias("begin"), F.max("at").alias("end"))
+    ends = F.array("begin", F.col("end") + least - RUN)
+    chained = chained.union(alike.select(*pair, ends.alias("at"), F.transform(ends, lambda k: k + F.col("shift"))))
 
     def cut(side: str) -> list:
         begin = F.greatest(F.lit(0), F.element_at(side, 1) - MARGIN)
@@ -225,8 +291,13 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
                     out.append((r.doc_id, begin + r.at_begin, end + r.at_begin, r.first_id, first + r.first_at_begin, share))
             yield pd.DataFrame(out, columns=["doc_id", "start_word", "end_word", "first_doc_id", "first_start_word", "similarity"])
 
-    return held.mapInPandas(aligned, "doc_id long, start_word int, end_word int, first_doc_id long, "
-                                     "first_start_word int, similarity double").dropDuplicates()
+    found = held.mapInPandas(aligned, "doc_id long, start_word int, end_word int, first_doc_id long, "
+                                      "first_start_word int, similarity double")
+    # Seeds and stretches can lead to the same passage; what lies within another passage of the pair is dropped.
+    longest_first = Window.partitionBy("doc_id", "first_doc_id").orderBy(
+        "start_word", F.desc("end_word"), F.desc("similarity"), "first_start_word")
+    reach = F.max("end_word").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return found.withColumn("reach", reach).where("reach is null or reach < end_word").drop("reach")
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:

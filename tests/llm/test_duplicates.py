@@ -10,6 +10,7 @@ import xxhash
 from hearthline.llm import exact, passages, simhash
 from hearthline.llm.components import connected_components
 from hearthline.llm.directory import hash_buckets
+from tests.llm.conftest import prose
 
 
 def test_exact_copies(documents, rows):
@@ -92,3 +93,22 @@ def test_seeds_of_a_text_do_not_depend_on_its_neighbours(rows):
     for k, text in enumerate(texts):
         alone = passages.pick_seeds([text])
         assert (alone[0] == seed[owner == k]).all() and (alone[2] == at[owner == k]).all()
+
+
+def test_passage_whose_parts_come_from_different_documents(spark):
+    for seed in (50, 51):
+        whole = prose(seed, 90).split()
+        texts = [whole[:45], whole[45:], prose(60, 30).split() + whole, whole + prose(61, 30).split()]
+        documents = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+        found = [tuple(r)[:5] for r in passages.repeated_passages(documents).collect()]
+        assert found == [(3, 0, 90, 2, 30)]
+
+
+def test_stretches_cover_a_text_that_goes_round():
+    for period in (1, 2, 7, 30, 49, 60):
+        own = np.tile(np.arange(period, dtype=np.int32), 1000 // period)
+        stretch, place = passages.pick_stretches(own, np.arange(0, len(own) - 4, 8), 50)
+        for one in set(stretch.tolist()):
+            at = place[stretch == one]
+            assert at[0] < period and (np.diff(at) <= max(50, period)).all() and at[-1] + 50 + max(50, period) > len(own)
+        assert len(set(stretch.tolist())) == period
