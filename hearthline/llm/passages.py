@@ -26,6 +26,8 @@ RUN = 5
 WINDOW = 16
 #: Words looked at before the first and after the last seed of a chain.
 MARGIN = 2 * (RUN + WINDOW)
+#: Equal runs that begin less than so many words apart count as one text going round in a short circle.
+CIRCLE = 50
 #: What a seed is worth in a chain, and what a skipped word in either document costs.
 SEED_SCORE, GAP_COST = 10.0, 0.1
 
@@ -33,8 +35,8 @@ SEED_SCORE, GAP_COST = 10.0, 0.1
 def pick_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seeds of all texts: hash, text, and the place of the run's first word.
 
-    Equal runs of one text are told apart by their number, so that the second meets the second. Seeds
-    are even for the first of them and odd for the others.
+    Runs that recur within CIRCLE words are told apart by their number, so that the second meets the
+    second; their seeds are odd. All other places of a run have the same, even seed.
     """
     (found,), counts = words.words(*words.characters([t.lower() for t in texts]))
     total = len(found) - RUN + 1
@@ -63,7 +65,7 @@ def pick_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = np.flatnonzero((reach[:total] == runs) & inside & (inner % WINDOW == 0))
     seed, text = runs[at], owner[at]
     order = np.lexsort((at, seed, text))
-    apart = (np.diff(seed[order]) != 0) | (np.diff(text[order]) != 0)
+    apart = (np.diff(seed[order]) != 0) | (np.diff(text[order]) != 0) | (np.diff(at[order]) >= CIRCLE)
     fresh = np.concatenate([[True], apart])[: len(order)]
     number = np.empty(len(at), np.uint64)
     first = np.flatnonzero(fresh)
@@ -257,7 +259,7 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
                                                         F.col("first.at").alias("first_at"))
 
     occurrences = texts.mapInPandas(seeds, "seed long, doc_id long, at int")
-    # A run that recurs may have another number elsewhere, so its odd seeds count as repeated.
+    # A run that recurs within a circle may have another number elsewhere, so its odd seeds count as repeated.
     repeated = settle(occurrences.join(first_holders(occurrences, "seed"), "seed", "left").where(
         "first_id is not null or seed % 2 != 0").drop("seed"))
     matches = repeated.where("doc_id > first_id")

@@ -104,6 +104,16 @@ def test_passage_whose_parts_come_from_different_documents(spark):
         assert found == [(3, 0, 90, 2, 30)]
 
 
+def test_passage_twice_in_a_document(spark):
+    notice = prose(70, 60)
+    near = notice.split()
+    near[30] = "changed"
+    texts = [notice, " ".join([notice, prose(71, 80), notice, prose(72, 80), *near])]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {tuple(r)[:5] for r in passages.repeated_passages(documents).collect()}
+    assert found == {(1, 0, 60, 0, 0), (1, 140, 200, 0, 0), (1, 280, 340, 0, 0)}
+
+
 def test_stretches_cover_a_text_that_goes_round():
     for period in (1, 2, 7, 30, 49, 60):
         own = np.tile(np.arange(period, dtype=np.int32), 1000 // period)
