@@ -7,7 +7,8 @@ words. The second gives undecided blocks the label of the nearest decided ones i
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -43,8 +44,10 @@ AROUND_NAMES = re.compile(
     r"footer|gdpr|hidden|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|related|"
     r"replies|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Open elements that an end tag may close.
-DEPTH = 200
+#: Elements whose end tag may be missing, with those that end where they begin.
+ENDS = {"li": ("li",), "p": ("p",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",),
+        "thead": ("thead", "tbody", "tfoot"), "tbody": ("thead", "tbody", "tfoot"), "tfoot": ("thead", "tbody", "tfoot"),
+        "option": ("option",)}
 #: A comment, an element of raw text up to its end tag, a tag, or a declaration; an unfinished one goes to the page's end.
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -66,11 +69,24 @@ class Block:
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order. Unclosed elements end with the one around them."""
+    """The blocks of a page in order. Unclosed elements end with the next of their kind or the one around them."""
     blocks = [Block("")]
     opened: list[tuple[str, str, bool]] = [("", "", False)]  # element, region, whether its text counts for nothing
+    places: defaultdict[str, list[int]] = defaultdict(list)  # of each element in opened; "" for blocks that need an end tag
     links = end = 0
 
+    def close(place: int) -> None:
+        nonlocal links
+        while len(opened) > place:
+            tag = opened.pop()[0]
+            places[tag].pop()
+            if tag in BLOCKS and tag not in ENDS:
+                places[""].pop()
+            links -= tag == "a"
+
+    def last(tags: Iterable[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=0)
+
     def text(data: str) -> None:
         if data and not opened[-1][2]:
             data = unescape(data) if "&" in data else data
@@ -85,11 +101,14 @@ def read_blocks(html: str) -> list[Block]:
         if not tag:
             continue
         if closing:
-            place = next((k for k in range(len(opened) - 1, max(0, len(opened) - DEPTH), -1) if opened[k][0] == tag), 0)
-            if place:
-                links -= sum(o[0] == "a" for o in opened[place:])
-                del opened[place:]
+            if places[tag]:
+                close(places[tag][-1])
         elif tag not in VOID:
+            if tag in ENDS:
+                place = last(ENDS[tag])
+                # A paragraph goes on around list items and cells, too.
+                if place > last(("",) if tag != "p" else ("", *(t for t in ENDS if t != "p"))):
+                    close(place)
             _, region, silent = opened[-1]
             if region != "around" and tag not in ("html", "body"):
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
@@ -97,6 +116,9 @@ def read_blocks(html: str) -> list[Block]:
                     region = "around"
                 elif tag in ("article", "main") or names in ("article", "main"):
                     region = "main"
+            places[tag].append(len(opened))
+            if tag in BLOCKS and tag not in ENDS:
+                places[""].append(len(opened))
             opened.append((tag, region, silent or tag in SILENT))
             links += tag == "a"
         if tag in BLOCKS:

@@ -22,6 +22,14 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<div", "<script>x", "<!-- x", "<a b='")] == [""] * 6
 
 
+def test_long_menus_without_end_tags():
+    article = "The cat was on the mat and it is there to this day with the dog and the bird."
+    for item in ("<li>Item", "<li><span>Item", "<li><div><b>Item", "<dt>A<dd>B", "<table><tr><td>A<td>B"):
+        assert html_text.main_text(f"<nav><ul>{item * 500}</ul></nav><p>{article}") == article
+    blocks = html_text.read_blocks("<ul><li><a href=x>A<li>B<ul><li><a href=x>C</ul>D<li>E</ul>")
+    assert [b.linked for b in blocks if b.parts] == [1, 0, 1, 0, 0]
+
+
 def test_pages_with_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", "<main><p>Hello.</main>", "y")], "page_id long, url string, html string, text string")
     assert [tuple(r) for r in html_text.with_main_text(pages).orderBy("page_id").collect()] == [(1, None, "", 0), (2, "u", "Hello.", 6)]
