@@ -7,7 +7,7 @@ words. The second gives undecided blocks the label of the nearest decided ones i
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -60,9 +60,13 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass
 class Block:
-    """Text between two block tags; region: "main", "around" or "" for neither."""
+    """Text between two block tags; region: "main", "around" or "" for neither.
+
+    name is the class, id or role that hints at what surrounds an article, "" without one.
+    """
 
     region: str
+    name: str = ""
     heading: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -71,7 +75,8 @@ class Block:
 def read_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Unclosed elements end with the next of their kind or the one around them."""
     blocks = [Block("")]
-    opened: list[tuple[str, str, bool]] = [("", "", False)]  # element, region, whether its text counts for nothing
+    # Element, region, whether its text counts for nothing, name.
+    opened: list[tuple[str, str, bool, str]] = [("", "", False, "")]
     places: defaultdict[str, list[int]] = defaultdict(list)  # of each element in opened; "" for blocks that need an end tag
     links = end = 0
 
@@ -109,22 +114,25 @@ def read_blocks(html: str) -> list[Block]:
                 # A paragraph goes on around list items and cells, too.
                 if place > last(("",) if tag != "p" else ("", *(t for t in ENDS if t != "p"))):
                     close(place)
-            _, region, silent = opened[-1]
+            _, region, silent, name = opened[-1]
             if region != "around" and tag not in ("html", "body"):
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-                if tag in AROUND or tag == "header" and region != "main" or names and AROUND_NAMES.search(names):
+                if tag in AROUND or tag == "header" and region != "main":
                     region = "around"
                 elif tag in ("article", "main") or names in ("article", "main"):
-                    region = "main"
+                    region, name = "main", ""
+                if names and AROUND_NAMES.search(names):
+                    name = next(n for n in names.split() if AROUND_NAMES.search(n)).lower()
             places[tag].append(len(opened))
             if tag in BLOCKS and tag not in ENDS:
                 places[""].append(len(opened))
-            opened.append((tag, region, silent or tag in SILENT))
+            opened.append((tag, region, silent or tag in SILENT, name))
             links += tag == "a"
         if tag in BLOCKS:
             if blocks[-1].parts:
                 blocks.append(Block(""))
-            blocks[-1].region, blocks[-1].heading = opened[-1][1], not closing and tag in HEADINGS
+            _, blocks[-1].region, _, blocks[-1].name = opened[-1]
+            blocks[-1].heading = not closing and tag in HEADINGS
     text(html[end:])
     return blocks
 
@@ -149,9 +157,19 @@ def main_text(html: str | None, short: int = 70, long: int = 200, stop_share: fl
     A block under `short` characters, or one of middling length with few stop words, is undecided at first.
     It takes the label of the nearest decided block within its region; if two are as near and differ, or
     there is none, it belongs to the article only inside <article> or <main>.
+
+    Names like "sidebar" mark what surrounds the article, but layouts use them too ("content-sidebar-wrap"). So
+    the name with the most running text counts for nothing if that is more than all possible text without names.
     """
     found = [(b, t) for b in read_blocks(html or "") if (t := " ".join("".join(b.parts).split()))]
     labels = [_decide(b, t, short, long, stop_share, link_share) for b, t in found]
+    running = Counter({"": 0})
+    for (block, text), label in zip(found, labels):
+        running[block.name] += len(text) if label or label is None and not block.name else 0
+    layout = max(running, key=running.__getitem__)  # the first of equals is ""
+    for k, (block, _) in enumerate(found):
+        if block.name not in ("", layout):
+            block.region, labels[k] = "around", False
 
     def nearest(order: range) -> dict[int, tuple[int, bool] | None]:
         seen, region, last = {}, None, None

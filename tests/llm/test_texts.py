@@ -30,6 +30,17 @@ def test_long_menus_without_end_tags():
     assert [b.linked for b in blocks if b.parts] == [1, 0, 1, 0, 0]
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "no-sidebar", "post with-comments"])
+def test_layout_named_after_what_surrounds_an_article(name):
+    article = "The cat was on the mat and it is there to this day with the dog and the bird."
+    # Made-up reader comment.
+    comment = f"<div class=comment>{article} I was there.</div>"
+    for tag in ("div", "article"):
+        page = f"<div class='{name}'><{tag}><p>{article}<p>{article}<p>Short.</{tag}>{comment}</div><div class=sidebar>{article}</div>"
+        assert html_text.main_text(page) == f"{article}\n{article}\nShort."
+    assert html_text.main_text(f"<article class='{name}'><p>{article}<p>Short.</article>") == f"{article}\nShort."
+
+
 def test_pages_with_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", "<main><p>Hello.</main>", "y")], "page_id long, url string, html string, text string")
     assert [tuple(r) for r in html_text.with_main_text(pages).orderBy("page_id").collect()] == [(1, None, "", 0), (2, "u", "Hello.", 6)]
