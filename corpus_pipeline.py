@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.llm import exact, mixing, packing, quality, simhash
-from hearthline.llm.tables import read_table, with_ids
+from hearthline.llm.tables import read_table, with_keys, with_row_keys
 from hearthline.session import work_dir
 
 
@@ -23,15 +23,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document, by doc_id, of each text."""
-    texts = docs.select("doc_id", "text")
-    return with_ids(docs, exact.look_up(texts, exact.text_index(texts)).where("kept"))
+    """The first document, by doc_id, of each text; one row, also if rows share their doc_id or have none."""
+    keyed = with_row_keys(docs)
+    texts = keyed.select(F.col("row key").alias("doc_id"), "text")
+    return with_keys(keyed, exact.look_up(texts, exact.text_index(texts)).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document, by doc_id, of each group of near-duplicates."""
-    groups = simhash.simhash_groups(docs, shingle=4, distance=4)
-    return with_ids(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """The first document, by doc_id, of each group of near-duplicates; one row, as for exact copies."""
+    keyed = with_row_keys(docs)
+    groups = simhash.simhash_groups(keyed.select(F.col("row key").alias("doc_id"), "text"), shingle=4, distance=4)
+    return with_keys(keyed, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

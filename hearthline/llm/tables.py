@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,20 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is among ids (a null id counts), in their own columns."""
-    wanted = ids.select(F.col("doc_id").alias("wanted doc_id"))
-    return documents.join(wanted, documents["doc_id"].eqNullSafe(wanted["wanted doc_id"]), "left_semi")
+def with_row_keys(documents: DataFrame) -> DataFrame:
+    """The documents with a `row key` that no two rows share; keys sort by doc_id, nulls last.
+
+    Rows of a table as read from Parquet are known by file and place, so all jobs see the same keys.
+    Other rows are numbered and settled first.
+    """
+    try:
+        rows = documents.select("*", F.xxhash64("_metadata.file_path").alias("row file"), F.col("_metadata.row_index").alias("row place"))
+    except AnalysisException:
+        rows = settle(documents.select("*", F.lit(0).cast("bigint").alias("row file"), F.monotonically_increasing_id().alias("row place")))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row file", "row place")
+    return rows.withColumn("row key", key).drop("row file", "row place")
+
+
+def with_keys(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose `row key` is among the keys (column doc_id), without it."""
+    return keyed.join(keys.select(F.col("doc_id").alias("row key")), "row key", "left_semi").drop("row key")

@@ -5,8 +5,10 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 
+import corpus_pipeline
 from hearthline.llm import exact, passages, simhash
 from hearthline.llm.components import connected_components
 from hearthline.llm.directory import hash_buckets
@@ -122,3 +124,15 @@ def test_stretches_cover_a_text_that_goes_round():
             at = place[stretch == one]
             assert at[0] < period and (np.diff(at) <= max(50, period)).all() and at[-1] + 50 + max(50, period) > len(own)
         assert len(set(stretch.tolist())) == period
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_one_row_stays_of_rows_that_repeat_their_id(spark, tmp_path, stage):
+    a, b, c = (prose(k, 80) for k in (80, 81, 82))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (None, c)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    documents.write.parquet(str(tmp_path / "documents"))
+    for table in (documents, spark.read.parquet(str(tmp_path / "documents"))):
+        found = stage(spark, table, "")
+        assert found.columns == ["doc_id", "text"]
+        assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, a), (None, b), (3, c)], key=str)
