@@ -167,7 +167,7 @@ def frequent_runs(texts: DataFrame, threshold: int, longest: int, bits: int, cap
     found = packs.repartition("part").sortWithinPartitions("part").mapInPandas(survivors, "part long, section binary")
     size = 1 << (MAP_BITS - bits - 3)
     bit_map = bytearray(size << bits)
-    for row in found.toLocalIterator():
+    for row in found.collect():  # as large as the bit map
         bit_map[row.part * size : (row.part + 1) * size] = row.section
     return bytes(bit_map)
 
