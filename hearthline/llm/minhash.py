@@ -39,11 +39,13 @@ def shingle_sets(texts: list[str], size: int) -> Iterator[np.ndarray]:
     codes, starts = characters(texts)
     codes = codes + np.uint32(32) * ((codes >= 65) & (codes <= 90))
     (found,), counts = words(codes, starts)
+    runs = joined(*(found[k : len(found) - size + 1 + k] for k in range(size))) if len(found) >= size else found
     end = 0
     for count in counts.tolist():
-        own, end = found[end : end + count], end + count
-        width = min(size, count)
-        yield np.unique(joined(*(own[k : count - width + 1 + k] for k in range(width)))) if count else own
+        start, end = end, end + count
+        own = runs[start : end - size + 1] if count >= size else joined(*(found[k : k + 1] for k in range(start, end))) if count else found[:0]
+        own.sort()
+        yield own[np.flatnonzero(np.diff(own, prepend=~own[:1]))]
 
 
 def minima(sets: list[np.ndarray]) -> np.ndarray:
@@ -93,6 +95,19 @@ def _signed(texts: pd.Series, size: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["n", "digest", "bits", "bands"])
 
 
+def _common(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many members each of the other non-empty sets shares with a non-empty one; all are sorted."""
+    together = np.concatenate(others)
+    hit = own[np.minimum(np.searchsorted(own, together), len(own) - 1)] == together
+    return np.add.reduceat(hit, np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
+
+
+def _alike(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the other sets have at least `percent` of their union with a set in common."""
+    both = _common(own, others)
+    return 100 * both >= percent * (len(own) + np.fromiter(map(len, others), np.int64, len(others)) - both)
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int, part: int = 256) -> DataFrame:
     """The pairs (a, b) whose full sets of shingles are similar enough; texts has node and text.
 
@@ -107,49 +122,82 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int, part: i
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = np.empty(0, np.uint64)
         for batch in batches:
-            sets = (s for texts in chunks(list(batch["text"])) for s in shingle_sets(texts, size))
-            linked = []
-            for a, node, other, found in zip(batch["a"], batch["node"], batch["other"], sets):
-                if not other:
-                    own = found
-                else:
-                    both = len(np.intersect1d(own, found, assume_unique=True))
-                    if 100 * both >= percent * (len(own) + len(found) - both):
-                        linked.append((a, node))
-            yield pd.DataFrame(linked, columns=["a", "b"], dtype="int64")
+            sets = [s for part in chunks(list(batch["text"])) for s in shingle_sets(part, size)]
+            a, node, heads = batch["a"].to_numpy(), batch["node"].to_numpy(), np.flatnonzero(~batch["other"])
+            for start, end in zip([0, *heads.tolist()], [*heads.tolist(), len(sets)]):
+                if start in heads:
+                    own, start = sets[start], start + 1
+                if start < end:
+                    linked = start + np.flatnonzero(_alike(own, sets[start:end], percent))
+                    yield pd.DataFrame({"a": a[linked], "b": node[linked]})
 
     order = ["a", "part", "other"]
     return rows.repartition("a", "part").sortWithinPartitions(*order).mapInPandas(compare, "a long, b long")
 
 
-def _left_apart(rows: DataFrame, limit: int, part: int = 4096) -> DataFrame:
-    """Pairs (a, b) within a bucket that no links join yet and whose low bits are close: rows of key, node, root, bits.
+def _in_cells(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """Rows of each bucket (key) in groups (key, x, y) in which every two of them meet.
 
-    Buckets of over `part` members are dealt out over a grid of tasks.
+    Buckets of up to `limit` by weight are one group; larger ones are dealt out over a grid of groups.
     """
-    mixed = rows.groupBy("key").agg(F.count("*").alias("members"), (F.min("root") != F.max("root")).alias("mixed")).where("mixed")
+    parts = rows.groupBy("key").agg(F.ceil(F.sum(weight) / limit).alias("parts"), (F.min("root") != F.max("root")).alias("open"))
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
     cells = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1),
                         lambda other: F.struct(F.least(own, other).alias("x"), F.greatest(own, other).alias("y")))
-    dealt = rows.join(mixed, "key").withColumn("parts", F.ceil(F.col("members") / part)).select(
-        "key", "node", "root", "bits", own.alias("own"), F.explode(cells).alias("cell")).select("*", "cell.x", "cell.y")
+    dealt = rows.join(parts.where("open"), "key").select(*rows.columns, own.alias("own"), F.explode(cells).alias("cell"))
+    keys = ["key", "x", "y"]
+    return dealt.select(*rows.columns, "own", "cell.x", "cell.y").repartition(*keys).sortWithinPartitions(*keys)
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _close(group: pd.DataFrame, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of positions in a group whose low bits are close and which no links join yet."""
+    bits = np.array(group["bits"].tolist(), np.int64).view(np.uint64)
+    node, root, own = (group[c].to_numpy() for c in ("node", "root", "own"))
+    across = group["x"].iloc[0] != group["y"].iloc[0]
+    for k in range(0, len(node), 64):
+        at = slice(k, k + 64)
+        i, j = np.nonzero((root[at, None] != root) & (node[at, None] < node) & ((own[at, None] != own) | (not across)))
+        x = bits[at][i] ^ bits[j]
+        near = np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(_PAIRS)).sum(axis=1, dtype=np.int64) <= limit
+        yield k + i[near], j[near]
+
+
+def link_rest(rows: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between members of a bucket that earlier links leave apart; rows has key, node and root.
+
+    A first look at the low bits tells which members have a close partner at all. Only their texts
+    travel, and pairs are confirmed where they meet, so their number never matters to the shuffle.
+    """
+    limit = most_unequal(percent)
+
+    def partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, ["key", "x", "y"]):
-            bits = np.array(group["bits"].tolist(), np.int64).view(np.uint64)
-            node, root, own = (group[c].to_numpy() for c in ("node", "root", "own"))
-            across = group["x"].iloc[0] != group["y"].iloc[0]
-            for k in range(0, len(node), 64):
-                at = slice(k, k + 64)
-                apart = (root[at, None] != root) & (node[at, None] < node) & ((own[at, None] != own) | (not across))
-                i, j = np.nonzero(apart)
-                x = bits[at][i] ^ bits[j]
-                close = np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(_PAIRS)).sum(axis=1, dtype=np.int64) <= limit
-                yield pd.DataFrame({"a": node[at][i[close]], "b": node[j[close]]})
+            near = np.zeros(len(group), bool)
+            for i, j in _close(group, limit):
+                near[i] = near[j] = True
+            yield group.loc[near, ["key", "node", "root"]]
 
-    keys = ["key", "x", "y"]
-    return dealt.select(*keys, "node", "root", "own", "bits").repartition(*keys).sortWithinPartitions(*keys).mapInPandas(
-        compare, "a long, b long").distinct()
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in whole_groups(batches, ["key", "x", "y"]):
+            found = [s for part in chunks(list(group["text"])) for s in shingle_sets(part, size)]
+            bands, key = np.array(group["bands"].tolist(), np.int64), group["key"].iloc[0]
+            node, root = group["node"].to_numpy(), group["root"].to_numpy().copy()
+            for i, j in _close(group, limit):
+                # A pair that meets in several buckets is settled in that of its first common band.
+                here = bands[i, (bands[i] == bands[j]).argmax(axis=1)] == key
+                i, j = i[here], j[here]
+                for one in np.unique(i).tolist():
+                    other = j[i == one]
+                    other = other[root[other] != root[one]]
+                    if len(other):
+                        other = other[_alike(found[one], [found[k] for k in other], percent)]
+                        root[np.isin(root, root[other])] = root[one]
+                        yield pd.DataFrame({"a": node[one], "b": node[other]})
+
+    cells = _in_cells(rows.join(sets.select("node", "bits"), "node"), F.lit(1), 4096)
+    near = settle(cells.mapInPandas(partners, "key long, node long, root long").distinct())
+    near = near.join(sets.select("node", "bits", "bands"), "node").join(texts, "node")
+    return _in_cells(near, F.length("text") + 1000, 1 << 23).mapInPandas(link, "a long, b long")
 
 
 def minhash_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -177,11 +225,10 @@ def minhash_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     links = settle(confirm(stars, _needed(texts, stars), size, percent))
     roots = connected_components(links)
 
-    apart = met.where("members > 2").join(roots, "node", "left").join(sets.select("node", "bits"), "node")
-    apart = apart.select("key", "node", F.coalesce("root", "node").alias("root"), "bits")
-    rest = settle(_left_apart(apart, limit).join(stars, ["a", "b"], "left_anti"))
+    apart = met.where("members > 2").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    rest = settle(link_rest(apart, sets, texts, size, percent))
     if not rest.isEmpty():
-        roots = connected_components(links.union(confirm(rest, _needed(texts, rest), size, percent)))
+        roots = connected_components(links.union(rest))
 
     placed = sets.join(roots, "node", "left").select("digest", F.col("row key.doc_id").alias("first"), F.coalesce("root", "node").alias("root"))
     least = placed.groupBy("root").agg(F.min("first").alias("component_id"))
