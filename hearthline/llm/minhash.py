@@ -10,7 +10,7 @@ apart are then compared among themselves.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -108,8 +108,14 @@ def _alike(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarra
     return 100 * both >= percent * (len(own) + np.fromiter(map(len, others), np.int64, len(others)) - both)
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int, part: int = 256) -> DataFrame:
-    """The pairs (a, b) whose full sets of shingles are similar enough; texts has node and text.
+def _with_texts(rows: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """Rows (node, ...) with the text that stands for their set; only texts that they need are passed on."""
+    wanted = sets.select("node", "row key").join(rows.select("node").distinct(), "node", "left_semi")
+    return rows.join(documents.select("row key", "text").join(wanted, "row key").select("node", "text"), "node")
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, percent: int, part: int = 256) -> DataFrame:
+    """The pairs (a, b) whose full sets of shingles are similar enough.
 
     The pairs of each a are dealt to tasks in parts of about `part`, so a text with many partners is
     read once for each part, and a task holds only one text's set beside a batch of rows.
@@ -117,7 +123,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int, part: i
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / part).alias("parts"))
     dealt = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), "b")
     rows = dealt.select("a", "part", F.col("b").alias("node")).union(dealt.select("a", "part", "a").distinct())
-    rows = rows.join(texts, "node").select("a", "part", "node", (F.col("node") != F.col("a")).alias("other"), "text")
+    rows = _with_texts(rows, sets, documents).select("a", "part", "node", (F.col("node") != F.col("a")).alias("other"), "text")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = np.empty(0, np.uint64)
@@ -135,18 +141,19 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int, part: i
     return rows.repartition("a", "part").sortWithinPartitions(*order).mapInPandas(compare, "a long, b long")
 
 
-def _in_cells(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
+def _in_cells(rows: DataFrame, weight: Column, limit: int, further: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rows of each bucket (key) in groups (key, x, y) in which every two of them meet.
 
     Buckets of up to `limit` by weight are one group; larger ones are dealt out over a grid of groups.
+    `further` adds the columns that the comparison needs.
     """
     parts = rows.groupBy("key").agg(F.ceil(F.sum(weight) / limit).alias("parts"), (F.min("root") != F.max("root")).alias("open"))
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
     cells = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1),
                         lambda other: F.struct(F.least(own, other).alias("x"), F.greatest(own, other).alias("y")))
-    dealt = rows.join(parts.where("open"), "key").select(*rows.columns, own.alias("own"), F.explode(cells).alias("cell"))
+    dealt = rows.join(parts.where("open"), "key").select("key", "node", "root", own.alias("own"), F.explode(cells).alias("cell"))
     keys = ["key", "x", "y"]
-    return dealt.select(*rows.columns, "own", "cell.x", "cell.y").repartition(*keys).sortWithinPartitions(*keys)
+    return further(dealt.select("key", "node", "root", "own", "cell.x", "cell.y")).repartition(*keys).sortWithinPartitions(*keys)
 
 
 def _close(group: pd.DataFrame, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -162,7 +169,7 @@ def _close(group: pd.DataFrame, limit: int) -> Iterator[tuple[np.ndarray, np.nda
         yield k + i[near], j[near]
 
 
-def link_rest(rows: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def link_rest(rows: DataFrame, sets: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between members of a bucket that earlier links leave apart; rows has key, node and root.
 
     A first look at the low bits tells which members have a close partner at all. Only their texts
@@ -180,11 +187,10 @@ def link_rest(rows: DataFrame, sets: DataFrame, texts: DataFrame, size: int, per
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, ["key", "x", "y"]):
             found = [s for part in chunks(list(group["text"])) for s in shingle_sets(part, size)]
-            bands, key = np.array(group["bands"].tolist(), np.int64), group["key"].iloc[0]
+            earlier = np.array(group["earlier"].tolist(), np.int64).reshape(len(group), -1)
             node, root = group["node"].to_numpy(), group["root"].to_numpy().copy()
             for i, j in _close(group, limit):
-                # A pair that meets in several buckets is settled in that of its first common band.
-                here = bands[i, (bands[i] == bands[j]).argmax(axis=1)] == key
+                here = ~(earlier[i] == earlier[j]).any(axis=1)  # else another bucket settles the pair
                 i, j = i[here], j[here]
                 for one in np.unique(i).tolist():
                     other = j[i == one]
@@ -194,10 +200,12 @@ def link_rest(rows: DataFrame, sets: DataFrame, texts: DataFrame, size: int, per
                         root[np.isin(root, root[other])] = root[one]
                         yield pd.DataFrame({"a": node[one], "b": node[other]})
 
-    cells = _in_cells(rows.join(sets.select("node", "bits"), "node"), F.lit(1), 4096)
-    near = settle(cells.mapInPandas(partners, "key long, node long, root long").distinct())
-    near = near.join(sets.select("node", "bits", "bands"), "node").join(texts, "node")
-    return _in_cells(near, F.length("text") + 1000, 1 << 23).mapInPandas(link, "a long, b long")
+    cells = _in_cells(rows, F.lit(1), 4096, lambda cells: cells.join(sets.select("node", "bits"), "node"))
+    near = settle(cells.mapInPandas(partners, "key long, node long, root long").distinct().join(sets.select("node", "n"), "node"))
+    earlier = F.expr("slice(bands, 1, CAST(array_position(bands, key) AS INT) - 1)").alias("earlier")
+    cells = _in_cells(near, F.col("n") + 100, 1 << 20, lambda cells: _with_texts(
+        cells.join(sets.select("node", "bits", "bands"), "node").select(*cells.columns, "bits", earlier), sets, documents))
+    return cells.mapInPandas(link, "a long, b long")
 
 
 def minhash_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -211,22 +219,21 @@ def minhash_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     sign = F.pandas_udf(lambda texts: _signed(texts, size), "n long, digest binary, bits array<long>, bands array<long>")
     marked = settle(keyed.select("doc_id", "row key", sign("text").alias("set")).select("doc_id", "row key", "set.*"))
     sets = marked.where("n > 0").groupBy("digest").agg(
-        F.min("row key").alias("row key"), F.first("bits").alias("bits"), F.first("bands").alias("bands"))
+        F.min("row key").alias("row key"), *(F.first(c).alias(c) for c in ("n", "bits", "bands")))
     sets = settle(sets.withColumn("node", F.monotonically_increasing_id()))
-    texts = keyed.select("row key", "text").join(sets.select("row key", "node"), "row key").select("node", "text")
 
-    members = sets.select("node", F.explode("bands").alias("key"))
+    members = sets.select("node", F.explode("bands").alias("key")).repartition("key")  # counted and joined where they lie
     heads = members.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("members")).where("members > 1")
     met = settle(members.join(heads, "key"))
     limit = most_unequal(percent)
     first, other = sets.select(F.col("node").alias("a"), F.col("bits").alias("x")), sets.select(F.col("node").alias("b"), F.col("bits").alias("y"))
     stars = met.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     stars = settle(stars.join(first, "a").join(other, "b").where(_unequal(F.col("x"), F.col("y")) <= limit).select("a", "b"))
-    links = settle(confirm(stars, _needed(texts, stars), size, percent))
+    links = settle(confirm(stars, sets, keyed, size, percent))
     roots = connected_components(links)
 
     apart = met.where("members > 2").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    rest = settle(link_rest(apart, sets, texts, size, percent))
+    rest = settle(link_rest(apart, sets, keyed, size, percent))
     if not rest.isEmpty():
         roots = connected_components(links.union(rest))
 
@@ -237,11 +244,6 @@ def minhash_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
                         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The texts that the pairs name."""
-    return texts.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
-
-
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to, by pairs of words, and whether it stays."""
     groups = minhash_groups(read_table(spark, data_dir, "documents"), size=2)
