@@ -20,18 +20,18 @@ HOURS_PER_YEAR = 8766  # an age year is 365.25 days of 24 hours
 DEFAULT_AS_OF = dt.datetime(2024, 6, 30, 12, 0, 0)
 
 
-def age_expr(birth_date: str | Column, as_of: dt.datetime = DEFAULT_AS_OF) -> Column:
-    """Whole years of 8766 hours from midnight of ``birth_date`` to ``as_of``, truncated toward zero."""
+def age_expr(birth_date: str | Column, as_of: dt.datetime | None = DEFAULT_AS_OF) -> Column:
+    """Whole years of 8766 hours from midnight of ``birth_date`` to ``as_of`` (None: now), truncated toward zero."""
     born = F.col(birth_date) if isinstance(birth_date, str) else birth_date
-    hours = F.timestamp_diff("HOUR", born.cast("timestamp_ntz"),
-                             F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
+    moment = F.localtimestamp() if as_of is None else F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    hours = F.timestamp_diff("HOUR", born.cast("timestamp_ntz"), moment)
     # Integral division truncates toward zero, so a future birth date gives 0 or a negative age.
     return (hours.cast("long") / F.lit(HOURS_PER_YEAR)).cast("int")
 
 
-def with_age(customers: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+def with_age(customers: DataFrame, as_of: dt.datetime | None = DEFAULT_AS_OF,
              column: str = "age") -> DataFrame:
-    """Add the customer's age in years of 8766 hours as of ``as_of`` (no time zone)."""
+    """Add the customer's age in years of 8766 hours as of ``as_of`` (no time zone; None: the current time)."""
     return customers.withColumn(column, age_expr("birth_date", as_of))
 
 

@@ -391,6 +391,20 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_row_counts(spark, names)
 
 
+def sql_lookup_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every policy with what the five SQL look-up functions return for its customer, house and zip code."""
+    t = _t(spark, data_dir)
+    views.register_views(spark, t.as_dict())
+    views.register_lookup_functions(spark, t.email_directory)
+    return spark.sql(views.POLICY_LOOKUPS)
+
+
+def loose_text_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled rows and different values of each text column, compared without regard to case and trailing blanks."""
+    views.register_views(spark, _t(spark, data_dir).as_dict())
+    return views.text_value_counts(spark)
+
+
 def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every table into ``out_dir/tables/<name>``; quarantine into ``out_dir/quarantine/<name>``."""
     return loader.load_dataset(spark, _t(spark, data_dir).as_dict(), work_dir(spark, "load_dataset"))

@@ -31,22 +31,27 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
     return text.try_cast(dtype)
 
 
-def conform_with_flags(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Typed columns plus one ``_failed_<column>`` flag per declared column."""
+def conform_with_flags(raw: DataFrame, spec: TableSpec, *further: Column) -> DataFrame:
+    """Typed columns plus one ``_failed_<column>`` flag per declared column, then any further columns of the raw rows."""
     missing = [c for c in spec.columns if c not in raw.columns]
     if missing:
         raise ValueError(f"{spec.name}: raw rows lack columns {missing}")
     out = []
     for field in spec.schema.fields:
         source = F.col(field.name).cast("string")
-        if isinstance(field.dataType, T.StringType):
-            out += [F.col(field.name).cast("string").alias(field.name),
+        if isinstance(field.dataType, T.StringType) or raw.schema[field.name].dataType == field.dataType:
+            out += [F.col(field.name).cast(field.dataType).alias(field.name),
                     F.lit(False).alias(f"_failed_{field.name}")]
             continue
         text = F.nullif(F.trim(source), F.lit(""))
         typed = _convert(text, field.dataType)
         out += [typed.alias(field.name), (text.isNotNull() & typed.isNull()).alias(f"_failed_{field.name}")]
-    return raw.select(*out)
+    return raw.select(*out, *further)
+
+
+def failed_columns(spec: TableSpec) -> Column:
+    """Names of the columns that ``conform_with_flags`` marks as failed."""
+    return F.array_compact(F.array(*[F.when(F.col(f"_failed_{c}"), F.lit(c)) for c in spec.columns]))
 
 
 def conform_schema(raw: DataFrame, spec: TableSpec) -> DataFrame:

@@ -6,6 +6,8 @@ against the parent rows already kept; kept rows are written as the typed
 table and rejected rows go to a quarantine folder with the rules they break.
 Children therefore only ever see kept parents, and a rejection cascades.
 Policies load before claims, so the claim cap refuses no policy at load time.
+Raw tables may hold other types than declared, such as text: they are typed
+first, and a row with a value that doesn't convert is rejected.
 Kept tables are sorted by key within each file, so Parquet row-group
 statistics let later key lookups skip most of a file.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.operators.rules import broken_rules, rule_flags
+from hearthline.sources.conform import conform_with_flags, failed_columns
 from hearthline.sources.tables import TABLE_ORDER, TABLES
 
 
@@ -35,13 +38,14 @@ def load_dataset(spark: SparkSession, raw_tables: Mapping[str, DataFrame], out_d
 
     def load(name: str) -> tuple[str, int, int, int, int]:
         spec = TABLES[name]
-        raw = raw_tables[name].select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+        raw = conform_with_flags(raw_tables[name], spec).select(*spec.columns, failed_columns(spec).alias("_unconverted"))
         # One aggregate collapses exact repeats and remembers how many input rows each stands for.
         # The key and reference checks all read these rows, and both writes read the flagged ones; keep them.
-        distinct = (raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        distinct = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
                     .persist(StorageLevel.MEMORY_AND_DISK))
+        unconverted = F.transform("_unconverted", lambda c: F.concat(F.lit("unconverted_"), c))
         flagged = (rule_flags(name, distinct, kept)
-                   .withColumn("_broken", broken_rules(name, with_claim_cap=False))
+                   .withColumn("_broken", F.concat(unconverted, broken_rules(name, with_claim_cap=False)))
                    .select(*distinct.columns, "_broken").persist(StorageLevel.MEMORY_AND_DISK))
         # Row counts are observed while the two writes run: no separate counting pass.
         kept_seen, rejected_seen = Observation(f"kept_{name}"), Observation(f"rejected_{name}")
