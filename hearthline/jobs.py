@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.functions.derived import with_email_address as add_email_address
 from hearthline.operators import changes, cluster, fit, graph, rules, writes
 from hearthline.plans import claims as pc
-from hearthline.plans import columns, coverages, customers, houses, journal, payments, policies, quality, reports
+from hearthline.plans import (bundles, columns, coverages, customers, houses, journal, payments, policies, quality, rates,
+                              reports, retention)
 from hearthline.session import work_dir
 from hearthline.sources import files, identity, loader, views
 from hearthline.sources.tables import TABLES, Tables
@@ -391,6 +392,35 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_row_counts(spark, names)
 
 
+def expected_claims_by_house(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each house with its insured years, its claims in them, and the yearly claims to expect from its kind."""
+    factors = f"{work_dir(spark, 'expected_claims')}/factors"
+    return rates.expected_claims_by_house(_t(spark, data_dir).as_dict(), factors)
+
+
+def credible_claim_rate_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly claims per house of each zip, drawn towards the overall rate where the zip has few houses."""
+    t = _t(spark, data_dir)
+    return rates.credible_claim_rate_by_zip(t.claim_history, t.house_info, t.address, t.community_environment)
+
+
+def customer_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still insured after so many days, per acquisition channel."""
+    t = _t(spark, data_dir)
+    return retention.customer_retention_curve(t.case_portal, t.customer_info)
+
+
+def coverage_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of two or more coverages that at least one percent of policies hold, with share and lift."""
+    return bundles.coverage_bundles(_t(spark, data_dir).case_coverage)
+
+
+def coverage_price_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin and customer share per coverage and year, and how many coverages beat it on both."""
+    t = _t(spark, data_dir)
+    return bundles.coverage_price_balance(t.case_coverage, t.case_portal, t.coverage_price, t.payment, t.claim_history)
+
+
 def sql_lookup_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every policy with what the five SQL look-up functions return for its customer, house and zip code."""
     t = _t(spark, data_dir)
