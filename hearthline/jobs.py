@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.functions.derived import with_email_address as add_email_address
-from hearthline.operators import changes, cluster, fit, graph, rules, writes
+from hearthline.operators import changes, cluster, fit, graph, matching, rules, writes
 from hearthline.plans import claims as pc
 from hearthline.plans import (bundles, columns, coverages, customers, houses, journal, payments, policies, quality, rates,
                               reports, retention)
-from hearthline.session import work_dir
+from hearthline.session import ensure_checkpoint_dir, work_dir
 from hearthline.sources import files, identity, loader, views
 from hearthline.sources.tables import TABLES, Tables
 from hearthline.streaming import claims as stream_claims
@@ -392,6 +392,12 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_row_counts(spark, names)
 
 
+def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers entered more than once, up to two typing errors apart, with the record that survives."""
+    ensure_checkpoint_dir(spark)
+    return matching.near_duplicate_customers(_t(spark, data_dir).customer_info)
+
+
 def expected_claims_by_house(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each house with its insured years, its claims in them, and the yearly claims to expect from its kind."""
     factors = f"{work_dir(spark, 'expected_claims')}/factors"
