@@ -12,7 +12,7 @@ import base64
 import os
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hearthline.llm.tables import read_table, settle
 
@@ -39,20 +40,39 @@ def tokenizer(ranks: str) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: len(merges)})
 
 
+def encoder(ranks: str) -> Callable[[str], list[int]]:
+    """Turns a text into token ids.
+
+    The fast tokenizer refuses texts with about a million blanks or line breaks in a row. For those, the
+    same vocabulary is read from the .json file beside the ranks; it gives the same ids, but takes longer.
+    """
+    fast, thorough = tokenizer(ranks), []
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            if not thorough:
+                thorough.append(Tokenizer.from_file(os.path.splitext(ranks)[0] + ".json"))
+            return thorough[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def cut_pieces(documents: DataFrame, ranks: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Each document's token ids and a final 0, in pieces: doc_id, piece, start, length, ids_crc32 (and ids).
 
     Only documents over the capacity are cut, so that all pieces but the first are full. Null texts
-    count as empty. ranks is a tokenizer file that every executor can read.
+    count as empty. ranks is a tokenizer file that every executor can read, with its .json form beside it.
     """
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tokenizer(ranks).encode
+        encode = encoder(ranks)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encode(text or "", allowed_special="all"), 0], "<u4")
+                ids = np.array([*encode(text or ""), 0], "<u4")
                 start, end = 0, len(ids) % capacity or capacity
                 while start < len(ids):
                     part = ids[start:end]

@@ -92,6 +92,19 @@ def test_packed_pieces_round_trip(documents, rows):
     assert max(ends.values()) <= 256
 
 
+def test_texts_with_a_million_blanks_pack(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    encode = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode
+    texts = [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b", "ab" * 1_000_000, "short"]
+    table = spark.createDataFrame([*enumerate(texts), (None, "no id")], "doc_id long, text string")
+    found = packing.pack(packing.cut_pieces(table, f"{folder}/byte_bpe_50k.tiktoken", with_ids=True)).collect()
+    for k, text in enumerate(texts):
+        pieces = sorted((p for p in found if p.doc_id == k), key=lambda p: p.piece)
+        assert [i for p in pieces for i in p.ids] == [*encode(text, add_special_tokens=False).ids, 0]
+    assert [p.length for p in found if p.doc_id is None] == [3]
+    assert packing.pack(packing.cut_pieces(table.limit(0), f"{folder}/byte_bpe_50k.tiktoken")).count() == 0
+
+
 def test_mix_meets_its_targets(spark, documents, rows):
     found = mixing.plan_mix(documents, weights=(5, 2, 1)).collect()
     sizes, taken, target = {}, {}, {}
