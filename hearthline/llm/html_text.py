@@ -36,13 +36,14 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 SILENT = frozenset("script style head noscript template svg math iframe object canvas audio video select textarea button "
-                   "form fieldset dialog title".split())
+                   "fieldset dialog title".split())
 #: Elements and names in class, id or role that mark what surrounds an article.
 AROUND = frozenset("nav footer aside menu search".split())
 AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|gdpr|hidden|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|related|"
-    r"replies|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"replies|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
+    r"|(?:^|\s)(?:(?:global|main|site|top)[_-]?)?(?:header|masthead)(?:$|\s)", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose end tag may be missing, with those that end where they begin.
 ENDS = {"li": ("li",), "p": ("p",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",),
@@ -54,7 +55,7 @@ _TAG = re.compile(
     |<(?P<raw>script|style|title|textarea|noscript|iframe|template)\b[^>]*+(?:>.*?(?:</(?P=raw)\b[^>]*+(?:>|\Z)|\Z)|\Z)
     |<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|\Z)
     |<[!?/][^>]*+(?:>|\Z)""", re.I | re.S | re.X)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -62,7 +63,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 class Block:
     """Text between two block tags; region: "main", "around" or "" for neither.
 
-    name is the class, id or role that hints at what surrounds an article, "" without one.
+    name is the class, id or role that hints at what surrounds an article ("form" in a form), "" without one.
     """
 
     region: str
@@ -116,11 +117,16 @@ def read_blocks(html: str) -> list[Block]:
                     close(place)
             _, region, silent, name = opened[-1]
             if region != "around" and tag not in ("html", "body"):
-                names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
+                # Within an article, ids of sections and headings say what they are about.
+                topic = region == "main" and (tag == "section" or tag in HEADINGS)
+                names = " ".join(a or b or c for kind, a, b, c in _NAMES.findall(attributes)
+                                 if not (topic and kind.lower() == "id")) if attributes else ""
                 if tag in AROUND or tag == "header" and region != "main":
                     region = "around"
                 elif tag in ("article", "main") or names in ("article", "main"):
                     region, name = "main", ""
+                if tag == "form":
+                    name = tag
                 if names and AROUND_NAMES.search(names):
                     name = next(n for n in names.split() if AROUND_NAMES.search(n)).lower()
             places[tag].append(len(opened))
@@ -142,7 +148,7 @@ def _decide(block: Block, text: str, short: int, long: int, stop_share: float, l
     if block.region == "around":
         return False
     if block.linked > link_share * len(text) and not block.heading:
-        return False
+        return None if block.region == "main" else False
     if len(text) < short or block.heading:
         return None
     found = _WORD.findall(text.lower())
@@ -158,11 +164,19 @@ def main_text(html: str | None, short: int = 70, long: int = 200, stop_share: fl
     It takes the label of the nearest decided block within its region; if two are as near and differ, or
     there is none, it belongs to the article only inside <article> or <main>.
 
-    Names like "sidebar" mark what surrounds the article, but layouts use them too ("content-sidebar-wrap"). So
+    If no block has enough stop words, as in other languages, length and links alone decide; if no block is
+    long enough either, all that is not decided belongs to the article.
+
+    Names like "sidebar" mark what surrounds the article, but layouts use them too ("content-sidebar-wrap"), and some pages lie in a form. So
     the name with the most running text counts for nothing if that is more than all possible text without names.
     """
     found = [(b, t) for b in read_blocks(html or "") if (t := " ".join("".join(b.parts).split()))]
     labels = [_decide(b, t, short, long, stop_share, link_share) for b, t in found]
+    if True not in labels:
+        marked = any(b.region == "main" and not b.name for b, _ in found)
+        labels = [False if marked and b.name else _decide(b, t, short, long, 0, link_share) for b, t in found]
+    if True not in labels:
+        labels = [label is None for label in labels]
     running = Counter({"": 0})
     for (block, text), label in zip(found, labels):
         running[block.name] += len(text) if label or label is None and not block.name else 0

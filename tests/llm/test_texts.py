@@ -41,6 +41,28 @@ def test_layout_named_after_what_surrounds_an_article(name):
     assert html_text.main_text(f"<article class='{name}'><p>{article}<p>Short.</article>") == f"{article}\nShort."
 
 
+def test_common_kinds_of_page():
+    article = "The cat was on the mat and it is there to this day with the dog and the bird."
+    menu = "<ul><li><a href=/>Home</a><li><a href=/a>About the house</a></ul>"
+    # Made-up prose in Russian and Chinese.
+    russian = "Кошка сидела на коврике у двери и смотрела на птицу, а собака спала рядом и ничего не слышала до вечера."
+    chinese = "猫坐在门边的垫子上看着小鸟，狗在旁边睡觉，直到晚上什么也没有听见。" * 3
+    pages = {
+        f"<form id=aspnetForm>{menu}<p>{article}<p>{article}</form>": f"{article}\n{article}",
+        f"<article><p>{article}<ul><li><a href=a>A source</a><li><a href=b>Another source</a></ul></article>":
+            f"{article}\nA source\nAnother source",
+        f"<article><section id='related-work'><p>{article}</section><section id=search-methods><h2 id=share>How</h2><p>{article}</article>":
+            f"{article}\nHow\n{article}",
+        f"<div class='header'>Daily {menu} {article}</div><div id='site-header'>News</div><p>{article}<p>{article}": f"{article}\n{article}",
+        f"{menu}<div><p>{russian}<p>{russian}</div>{menu}": f"{russian}\n{russian}",
+        f"{menu}<div><p>{chinese}</div>": chinese,
+        "<h1>News</h1><p>Rain today.</p>": "News\nRain today.",
+        f"<div class=ad>{russian}</div><article><h1>News</h1><p>Rain today.</article>": "News\nRain today.",
+    }
+    for page, text in pages.items():
+        assert html_text.main_text(page) == text
+
+
 def test_pages_with_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", "<main><p>Hello.</main>", "y")], "page_id long, url string, html string, text string")
     assert [tuple(r) for r in html_text.with_main_text(pages).orderBy("page_id").collect()] == [(1, None, "", 0), (2, "u", "Hello.", 6)]
