@@ -21,7 +21,7 @@ from hearthline.sources import files, identity, loader, views
 from hearthline.sources.tables import TABLES, Tables
 from hearthline.streaming import claims as stream_claims
 from hearthline.streaming import payments as stream_payments
-from hearthline.streaming import sinks
+from hearthline.streaming import sinks, unpaid
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -531,6 +531,14 @@ def stream_claims_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_claims.claims_by_month_result(spark, f"{out}/data")
 
 
+def stream_unpaid_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported claims without a completed payment after 60 days, from the journal read as a stream."""
+    out = work_dir(spark, "stream_unpaid_claims")
+    unpaid.start_unpaid_claim_alerts(sinks.stored_table_stream(spark, data_dir, "journal"), _t(spark, data_dir).payment,
+                                     f"{out}/data", f"{out}/checkpoint").awaitTermination()
+    return unpaid.unpaid_claims(spark, f"{out}/data")
+
+
 # Graphs, fits and clusters ---------------------------------------------------
 
 def household_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.sources.files import _fs, path_exists
-from hearthline.sources.tables import TABLES
+from hearthline.sources.tables import FEEDS, TABLES
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` arriving in ``folder``.
+    """Stream the Parquet files of table or feed ``name`` arriving in ``folder``.
 
     Each trigger takes all new files, or at most ``max_files_per_trigger``.
     """
-    reader = spark.readStream.schema(TABLES[name].schema)
+    reader = spark.readStream.schema(TABLES[name].schema if name in TABLES else FEEDS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -41,14 +41,14 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_once(df: DataFrame, root: str, batch_id: int) -> bool:
+def write_once(df: DataFrame, root: str, batch_id: int, *partition_by: str) -> bool:
     """Write ``df`` as ``root/batch_id=<id>`` unless that folder exists; True if written."""
     spark = df.sparkSession
     target = batch_folder(root, batch_id)
     if path_exists(spark, target):
         return False
     staged = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    df.write.parquet(staged)
+    df.write.partitionBy(*partition_by).parquet(staged)
     fs, target_path = _fs(spark, target)
     jvm = spark.sparkContext._jvm
     fs.mkdirs(target_path.getParent())
