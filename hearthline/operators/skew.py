@@ -93,15 +93,21 @@ def date_in_range_join(fact: DataFrame, ranges: DataFrame, keys: Sequence[str],
     key, and a key with a long history is spread over its buckets.  Years
     repeat a one-year term about twice; months bound the candidates more
     tightly at about thirteen copies.  Buckets that are still hot are salted
-    by ``split_hot_join``.  Each matching pair appears exactly once.
+    by ``split_hot_join``.  Each matching pair appears exactly once.  Ranges are
+    repeated only between the first and last date of the fact, so an open end
+    such as 9999-12-31 costs no more than one on the last date.
     """
     if bucket not in ("year", "month"):
         raise ValueError("bucket must be 'year' or 'month'")
     step = F.expr(f"INTERVAL 1 {bucket.upper()}")
     bucket_key = "_range_bucket"
     f = fact.withColumn(bucket_key, F.trunc(date, bucket))
-    r = (ranges.filter(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
-         .withColumn(bucket_key, F.explode(F.sequence(F.trunc(start, bucket), F.trunc(end, bucket), step))))
+    dates = fact.agg(F.min(date).alias("_first_date"), F.max(date).alias("_last_date"))
+    r = (with_totals(ranges.filter(F.col(start) <= F.col(end)), dates)
+         .filter((F.col(start) <= F.col("_last_date")) & (F.col(end) >= F.col("_first_date")))
+         .withColumn(bucket_key, F.explode(F.sequence(F.trunc(F.greatest(start, "_first_date"), bucket),
+                                                      F.trunc(F.least(end, "_last_date"), bucket), step)))
+         .drop("_first_date", "_last_date"))
     inside = (F.col(date) >= F.col(start)) & (F.col(date) <= F.col(end))
     joined = split_hot_join(f, r, [*keys, bucket_key], inside, how=how, spread_by=spread_by or fact.columns,
                             hot_rows=hot_rows)

@@ -68,16 +68,19 @@ def policy_overlap(policies: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> Dat
     side is expanded to the months of its term and joined on (house, month).
     That keeps the candidates close to the true overlaps and spreads a house
     with many policies over its months, instead of pairing every policy of a
-    house with every other.
+    house with every other.  No policy starts after the last start, so terms
+    are expanded no further than that.
     """
     v = policies.filter(F.col("house_id").isNotNull() & _valid_term()).select(
         "case_id", "house_id", "start_date", "end_date")
     later = v.select(F.col("case_id").alias("x_case"), "house_id",
                      F.col("start_date").alias("x_start"), F.col("end_date").alias("x_end"),
                      F.trunc("start_date", "month").alias("month"))
-    earlier = v.select(F.col("case_id").alias("y_case"), "house_id",
+    last_start = v.agg(F.max("start_date").alias("_last_start"))
+    earlier = with_totals(v, last_start).select(F.col("case_id").alias("y_case"), "house_id",
                        F.col("start_date").alias("y_start"), F.col("end_date").alias("y_end"),
-                       F.explode(F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"),
+                       F.explode(F.sequence(F.trunc("start_date", "month"),
+                                            F.trunc(F.least("end_date", "_last_start"), "month"),
                                             F.expr("INTERVAL 1 MONTH"))).alias("month"))
     starts_before = ((F.col("y_start") < F.col("x_start"))
                      | ((F.col("y_start") == F.col("x_start")) & (F.col("y_case") < F.col("x_case"))))

@@ -15,11 +15,15 @@ GROUP BY trim(ssn), birth_date HAVING count(DISTINCT customer_id) >= 2
 """
 
 
+def _identified(customers: DataFrame) -> DataFrame:
+    """Customers with an SSN (without surrounding blanks) and a birth date."""
+    return (customers.select(F.trim("ssn").alias("ssn"), "birth_date", "customer_id")
+            .filter(F.col("ssn").isNotNull() & F.col("birth_date").isNotNull()))
+
+
 def duplicate_customers(customers: DataFrame) -> DataFrame:
     """Customers entered more than once: same SSN (without surrounding blanks) and birth date."""
-    keyed = (customers.select(F.trim("ssn").alias("ssn"), "birth_date", "customer_id")
-             .filter(F.col("ssn").isNotNull() & F.col("birth_date").isNotNull()))
-    groups = keyed.groupBy("ssn", "birth_date").agg(
+    groups = _identified(customers).groupBy("ssn", "birth_date").agg(
         F.array_sort(F.collect_set("customer_id")).alias("customer_ids"))
     return (groups.filter(F.size("customer_ids") >= 2)
             .select("ssn", "birth_date", "customer_ids",
@@ -28,10 +32,14 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
 
 
 def survivor_map(customers: DataFrame) -> DataFrame:
-    """(customer_id, survivor_id) for every duplicate customer that is not its group's survivor."""
-    return (duplicate_customers(customers)
-            .select(F.explode("customer_ids").alias("customer_id"), "survivor_id")
-            .filter(F.col("customer_id") != F.col("survivor_id")))
+    """(customer_id, survivor_id) for every duplicate customer that is not its group's survivor.
+
+    A group is never gathered, however many customers share a placeholder number and date.
+    """
+    keyed = _identified(customers)
+    survivors = keyed.groupBy("ssn", "birth_date").agg(F.min("customer_id").alias("survivor_id"))
+    return (keyed.join(survivors, ["ssn", "birth_date"]).filter(F.col("customer_id") != F.col("survivor_id"))
+            .select("customer_id", "survivor_id").distinct())
 
 
 MERGE_CUSTOMER_DUPLICATES_SQL = """

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hearthline.operators.skew import date_in_range_join
 from hearthline.plans import claims as cp
 from hearthline.plans import policies as pp
 from hearthline.sources.tables import TABLES
@@ -91,3 +92,15 @@ def test_uncovered_reasons(spark):
     cases = table(spark, "case_portal", [case(1, 1, 1, D(2020, 1, 1), D(2020, 12, 31))])
     got = {r.claim_id: r.reason for r in cp.uncovered_claims(claims, cases, hot_rows=1).collect()}
     assert got == {1: "no_house", 2: "no_date", 3: "no_policy_on_house", 4: "outside_term"}
+
+
+def test_open_ended_terms_are_not_repeated_beyond_the_data(spark):
+    terms = spark.createDataFrame(
+        [(1, 7, dt.date(1990, 1, 1), dt.date(9999, 12, 31)), (2, 7, dt.date(2020, 3, 1), dt.date(9999, 12, 31))],
+        "case_id long, house_id long, start_date date, end_date date")
+    claims = spark.createDataFrame([(5, 7, dt.date(2021, 5, 5)), (6, 7, dt.date(2019, 5, 5)), (8, 7, None)],
+                                   "claim_id long, house_id long, claim_date date")
+    joined = date_in_range_join(claims, terms, ["house_id"], "claim_date", "start_date", "end_date")
+    assert sorted((r.claim_id, r.case_id) for r in joined.collect()) == [(5, 1), (5, 2), (6, 1)]
+    assert date_in_range_join(claims.limit(0), terms, ["house_id"], "claim_date", "start_date", "end_date").count() == 0
+    assert [(r.case_id_a, r.case_id_b) for r in pp.policy_overlap(terms).collect()] == [(1, 2)]
