@@ -25,11 +25,13 @@ BREAKS = ".,;:!?\n\x0b\x0c\r"
 _MARK = b"\xff"  # in no UTF-8 text
 _FOLD = bytes(255 if chr(c) in BREAKS else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Characters read at once; working memory is about 60 bytes for each.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 3_000_000
 #: log2 of the bits of the bit map: 32 MB, whatever the size of the corpus.
 MAP_BITS = 28
 #: Runs of words that one hash partition is meant to take in.
 PARTITION_MASS = 1 << 24
+#: Bits of a run's hash within its partition. Runs that share them are summarised as one, which can only let more through.
+KEY_BITS = 24
 _ENTRIES = 2048
 _ODD = np.uint32(0x9E3779B1)
 
@@ -77,13 +79,13 @@ def _numbers(planes: bytes) -> np.ndarray:
 
 
 def entries(codes: np.ndarray, bits: int) -> pd.DataFrame:
-    """Counts of equal hashes in small packs: the partition (leading `bits`), the next 32 bits, and the counts."""
-    codes, counts = np.unique(codes >> np.uint64(32 - bits), return_counts=True)
-    part = codes >> np.uint64(32)
+    """Counts of equal hashes in small packs: the partition (leading `bits`), the next KEY_BITS, and the counts."""
+    codes, counts = np.unique(codes >> np.uint64(64 - KEY_BITS - bits), return_counts=True)
+    part = codes >> np.uint64(KEY_BITS)
     cut = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
     cut = np.union1d(cut, np.arange(0, len(codes), _ENTRIES))
     steps = np.diff(codes, prepend=np.uint64(0))
-    steps[cut] = codes[cut] & np.uint64(0xFFFFFFFF)
+    steps[cut] = codes[cut] & np.uint64((1 << KEY_BITS) - 1)
     spans = list(zip(cut.tolist(), [*cut[1:].tolist(), len(codes)]))
     return pd.DataFrame({"part": part[cut].astype(np.int64), "keys": [_planes(steps[a:b]) for a, b in spans],
                          "counts": [_planes(counts[a:b]) for a, b in spans]})
@@ -122,7 +124,7 @@ class Summary:
 def _places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The two bits that stand for a key within its partition's section of the bit map."""
     shift = np.uint32(32 - (MAP_BITS - bits))
-    return keys >> shift, (keys * _ODD) >> shift
+    return keys << np.uint32(32 - KEY_BITS) >> shift, (keys * _ODD) >> shift
 
 
 def _section(summary: Summary, threshold: int, bits: int) -> bytes:
@@ -189,7 +191,7 @@ def run_counts(documents: DataFrame, threshold: int = 30, longest: int = 4) -> D
         bit_map = np.frombuffer(known.value, np.uint8)
 
         def may_be_frequent(code: np.ndarray) -> np.ndarray:
-            key = (code >> np.uint64(32 - bits)).astype(np.uint32)
+            key = (code >> np.uint64(64 - KEY_BITS - bits) & np.uint64((1 << KEY_BITS) - 1)).astype(np.uint32)
             section = (code >> np.uint64(63 - bits) >> np.uint64(1)) << np.uint64(MAP_BITS - bits)
             hit = np.ones(len(code), bool)
             for place in _places(key, bits):

@@ -70,7 +70,7 @@ def test_a_summary_keeps_whatever_is_frequent():
 def test_packed_counts_round_trip():
     codes = np.random.default_rng(2).integers(0, 2**64, 30_000, dtype=np.uint64)
     packs = phrases.entries(np.concatenate([codes, codes[:500]]), 3)
-    keys = np.concatenate([(np.uint64(p) << np.uint64(32)) + np.cumsum(phrases._numbers(k), dtype=np.uint32)
+    keys = np.concatenate([(np.uint64(p) << np.uint64(phrases.KEY_BITS)) + np.cumsum(phrases._numbers(k), dtype=np.uint32)
                            for p, k in zip(packs["part"], packs["keys"])])
-    assert (keys == np.unique(codes >> np.uint64(29))).all()
+    assert (keys == np.unique(codes >> np.uint64(61 - phrases.KEY_BITS))).all()
     assert sum(phrases._numbers(c).sum() for c in packs["counts"]) == 30_500 and len(set(packs["part"])) == 8
