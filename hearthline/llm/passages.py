@@ -5,8 +5,11 @@ leads to the first document that holds it, never to all others, so a passage in
 costs one match for each document and seed. Matches between two documents are chained in order, and
 the words along each chain are aligned to find where the passage begins, ends and differs.
 
-The seeds of one passage can lead to different documents that each hold a part of it. So where seeds
-repeat all along, every stretch of the least length also leads to the first document that holds it whole.
+The seeds of one passage can lead to different documents that each hold a part of it. So two neighbouring
+seeds that lead to different documents also lead, as a pair, to the first document that holds both. And
+every stretch of the least length leads to the first document that holds it whole, unless one earlier
+document is already known to hold all the words around it: that one has the stretch too, so the stretch's
+first holder never leaves it out.
 """
 
 from __future__ import annotations
@@ -30,18 +33,23 @@ MARGIN = 2 * (RUN + WINDOW)
 CIRCLE = 50
 #: What a seed is worth in a chain, and what a skipped word in either document costs.
 SEED_SCORE, GAP_COST = 10.0, 0.1
+ODD = np.uint64(0xD6E8FEB86659FD93)
+#: Where a repeated seed first occurs: in an earlier document or in its own. Odd seeds are told apart from both.
+EARLIER, OWN, ODD_SEED = range(3)
 
 
-def pick_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Seeds of all texts: hash, text, and the place of the run's first word.
+def pick_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds of all texts: hash, text, the place of the run's first word, and what stands before it.
 
     Runs that recur within CIRCLE words are told apart by their number, so that the second meets the
-    second; their seeds are odd. All other places of a run have the same, even seed.
+    second; their seeds are odd. All other places of a run have the same, even seed. The last run of a text
+    is a seed too. What stands before is a hash of the words since the seed before (or since the text began),
+    with their number in the last 8 bits.
     """
     (found,), counts = words.words(*words.characters([t.lower() for t in texts]))
     total = len(found) - RUN + 1
     if total < 1:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     owner = np.repeat(np.arange(len(texts)), counts)
     runs = words.joined(*(found[k : k + total] for k in range(RUN)))
     inside = owner[:total] == owner[RUN - 1 :]
@@ -62,7 +70,10 @@ def pick_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # One word over and over gives equal runs; every WINDOW-th of them will do.
     begins = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
     inner = np.arange(total) - np.repeat(begins, np.diff(begins, append=total))
-    at = np.flatnonzero((reach[:total] == runs) & inside & (inner % WINDOW == 0))
+    chosen = (reach[:total] == runs) & inside & (inner % WINDOW == 0)
+    ends = np.cumsum(counts)
+    chosen[ends[counts >= WINDOW + RUN - 1] - RUN] = True
+    at = np.flatnonzero(chosen)
     seed, text = runs[at], owner[at]
     order = np.lexsort((at, seed, text))
     apart = (np.diff(seed[order]) != 0) | (np.diff(text[order]) != 0) | (np.diff(at[order]) >= CIRCLE)
@@ -71,25 +82,63 @@ def pick_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.flatnonzero(fresh)
     number[order] = np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))
     seed = words.mix(seed + number) & ~np.uint64(1) | (number > 0)
-    return seed, text, at - (np.cumsum(counts) - counts)[text]
+    start = (ends - counts)[text]
+    since = np.maximum(start, np.concatenate([[0], at[:-1]])[: len(at)])
+    # Sums of words weighed by powers of an odd number; its inverse takes the place out again.
+    power = np.multiply.accumulate(np.full(len(found), ODD))
+    back = np.multiply.accumulate(np.full(len(found), np.uint64(pow(int(ODD), -1, 2**64))))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(found * power, dtype=np.uint64)])
+    before = words.mix(words.mix((sums[at] - sums[since]) * back[since]))
+    return seed, text, at - start, before & ~np.uint64(255) | np.minimum(at - since, 255).astype(np.uint64)
 
 
-def pick_stretches(own: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the stretches of `least` words that other documents may hold; at: repeated seeds.
+def outside(total: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which places below total lie in none of the ranges; ranges that end before they begin are empty."""
+    change = np.zeros(max(0, total) + 1, np.int64)
+    real = end > begin
+    np.add.at(change, np.clip(begin[real], 0, len(change) - 1), 1)
+    np.add.at(change, np.clip(end[real], 0, len(change) - 1), -1)
+    return np.cumsum(change[:-1]) == 0
+
+
+def open_places(length: int, at: np.ndarray, least: int) -> np.ndarray:
+    """Where stretches of `least` words begin that other documents may hold; at: repeated seeds.
 
     Any 2 * WINDOW runs in common share a seed, so a stretch with that many runs and no repeated seed is
-    left out. Of a stretch that recurs while it still lasts, enough places stay to cover all its words.
+    left out.
     """
-    total = len(own) - least + 1
-    if total < 1:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    edges = np.concatenate([[-1], np.sort(at), [len(own) - RUN + 1]])
+    edges = np.concatenate([[-1], np.sort(at), [length - RUN + 1]])
     begin, end = edges[:-1] + 1 - max(0, least - RUN + 1 - 2 * WINDOW), edges[1:] - 2 * WINDOW + 1
     bare = (end > edges[:-1] + 1) & (least - RUN + 1 >= 2 * WINDOW)
-    change = np.zeros(total + 1, np.int64)
-    np.add.at(change, np.clip(begin[bare], 0, total), 1)
-    np.add.at(change, np.clip(end[bare], 0, total), -1)
-    place = np.flatnonzero(np.cumsum(change[:-1]) == 0)
+    return outside(length - least + 1, begin[bare], end[bare])
+
+
+def around(at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of places whose stretches have the seed in their middle.
+
+    There, every window that can pick the seed lies within the stretch, so all documents with the stretch
+    have the seed. Each stretch has a seed in its middle, if it has 3 * WINDOW - 2 runs or more.
+    """
+    return at - (least - RUN + 1 - WINDOW), at - WINDOW + 2
+
+
+def known_runs(at: np.ndarray, since: np.ndarray, first: np.ndarray, first_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Longest runs of words, from begin to end, that one earlier document holds in the same order.
+
+    Each seed stands for the words from `since` to its end, which the document `first` has before first_at too.
+    """
+    order = np.lexsort((at, first_at - at, first))
+    at, since, first, shift = at[order], since[order], first[order], (first_at - at)[order]
+    apart = (first[1:] != first[:-1]) | (shift[1:] != shift[:-1]) | (since[1:] > at[:-1] + RUN)
+    begins = np.flatnonzero(np.concatenate([[True], apart])[: len(at)])
+    return since[begins], at[np.append(begins[1:], len(at)) - 1] + RUN if len(at) else at
+
+
+def pick_stretches(own: np.ndarray, place: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the stretches of `least` words that begin at the given places.
+
+    Of a stretch that recurs while it still lasts, enough places stay to cover all its words.
+    """
     if not len(place):
         return np.empty(0, np.uint64), place
     power, length, done, parts = words.mix(own.astype(np.uint64)), 1, 0, []
@@ -212,7 +261,8 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
     take no part. A passage can be listed against more than one earlier document.
 
     Every word within `least` equal words in a row that an earlier document holds is in a passage. One with
-    differences in each such row is found if two of its seeds first occur in the same earlier document.
+    differences in each such row is found if two of its seeds, or a pair of neighbouring seeds that lead to
+    different documents, first occur in the same earlier document.
     """
     texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
@@ -220,12 +270,14 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
         for batch in batches:
             done, ids = 0, batch["doc_id"].to_numpy()
             for part in words.chunks(batch["text"]):
-                seed, text, at = pick_seeds(part)
-                yield pd.DataFrame({"seed": seed.view(np.int64), "doc_id": ids[done + text], "at": at.astype(np.int32)})
+                seed, text, at, before = pick_seeds(part)
+                yield pd.DataFrame({"seed": seed.view(np.int64), "doc_id": ids[done + text], "at": at.astype(np.int32),
+                                    "before": before.view(np.int64)})
                 done += len(part)
 
     def chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _groups(batches, ["doc_id", "first_id"]):
+            rows = rows[(rows[["doc_id", "first_id", "at"]] != rows[["doc_id", "first_id", "at"]].shift()).any(axis=1)]
             doc, first, at, first_at = (rows[c].to_numpy() for c in ("doc_id", "first_id", "at", "first_at"))
             begins = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (first[1:] != first[:-1])]))[: len(rows)]
             out = []
@@ -245,31 +297,79 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
                 yield pd.DataFrame({"id": ids[done : done + len(part)], "words": own})
                 done += len(part)
 
+    def wanting(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Seeds in the middle of stretches that no single earlier document is known to hold, but several may."""
+        for batch in batches:
+            out = []
+            for r in batch.itertuples(index=False):
+                earlier, own, odd = r.kind == EARLIER, r.kind == OWN, r.kind == ODD_SEED
+                length = int(r.at.max()) + RUN + 2 * WINDOW + least
+                begin, end = known_runs(r.at[earlier], r.since[earlier], r.first_id[earlier], r.first_at[earlier])
+                wants = open_places(length, r.at, least) & outside(length - least + 1, begin, end - least + 1)
+                # A document that is the first with a seed is the first with the stretches around it.
+                wants &= outside(len(wants), *around(r.at[own], least))
+                if not wants.any():
+                    continue
+                chosen = ~odd
+                if not odd.any() and least >= 3 * WINDOW + RUN - 3:
+                    total = np.concatenate([[0], np.cumsum(wants)])
+                    low, high = (np.clip(edge, 0, len(wants)) for edge in around(r.at, least))
+                    chosen = total[high] > total[low]
+                out.append(pd.DataFrame({"first_id": r.first_id[chosen], "first_at": r.first_at[chosen]}))
+            if out:
+                yield pd.concat(out)
+
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, own, at in zip(batch["doc_id"], batch["words"], batch["seeds"]):
-                stretch, place = pick_stretches(own, at, least)
+            for r in batch.itertuples(index=False):
+                earlier, idle = r.kind == EARLIER, (r.kind != ODD_SEED) & ~r.wanted
+                begin, end = known_runs(r.at[earlier], r.since[earlier], r.first_id[earlier], r.first_at[earlier])
+                places = open_places(len(r.words), r.at, least) & outside(len(r.words) - least + 1, begin, end - least + 1)
+                places &= outside(len(places), *around(r.at[idle], least))
+                stretch, place = pick_stretches(r.words, np.flatnonzero(places), least)
                 if len(place):
-                    yield pd.DataFrame({"stretch": stretch.view(np.int64), "doc_id": doc, "at": place.astype(np.int32)})
+                    yield pd.DataFrame({"stretch": stretch.view(np.int64), "doc_id": r.doc_id, "at": place.astype(np.int32)})
 
-    def first_holders(places: DataFrame, key: str) -> DataFrame:
+    def first_holders(places: DataFrame, key: str, *more: str) -> DataFrame:
         """The first document and place of each key that several documents hold."""
-        held = places.groupBy(key).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-        return held.where("last > first.doc_id").select(key, F.col("first.doc_id").alias("first_id"),
-                                                        F.col("first.at").alias("first_at"))
+        held = places.groupBy(key).agg(F.min(F.struct("doc_id", "at", *more)).alias("first"), F.max("doc_id").alias("last"))
+        return held.where("last > first.doc_id").select(
+            key, *[F.col(f"first.{c}").alias(f"first_{c.removeprefix('doc_')}") for c in ("doc_id", "at", *more)])
 
-    occurrences = texts.mapInPandas(seeds, "seed long, doc_id long, at int")
+    occurrences = texts.mapInPandas(seeds, "seed long, doc_id long, at int, before long")
     # A run that recurs within a circle may have another number elsewhere, so its odd seeds count as repeated.
-    repeated = settle(occurrences.join(first_holders(occurrences, "seed"), "seed", "left").where(
-        "first_id is not null or seed % 2 != 0").drop("seed"))
-    matches = repeated.where("doc_id > first_id")
+    same = F.when(F.col("before") == F.col("first_before"), F.col("before").bitwiseAND(255)).otherwise(0).cast("int")
+    kind = F.when(F.col("seed") % 2 != 0, ODD_SEED).when(F.col("first_id") == F.col("doc_id"), OWN).otherwise(EARLIER)
+    repeated = settle(occurrences.join(first_holders(occurrences, "seed", "before"), "seed", "left").where(
+        "first_id is not null or seed % 2 != 0").select(
+        "doc_id", "at", (F.col("at") - same).alias("since"), kind.alias("kind"), "first_id", "first_at"))
     pair = ["doc_id", "first_id"]
-    chained = settle(matches.repartition(*pair).sortWithinPartitions(*pair, "at").mapInPandas(
+
+    # Where neighbouring seeds lead to different documents, both together lead to the first that has both.
+    next_seed = Window.partitionBy("doc_id").orderBy("at")
+    after = [F.lead(c).over(next_seed).alias(f"next_{c}") for c in ("at", "first_id", "first_at")]
+    turns = repeated.where("first_id is not null").select("doc_id", "at", "first_id", "first_at", *after).where(
+        "first_id != next_first_id").select(
+        F.xxhash64("first_id", "first_at", "next_first_id", "next_first_at").alias("turn"), "doc_id", "at", "next_at")
+    turns = turns.join(first_holders(turns, "turn", "next_at"), "turn").where("doc_id > first_id")
+    both = F.explode(F.array(F.struct("at", "first_at"), F.struct(F.col("next_at").alias("at"), F.col("first_next_at").alias("first_at"))))
+    matches = repeated.where("doc_id > first_id").select(*pair, "at", "first_at").union(
+        turns.select(*pair, both.alias("both")).select(*pair, "both.*"))
+    chained = settle(matches.repartition(*pair).sortWithinPartitions(*pair, "at", "first_at").mapInPandas(
         chains, "doc_id long, first_id long, at array<int>, first_at array<int>"))
     all_words = texts.mapInPandas(numbered, "id long, words array<int>")
-    places = repeated.groupBy("doc_id").agg(F.collect_list("at").alias("seeds")).join(
-        all_words, F.col("doc_id") == F.col("id")).select("doc_id", "words", "seeds").mapInPandas(
-        stretches, "stretch long, doc_id long, at int")
+
+    def by_document(rows: DataFrame, *more: str) -> DataFrame:
+        """The seeds of each document side by side in arrays."""
+        whole = rows.withColumns({"first_id": F.coalesce("first_id", "doc_id"), "first_at": F.coalesce("first_at", "at")})
+        return whole.groupBy("doc_id").agg(*[F.collect_list(c).alias(c) for c in ("at", "since", "kind", "first_id", "first_at", *more)])
+
+    wanted = settle(by_document(repeated).mapInPandas(wanting, "first_id long, first_at int").distinct())
+    marked = repeated.join(wanted.withColumn("wanted", F.lit(True)), ["first_id", "first_at"], "left").withColumn(
+        "wanted", F.coalesce("wanted", F.lit(False)))
+    holders = by_document(marked, "wanted").where(F.array_contains("wanted", True))
+    places = settle(holders.join(all_words, F.col("doc_id") == F.col("id")).drop("id").mapInPandas(
+        stretches, "stretch long, doc_id long, at int"))
     # Stretches that lie alike in both documents follow each other: the first and the last stand for all.
     alike = places.join(first_holders(places, "stretch"), "stretch").where("doc_id > first_id").groupBy(
         *pair, (F.col("first_at") - F.col("at")).alias("shift")).agg(F.min("at").alias("begin"), F.max("at").alias("end"))

@@ -1,6 +1,7 @@
 """Duplicate searches against brute force."""
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -91,10 +92,10 @@ def test_only_full_buckets_split(spark):
 
 def test_seeds_of_a_text_do_not_depend_on_its_neighbours(rows):
     texts = [text or "" for _, text, _ in rows]
-    seed, owner, at = passages.pick_seeds(texts)
+    seed, owner, at, before = passages.pick_seeds(texts)
     for k, text in enumerate(texts):
         alone = passages.pick_seeds([text])
-        assert (alone[0] == seed[owner == k]).all() and (alone[2] == at[owner == k]).all()
+        assert (alone[0] == seed[owner == k]).all() and (alone[2] == at[owner == k]).all() and (alone[3] == before[owner == k]).all()
 
 
 def test_passage_whose_parts_come_from_different_documents(spark):
@@ -106,6 +107,32 @@ def test_passage_whose_parts_come_from_different_documents(spark):
         assert found == [(3, 0, 90, 2, 30)]
 
 
+def test_passage_with_differences_whose_parts_come_from_different_documents(spark):
+    parts = [prose(seed, 44) for seed in (90, 91, 92)]
+    joined = " differs ".join(parts)
+    documents = spark.createDataFrame(list(enumerate([*parts, joined, f"{prose(93, 30)} {joined}"])), "doc_id long, text string")
+    found = [tuple(r)[:5] for r in passages.repeated_passages(documents).collect()]
+    assert found == [(4, 30, 164, 3, 0)]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_every_stretch_that_an_earlier_document_holds_is_found(spark, seed):
+    """Documents put together from a few sentences, so that parts of each passage turn up in many places."""
+    draw = random.Random(seed)
+    sentences = [prose(200 + k, draw.randint(4, 45)) for k in range(25)]
+    texts = [" ".join(draw.choice([*sentences, prose(draw.random(), 20)]) for _ in range(draw.randint(1, 12))).split()
+             for _ in range(60)]
+    documents = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    covered = {(r.doc_id, k) for r in passages.repeated_passages(documents).collect() for k in range(r.start_word, r.end_word)}
+    known = set()
+    for doc, text in enumerate(texts):
+        own = [tuple(text[k : k + 50]) for k in range(len(text) - 49)]
+        missed = [(doc, k + j) for k, stretch in enumerate(own) if stretch in known for j in range(50) if (doc, k + j) not in covered]
+        assert not missed
+        known.update(own)
+    assert covered
+
+
 def test_passage_twice_in_a_document(spark):
     notice = prose(70, 60)
     near = notice.split()
@@ -119,7 +146,7 @@ def test_passage_twice_in_a_document(spark):
 def test_stretches_cover_a_text_that_goes_round():
     for period in (1, 2, 7, 30, 49, 60):
         own = np.tile(np.arange(period, dtype=np.int32), 1000 // period)
-        stretch, place = passages.pick_stretches(own, np.arange(0, len(own) - 4, 8), 50)
+        stretch, place = passages.pick_stretches(own, np.flatnonzero(passages.open_places(len(own), np.arange(0, len(own) - 4, 8), 50)), 50)
         for one in set(stretch.tolist()):
             at = place[stretch == one]
             assert at[0] < period and (np.diff(at) <= max(50, period)).all() and at[-1] + 50 + max(50, period) > len(own)
