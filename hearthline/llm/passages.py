@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.llm import words
-from hearthline.llm.tables import read_table, settle
+from hearthline.llm.tables import read_table, store
 
 RUN = 5
 #: Of this many neighbouring runs, the one with the least hash is a seed.
@@ -35,7 +35,7 @@ CIRCLE = 50
 SEED_SCORE, GAP_COST = 10.0, 0.1
 ODD = np.uint64(0xD6E8FEB86659FD93)
 #: Where a repeated seed first occurs: in an earlier document or in its own. Odd seeds are told apart from both.
-EARLIER, OWN, ODD_SEED = range(3)
+EARLIER, OWN, ODD_SEED, LONE_ODD = range(4)
 
 
 def pick_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,12 +44,12 @@ def pick_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     Runs that recur within CIRCLE words are told apart by their number, so that the second meets the
     second; their seeds are odd. All other places of a run have the same, even seed. The last run of a text
     is a seed too. What stands before is a hash of the words since the seed before (or since the text began),
-    with their number in the last 8 bits.
+    with their number in the last 5 bits (0 if it takes more).
     """
     (found,), counts = words.words(*words.characters([t.lower() for t in texts]))
     total = len(found) - RUN + 1
     if total < 1:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
     owner = np.repeat(np.arange(len(texts)), counts)
     runs = words.joined(*(found[k : k + total] for k in range(RUN)))
     inside = owner[:total] == owner[RUN - 1 :]
@@ -89,7 +89,8 @@ def pick_seeds(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     back = np.multiply.accumulate(np.full(len(found), np.uint64(pow(int(ODD), -1, 2**64))))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(found * power, dtype=np.uint64)])
     before = words.mix(words.mix((sums[at] - sums[since]) * back[since]))
-    return seed, text, at - start, before & ~np.uint64(255) | np.minimum(at - since, 255).astype(np.uint64)
+    number = np.where(at - since < 32, at - since, 0).astype(np.uint64)
+    return seed, text, at - start, (before >> np.uint64(32) & ~np.uint64(31) | number).astype(np.uint32)
 
 
 def outside(total: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -134,6 +135,19 @@ def known_runs(at: np.ndarray, since: np.ndarray, first: np.ndarray, first_at: n
     return since[begins], at[np.append(begins[1:], len(at)) - 1] + RUN if len(at) else at
 
 
+def unsettled(r: tuple, length: int, least: int) -> np.ndarray:
+    """Where stretches begin that other documents may hold, though no single earlier one is known to.
+
+    r holds the repeated seeds of a document of so many words, in arrays.
+    """
+    earlier = r.kind == EARLIER
+    begin, end = known_runs(r.at[earlier], r.since[earlier], r.first_id[earlier], r.first_at[earlier])
+    places = open_places(length, r.at, least) & outside(length - least + 1, begin, end - least + 1)
+    # The seeds beside repeated ones that aren't repeated themselves; 0 may be the beginning of the text.
+    lone = np.setdiff1d(np.concatenate([r.previous, r.next]), np.append(r.at, 0))
+    return places & outside(len(places), *around(lone, least))
+
+
 def pick_stretches(own: np.ndarray, place: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the stretches of `least` words that begin at the given places.
 
@@ -271,8 +285,10 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
             done, ids = 0, batch["doc_id"].to_numpy()
             for part in words.chunks(batch["text"]):
                 seed, text, at, before = pick_seeds(part)
+                ahead = np.where(np.diff(text, append=-1) == 0, np.diff(at, append=0), 0)
                 yield pd.DataFrame({"seed": seed.view(np.int64), "doc_id": ids[done + text], "at": at.astype(np.int32),
-                                    "before": before.view(np.int64)})
+                                    "ahead": np.where(ahead < 128, ahead, 0).astype(np.int8),
+                                    "before": before.view(np.int32)})
                 done += len(part)
 
     def chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -294,7 +310,7 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
             for part in words.chunks(batch["text"]):
                 (found,), counts = words.words(*words.characters([t.lower() for t in part]))
                 own = np.split((found >> np.uint64(32)).astype(np.uint32).view(np.int32), np.cumsum(counts)[:-1])
-                yield pd.DataFrame({"id": ids[done : done + len(part)], "words": own})
+                yield pd.DataFrame({"doc_id": ids[done : done + len(part)], "words": own})
                 done += len(part)
 
     def wanting(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -302,10 +318,8 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
         for batch in batches:
             out = []
             for r in batch.itertuples(index=False):
-                earlier, own, odd = r.kind == EARLIER, r.kind == OWN, r.kind == ODD_SEED
-                length = int(r.at.max()) + RUN + 2 * WINDOW + least
-                begin, end = known_runs(r.at[earlier], r.since[earlier], r.first_id[earlier], r.first_at[earlier])
-                wants = open_places(length, r.at, least) & outside(length - least + 1, begin, end - least + 1)
+                own, odd = r.kind == OWN, r.kind >= ODD_SEED
+                wants = unsettled(r, int(r.at.max()) + RUN + 2 * WINDOW + least, least)
                 # A document that is the first with a seed is the first with the stretches around it.
                 wants &= outside(len(wants), *around(r.at[own], least))
                 if not wants.any():
@@ -322,9 +336,8 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for r in batch.itertuples(index=False):
-                earlier, idle = r.kind == EARLIER, (r.kind != ODD_SEED) & ~r.wanted
-                begin, end = known_runs(r.at[earlier], r.since[earlier], r.first_id[earlier], r.first_at[earlier])
-                places = open_places(len(r.words), r.at, least) & outside(len(r.words) - least + 1, begin, end - least + 1)
+                idle = (r.kind < ODD_SEED) & ~np.isin(r.at, r.wanted)
+                places = unsettled(r, len(r.words), least)
                 places &= outside(len(places), *around(r.at[idle], least))
                 stretch, place = pick_stretches(r.words, np.flatnonzero(places), least)
                 if len(place):
@@ -336,45 +349,50 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
         return held.where("last > first.doc_id").select(
             key, *[F.col(f"first.{c}").alias(f"first_{c.removeprefix('doc_')}") for c in ("doc_id", "at", *more)])
 
-    occurrences = texts.mapInPandas(seeds, "seed long, doc_id long, at int, before long")
+    occurrences = texts.mapInPandas(seeds, "seed long, doc_id long, at int, ahead byte, before int")
     # A run that recurs within a circle may have another number elsewhere, so its odd seeds count as repeated.
-    same = F.when(F.col("before") == F.col("first_before"), F.col("before").bitwiseAND(255)).otherwise(0).cast("int")
-    kind = F.when(F.col("seed") % 2 != 0, ODD_SEED).when(F.col("first_id") == F.col("doc_id"), OWN).otherwise(EARLIER)
-    repeated = settle(occurrences.join(first_holders(occurrences, "seed", "before"), "seed", "left").where(
-        "first_id is not null or seed % 2 != 0").select(
-        "doc_id", "at", (F.col("at") - same).alias("since"), kind.alias("kind"), "first_id", "first_at"))
+    back = F.col("before").bitwiseAND(31)
+    same = F.when(F.col("before") == F.col("first_before"), back).otherwise(0)
+    kind = F.when(F.col("first_id").isNull(), LONE_ODD).when(F.col("seed") % 2 != 0, ODD_SEED).when(F.col("first_id") == F.col("doc_id"), OWN).otherwise(EARLIER)
+    repeated = occurrences.join(first_holders(occurrences, "seed", "before"), "seed", "left").where(
+        "first_id is not null or seed % 2 != 0").select("doc_id", F.struct(
+            "at", (F.col("at") - same).alias("since"), kind.alias("kind"), F.coalesce("first_id", "doc_id").alias("first_id"),
+            F.coalesce("first_at", "at").alias("first_at"), (F.col("at") - back).alias("previous"),
+            (F.col("at") + F.col("ahead")).alias("next")).alias("seed"))
+    seeds_of = store(repeated.repartition("doc_id").groupBy("doc_id").agg(F.sort_array(F.collect_list("seed")).alias("seeds")))
+    in_arrays = [F.col(f"seeds.{c}").alias(c) for c in ("at", "since", "kind", "first_id", "first_at", "previous", "next")]
+    each_seed = seeds_of.select("doc_id", F.explode("seeds").alias("seed")).select("doc_id", "seed.*")
     pair = ["doc_id", "first_id"]
 
     # Where neighbouring seeds lead to different documents, both together lead to the first that has both.
-    next_seed = Window.partitionBy("doc_id").orderBy("at")
-    after = [F.lead(c).over(next_seed).alias(f"next_{c}") for c in ("at", "first_id", "first_at")]
-    turns = repeated.where("first_id is not null").select("doc_id", "at", "first_id", "first_at", *after).where(
-        "first_id != next_first_id").select(
-        F.xxhash64("first_id", "first_at", "next_first_id", "next_first_at").alias("turn"), "doc_id", "at", "next_at")
+    neighbours = F.explode(F.arrays_zip(F.col("shared").alias("one"), F.slice("shared", 2, F.size("shared")).alias("next")))
+    shared = F.filter("seeds", lambda seed: seed["kind"] != LONE_ODD)
+    turns = seeds_of.select("doc_id", shared.alias("shared")).where("size(shared) > 1").select("doc_id", neighbours.alias("seed")).select("doc_id", "seed.*").where(
+        "one.first_id != next.first_id").select(
+        F.xxhash64("one.first_id", "one.first_at", "next.first_id", "next.first_at").alias("turn"), "doc_id",
+        F.col("one.at").alias("at"), F.col("next.at").alias("next_at"))
     turns = turns.join(first_holders(turns, "turn", "next_at"), "turn").where("doc_id > first_id")
     both = F.explode(F.array(F.struct("at", "first_at"), F.struct(F.col("next_at").alias("at"), F.col("first_next_at").alias("first_at"))))
-    matches = repeated.where("doc_id > first_id").select(*pair, "at", "first_at").union(
+    matches = each_seed.where("doc_id > first_id").select(*pair, "at", "first_at").union(
         turns.select(*pair, both.alias("both")).select(*pair, "both.*"))
-    chained = settle(matches.repartition(*pair).sortWithinPartitions(*pair, "at", "first_at").mapInPandas(
+    chained = store(matches.repartition(*pair).sortWithinPartitions(*pair, "at", "first_at").mapInPandas(
         chains, "doc_id long, first_id long, at array<int>, first_at array<int>"))
-    all_words = texts.mapInPandas(numbered, "id long, words array<int>")
-
-    def by_document(rows: DataFrame, *more: str) -> DataFrame:
-        """The seeds of each document side by side in arrays."""
-        whole = rows.withColumns({"first_id": F.coalesce("first_id", "doc_id"), "first_at": F.coalesce("first_at", "at")})
-        return whole.groupBy("doc_id").agg(*[F.collect_list(c).alias(c) for c in ("at", "since", "kind", "first_id", "first_at", *more)])
-
-    wanted = settle(by_document(repeated).mapInPandas(wanting, "first_id long, first_at int").distinct())
-    marked = repeated.join(wanted.withColumn("wanted", F.lit(True)), ["first_id", "first_at"], "left").withColumn(
-        "wanted", F.coalesce("wanted", F.lit(False)))
-    holders = by_document(marked, "wanted").where(F.array_contains("wanted", True))
-    places = settle(holders.join(all_words, F.col("doc_id") == F.col("id")).drop("id").mapInPandas(
-        stretches, "stretch long, doc_id long, at int"))
+
+    def words_of(ids: DataFrame) -> DataFrame:
+        """The words of these documents; the others are left out before their words travel."""
+        return texts.join(ids.distinct(), "doc_id", "left_semi").mapInPandas(numbered, "doc_id long, words array<int>")
+
+
+    wanted = store(seeds_of.select(*in_arrays).mapInPandas(wanting, "first_id long, first_at int").distinct())
+    holders = store(each_seed.join(wanted, ["first_id", "first_at"]).groupBy("doc_id").agg(F.collect_set("at").alias("wanted")))
+    places = store(words_of(holders.select("doc_id")).join(holders, "doc_id").join(
+        seeds_of.select("doc_id", *in_arrays), "doc_id").mapInPandas(stretches, "stretch long, doc_id long, at int"))
     # Stretches that lie alike in both documents follow each other: the first and the last stand for all.
     alike = places.join(first_holders(places, "stretch"), "stretch").where("doc_id > first_id").groupBy(
         *pair, (F.col("first_at") - F.col("at")).alias("shift")).agg(F.min("at").alias("begin"), F.max("at").alias("end"))
     ends = F.array("begin", F.col("end") + least - RUN)
-    chained = chained.union(alike.select(*pair, ends.alias("at"), F.transform(ends, lambda k: k + F.col("shift"))))
+    chained = store(chained.union(alike.select(*pair, ends.alias("at"), F.transform(ends, lambda k: k + F.col("shift")))))
+    all_words = words_of(chained.select(F.explode(F.array(*pair)).alias("doc_id"))).withColumnRenamed("doc_id", "id")
 
     def cut(side: str) -> list:
         begin = F.greatest(F.lit(0), F.element_at(side, 1) - MARGIN)

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.session import ensure_checkpoint_dir
+from hearthline.session import ensure_checkpoint_dir, work_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +20,13 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like settle, but as a Parquet table: smaller, and read by column. The folder is shared and new each time."""
+    folder = work_dir(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def with_row_keys(documents: DataFrame) -> DataFrame:
     """The documents with a `row key` that no two rows share; keys sort by doc_id, nulls last.
 
