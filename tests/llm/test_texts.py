@@ -144,6 +144,14 @@ def test_mix_meets_its_targets(spark, documents, rows):
     assert mixing.plan_mix(documents.limit(0)).count() == 0
 
 
+def test_rows_without_ids_are_mixed_one_by_one(spark, tmp_path):
+    rows = [(None, f"{source} {k} word", source) for source in "ab" for k in range(8)] + [(1, "same id", "a"), (1, "other text", "a")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents"))
+    for table in (spark.createDataFrame(rows, "doc_id long, text string, source string"), spark.read.parquet(str(tmp_path / "documents"))):
+        found = [tuple(r) for r in mixing.mix_documents(table, weights=(1.0,), total=2.0).collect()]
+        assert sorted(found, key=str) == sorted(rows * 2, key=str)
+
+
 def test_shards_fit(spark, documents, rows):
     repeated = documents.union(documents.where("doc_id = 5")).union(documents.where("doc_id = 5"))
     found = shards.shard_documents(repeated, 3000).collect()
