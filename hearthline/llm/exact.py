@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.llm.directory import hash_buckets
+from hearthline.llm.directory import hash_buckets, leading_bits
 from hearthline.llm.tables import read_table, settle
 
+#: Directories of up to so many hash bits (a few MB) are sent to all tasks.
+SMALL_DIRECTORY = 16
+
 
 def normalised(text: Column) -> Column:
     """The text with each run of ASCII white space as one space; null counts as empty."""
@@ -33,18 +36,35 @@ def text_index(documents: DataFrame, bucket_entries: int = 1_000_000) -> DataFra
     return hash_buckets(settle(entries), bucket_entries).drop("size", "bucket_size", "members")
 
 
+def directory(index: DataFrame, depth: int) -> DataFrame:
+    """The bucket of each run of `depth` leading hash bits; a bucket with fewer bits has several slots."""
+    spare = (F.lit(depth) - F.col("depth")).cast("int")
+    first = F.call_function("shiftleft", F.col("prefix"), spare)
+    last = first + F.call_function("shiftleft", F.lit(1).cast("bigint"), spare) - 1
+    return index.select("depth", "prefix").distinct().select(
+        F.explode(F.sequence(first, last)).alias("_slot"), F.struct("depth", "prefix").alias("_bucket"))
+
+
 def look_up(documents: DataFrame, index: DataFrame) -> DataFrame:
     """Documents with their text's index entry: keep_id, group_size, text_sha256, and kept.
 
+    The directory leads from the leading bits of a text's hash to its bucket, and only that bucket is searched.
     Documents with an unknown text get nulls and are kept. Rows that repeat a doc_id are kept or
     dropped together.
     """
     text = normalised(F.col("text"))
-    entry = index.select(F.col("hash").alias("_hash"), F.col("text_sha256").alias("_sha"), "keep_id", "group_size")
-    own = documents.select("*", F.xxhash64(text).alias("_key"), F.sha2(text, 256).alias("text_sha256"))
-    found = own.join(entry, (F.col("_key") == F.col("_hash")) & (F.col("text_sha256") == F.col("_sha")), "left")
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) | F.col("_hash").isNull()
-    return found.withColumn("kept", kept).drop("_key", "_hash", "_sha")
+    depth = index.agg(F.max("depth")).first()[0] or 0
+    entry = index.select(F.struct("depth", "prefix").alias("_bucket"), F.col("hash").alias("_key"), "text_sha256",
+                         "keep_id", "group_size", F.lit(True).alias("_known"))
+    own = documents.drop("keep_id", "group_size", "text_sha256", "kept").select(
+        "*", F.xxhash64(text).alias("_key"), F.sha2(text, 256).alias("text_sha256"))
+    slots = directory(index, depth)
+    if depth <= SMALL_DIRECTORY:
+        slots = F.broadcast(slots)
+    addressed = own.withColumn("_slot", leading_bits(F.col("_key"), depth)).join(slots, "_slot", "left")
+    found = addressed.join(entry, ["_bucket", "_key", "text_sha256"], "left")
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) | F.col("_known").isNull()
+    return found.withColumn("kept", kept).select(*own.columns[:-2], "text_sha256", "keep_id", "group_size", "kept")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

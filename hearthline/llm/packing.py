@@ -59,30 +59,34 @@ def encoder(ranks: str) -> Callable[[str], list[int]]:
     return encode
 
 
-def cut_pieces(documents: DataFrame, ranks: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
-    """Each document's token ids and a final 0, in pieces: doc_id, piece, start, length, ids_crc32 (and ids).
+def cut_pieces(documents: DataFrame, ranks: str, capacity: int = CAPACITY, with_ids: bool = False,
+               with_phase: bool = False) -> DataFrame:
+    """Each document's token ids and a final 0, in pieces: doc_id, piece, start, length, ids_crc32 (and ids, phase).
 
     Only documents over the capacity are cut, so that all pieces but the first are full. Null texts
     count as empty. ranks is a tokenizer file that every executor can read, with its .json form beside it.
+    with_phase keeps the documents' column phase.
     """
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = ("doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+              + ", phase int" * with_phase)
+    columns = ["doc_id", "text", *["phase"] * with_phase]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(ranks)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, *phase in zip(*(batch[c] for c in columns)):
                 ids = np.array([*encode(text or ""), 0], "<u4")
                 start, end = 0, len(ids) % capacity or capacity
                 while start < len(ids):
                     part = ids[start:end]
                     rows.append((None if pd.isna(doc_id) else int(doc_id), (start + capacity - 1) // capacity, start,
-                                 len(part), zlib.crc32(part.tobytes()), *([part.astype("i4")] * with_ids)))
+                                 len(part), zlib.crc32(part.tobytes()), *([part.astype("i4")] * with_ids), *phase))
                     start, end = end, end + capacity
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
             yield out.astype({"doc_id": "Int64"})
 
-    return documents.select("doc_id", "text").mapInPandas(cut, schema)
+    return documents.select(*columns).mapInPandas(cut, schema)
 
 
 @dataclass
@@ -197,10 +201,13 @@ def _best_fit(runs: list[_Run], counts: np.ndarray, small: int, capacity: int) -
     return [run for same in by_room.values() for run in same if run.lengths]
 
 
-def _places(runs: list[_Run], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each length's pieces go, in order: the first rank (length and rank as one number), sequence and offset."""
+def _places(runs: list[_Run], capacity: int, sequence: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each length's pieces go, in order: the first rank (length and rank as one number), sequence and offset.
+
+    Sequences are numbered from the one given.
+    """
     used = [0] * (capacity + 1)
-    keys, values, sequence = [], [], 0
+    keys, values = [], []
     for run in runs:
         offset = 0
         for length in run.lengths:
@@ -213,37 +220,46 @@ def _places(runs: list[_Run], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(keys, np.int64)[order], np.array(values, np.int64).reshape(-1, 2)[order]
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, phases: int = 1) -> DataFrame:
     """Pieces (doc_id, piece, length, ...) with the sequence that holds them and their offset in it.
 
-    Full pieces are sequences of their own. Sequence ids are unique but not consecutive.
+    Sequences are numbered from 0. With several phases, the pieces' column phase (0 to phases - 1) tells
+    when they are due: each phase is packed by itself, and its sequences follow those of the one before.
     """
+    phase = F.col("phase") if phases > 1 else F.lit(0)
     pieces = settle(pieces.withColumn("_row", F.monotonically_increasing_id()))
-    partial = pieces.where(F.col("length") < capacity).withColumn("_range", F.pmod(F.xxhash64("_row"), F.lit(RANGES)))
-    ranges = settle(partial.groupBy("length", "_range").agg(F.count("*").alias("n")))
-    counts = np.zeros(capacity + 1, np.int64)
-    for length, n in ranges.groupBy("length").agg(F.sum("n")).collect():  # at most one row for each length
-        counts[length] = n
-    columns = pieces.drop("_row").columns
-    full = pieces.where(F.col("length") >= capacity).select(
-        *columns, (-1 - F.col("_row")).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
-    if not counts.any():
-        return full
-    plan = pieces.sparkSession.sparkContext.broadcast(_places(plan_sequences(counts), capacity))
-    before = Window.partitionBy("length").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = ranges.select("length", "_range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("length", "_range").orderBy("_row")) - 1
-    ranked = partial.withColumn("_rank", within).join(F.broadcast(earlier), ["length", "_range"])
+    ranged = pieces.withColumn("_phase", phase).withColumn("_range", F.pmod(F.xxhash64("_row"), F.lit(max(1, RANGES // phases))))
+    ranges = settle(ranged.groupBy("_phase", "length", "_range").agg(F.count("*").alias("n")))
+    counts = np.zeros((phases, capacity + 1), np.int64)
+    for number, length, n in ranges.groupBy("_phase", "length").agg(F.sum("n")).collect():  # one row for each length
+        counts[number, length] = n
+    plans, sequence = [], 0
+    for own in counts:
+        full = _Run(int(own[capacity]), (capacity,), 0)  # full pieces are sequences of their own
+        own[capacity] = 0
+        runs = plan_sequences(own) + [full] * (full.times > 0)
+        plans.append(_places(runs, capacity, sequence))
+        sequence += sum(run.times for run in runs)
+    plan = pieces.sparkSession.sparkContext.broadcast(plans)
+    before = Window.partitionBy("_phase", "length").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = ranges.select("_phase", "length", "_range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_phase", "length", "_range").orderBy("_row")) - 1
+    ranked = ranged.withColumn("_rank", within).join(F.broadcast(earlier), ["_phase", "length", "_range"])
 
     @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        keys, values = plan.value
+    def place(phase: pd.Series, length: pd.Series, rank: pd.Series) -> pd.DataFrame:
         key = length.to_numpy(np.int64) << 48 | rank.to_numpy(np.int64)
-        at = np.searchsorted(keys, key, "right") - 1
-        return pd.DataFrame({"sequence_id": values[at, 0] + key - keys[at], "offset": values[at, 1]})
-
-    packed = ranked.withColumn("_place", place("length", F.col("_before") + F.col("_rank")))
-    return packed.select(*columns, "_place.sequence_id", "_place.offset").union(full)
+        found = np.zeros((len(key), 2), np.int64)
+        for number in phase.unique():
+            keys, values = plan.value[number]
+            own = np.flatnonzero(phase == number)
+            at = np.searchsorted(keys, key[own], "right") - 1
+            found[own] = values[at]
+            found[own, 0] += key[own] - keys[at]
+        return pd.DataFrame(found, columns=["sequence_id", "offset"])
+
+    packed = ranked.withColumn("_place", place("_phase", "length", F.col("_before") + F.col("_rank")))
+    return packed.select(*pieces.drop("_row").columns, "_place.sequence_id", "_place.offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

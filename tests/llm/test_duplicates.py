@@ -10,6 +10,8 @@ import pytest
 import xxhash
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
 from hearthline.llm import exact, passages, simhash
 from hearthline.llm.components import connected_components
 from hearthline.llm.directory import hash_buckets
@@ -163,3 +165,13 @@ def test_one_row_stays_of_rows_that_repeat_their_id(spark, tmp_path, stage):
         found = stage(spark, table, "")
         assert found.columns == ["doc_id", "text"]
         assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, a), (None, b), (3, c)], key=str)
+
+
+def test_copies_are_found_in_their_buckets_only(spark, documents):
+    index = exact.text_index(documents, bucket_entries=5)
+    assert index.select("depth", "prefix").distinct().count() > 2
+    assert exact.look_up(documents, index).where("keep_id IS NULL").count() == 0
+    moved = index.withColumn("prefix", F.expr("prefix ^ 1"))
+    assert exact.look_up(documents, moved).where("keep_id IS NOT NULL").count() == 0
+    named = documents.select("doc_id", "text", F.lit(7).alias("keep_id"), F.lit("x").alias("text_sha256"))
+    assert exact.look_up(named, index).columns == ["doc_id", "text", "text_sha256", "keep_id", "group_size", "kept"]
