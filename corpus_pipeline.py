@@ -16,8 +16,15 @@ from hearthline.llm.tables import read_table, with_keys, with_row_keys
 from hearthline.session import work_dir
 
 
+#: Parts of the training that are packed one after the other.
+PHASES = 8
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, learned from the labels table, gives 0.5 or more."""
+    """Documents that the quality classifier, learned from the labels table, gives 0.5 or more.
+
+    Null texts are judged like empty ones; rows that repeat an id are judged one by one.
+    """
     model = quality.learn(docs, read_table(spark, sf_dir, "labels"))
     return quality.with_quality(docs, model, "quality score").where(F.col("quality score") >= 0.5).drop("quality score")
 
@@ -37,14 +44,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in training order, repeated or left out so that sources meet their target weights."""
+    """Documents in training order, repeated or left out so that sources meet their target weights.
+
+    A null source is a source of its own. Each row is planned for itself, also if rows share an id or have none.
+    """
     return mixing.mix_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token pieces with their places in training sequences."""
+    """The documents' token pieces with their places in training sequences, which follow the training order.
+
+    Training has eight phases of equally many documents. Each is packed by itself, so that the mix of sources
+    shifts over the sequence numbers as planned. Null texts hold one token; null ids stay null.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack(packing.cut_pieces(docs, ranks))
+    return packing.pack(packing.cut_pieces(mixing.with_phase(docs, PHASES), ranks, with_phase=True), phases=PHASES)
 
 
 STAGES = [
