@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.derived import DEFAULT_AS_OF, age_expr
 from hearthline.functions.text import category
+from hearthline.session import ensure_checkpoint_dir
 
 MAX_COVERAGES = 10_000  # the coverage catalogue is a fixed lookup table
 
@@ -55,10 +55,7 @@ def customer_clusters(customers: DataFrame, policies: DataFrame, case_coverage:
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
-    # Every stage of the fit reads the features again; keep them for the fit only.
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = pipeline.fit(feats)
-    finally:
-        feats.unpersist()
-    return model.transform(feats).select("customer_id", F.col("cluster").cast("int").alias("cluster"))
+    # Every stage of the fit reads the features again, and so does the result.
+    ensure_checkpoint_dir(customers.sparkSession)
+    feats = feats.checkpoint()
+    return pipeline.fit(feats).transform(feats).select("customer_id", F.col("cluster").cast("int").alias("cluster"))

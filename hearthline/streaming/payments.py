@@ -178,6 +178,19 @@ FROM d GROUP BY claim_id
 # Guarded insert per micro-batch ----------------------------------------------
 
 INSERT_REPORT_SCHEMA = "outcome string, rows bigint, failed_rules string"
+#: Accepted payments lie in folders of so many payment ids.
+RANGE_IDS = 1_000_000
+
+
+def _with_key_range(payments: DataFrame) -> DataFrame:
+    return payments.withColumn("key_range", F.expr(f"payment_id div {RANGE_IDS}"))
+
+
+def accepted_alongside(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """Payments accepted before this batch, read only from the key ranges that its payment ids fall in."""
+    touched = _with_key_range(batch).select("key_range").dropna().distinct().collect()  # one row per million ids
+    stored = read_batches(batch.sparkSession, f"{out_dir}/accepted", PAYMENT_SCHEMA + ", key_range bigint", before=batch_id)
+    return stored.filter(F.col("key_range").isin([r.key_range for r in touched])).select(*COLUMNS)
 
 
 def start_guarded_payment_insert(stream: DataFrame, claims: DataFrame, coverages: DataFrame,
@@ -189,17 +202,20 @@ def start_guarded_payment_insert(stream: DataFrame, claims: DataFrame, coverages
     goes whole to ``out_dir/quarantine``.  Each batch's outcome is recorded
     under ``out_dir/report``.  Key checks compare with the accepted batches
     written before this one, never with this batch's own earlier attempt.
+    Accepted rows are kept by ranges of payment ids, so that a batch is
+    compared with the ranges it touches and not with the whole history.
     """
     spark = stream.sparkSession
     parents = {"claim_history": claims, "coverage_options": coverages}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        stored = read_batches(spark, f"{out_dir}/accepted", PAYMENT_SCHEMA, before=batch_id).drop("batch_id")
-        counts = check_insert("payment", batch, stored, parents)
+        counts = check_insert("payment", batch, accepted_alongside(batch, out_dir, batch_id), parents)
         failing = {r: n for r, n in counts.items() if n > 0}
-        target = "quarantine" if failing else "accepted"
-        write_once(batch, f"{out_dir}/{target}", batch_id)
+        if failing:
+            write_once(batch, f"{out_dir}/quarantine", batch_id)
+        else:
+            write_once(_with_key_range(batch).repartition("key_range"), f"{out_dir}/accepted", batch_id, "key_range")
         report = spark.createDataFrame(
             [("rejected" if failing else "accepted", batch.count(), json.dumps(failing, sort_keys=True))],
             INSERT_REPORT_SCHEMA)

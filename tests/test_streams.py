@@ -92,6 +92,26 @@ def test_guarded_insert_per_batch(spark, scratch):
     assert spark.read.parquet(f"{out}/accepted").count() == clean.count()
 
 
+def test_guarded_insert_compares_with_the_key_ranges_of_a_batch(spark, scratch):
+    def payments(*ids):
+        return spark.createDataFrame([(i, 1, 1, None, None) for i in ids], sp.PAYMENT_SCHEMA)
+
+    claims, coverages = spark.sql("SELECT 1L AS claim_id"), spark.sql("SELECT 1L AS coverage_id")
+    # New ids in three ranges; then an id that is stored, an unused one of its range, and a negative one.
+    for i, ids in enumerate([(5, 2_500_000, 7_000_001), (2_500_000,), (2_500_001,), (-5,)]):
+        payments(*ids).coalesce(1).write.parquet(f"{scratch}/src/part{i}")
+        sp.start_guarded_payment_insert(table_stream(spark, f"{scratch}/src/*", "payment"), claims, coverages,
+                                        f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    report = sorted(sp.guarded_insert_report(spark, f"{scratch}/out").collect())
+    assert [r.outcome for r in report] == ["accepted", "rejected", "accepted", "accepted"]
+    assert report[1].failed_rules == '{"primary_key": 1}'
+    near = sp.accepted_alongside(payments(2_700_000, None), f"{scratch}/out", 9)
+    assert sorted(r.payment_id for r in near.collect()) == [2_500_000, 2_500_001]
+    scan = near._jdf.queryExecution().executedPlan().toString()
+    assert "key_range" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert sp.accepted_alongside(payments(None), f"{scratch}/out", 9).count() == 0
+
+
 def test_conflicting_payment_rows_across_batches(spark, scratch):
     """Made-up payments: a row accepted in the first batch is quarantined when a conflicting
     row with its id arrives later; a zero amount keeps its own reason."""
