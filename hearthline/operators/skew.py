@@ -1,4 +1,4 @@
-"""Join helpers that keep hot keys under control; Spark picks what to broadcast.
+"""Join helpers that keep hot keys and repeated rows under control.
 
 * ``split_hot_join`` joins a large fact side to a keyed side when a few keys
   may hold a large share of the fact rows (one house holding a tenth of all
@@ -22,6 +22,15 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_ROWS = 200_000
 
 
+def repeated(df: DataFrame) -> DataFrame:
+    """Keep ``df`` from being broadcast in the join that it goes into.
+
+    Spark estimates a side's size from its compressed files and takes rows made by ``explode``
+    as free, so it would send many times its broadcast limit through the driver.
+    """
+    return df.hint("merge")
+
+
 def hot_keys(fact: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
     """Keys holding more than ``hot_rows`` fact rows, with the bucket count for each.
 
@@ -46,7 +55,8 @@ def split_hot_join(fact: DataFrame, other: DataFrame, keys: Sequence[str],
     by default).
 
     A key gets one bucket for every ``hot_rows`` rows, however many that is.
-    Hot keys are found inside the query's own plan.
+    Hot keys are found inside the query's own plan.  ``other`` is repeated by
+    bucket here and often by calendar bucket before, so it is never broadcast.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -62,7 +72,7 @@ def split_hot_join(fact: DataFrame, other: DataFrame, keys: Sequence[str],
     join_cond = [f[k] == o[k] for k in keys] + [f["_salt"] == o["_salt"]]
     if condition is not None:
         join_cond.append(condition)
-    joined = f.alias("_f").join(o.alias("_o"), join_cond, how)
+    joined = f.alias("_f").join(repeated(o.alias("_o")), join_cond, how)
     if how in ("left_semi", "left_anti"):
         return joined.drop("_salt")
     other_cols = [F.col(f"_o.{c}") for c in other.columns if c not in keys]

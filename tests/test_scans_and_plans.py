@@ -15,6 +15,7 @@ from hearthline import jobs
 from hearthline.operators.ordered import interval_islands, previous_row
 from hearthline.operators.skew import date_in_range_join, split_hot_join
 from hearthline.plans import claims as claim_plans
+from hearthline.plans import policies as policy_plans
 from hearthline.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -105,6 +106,26 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark):
             assert bad not in plan, (job.__name__, bad)
 
 
+def _broadcasts(df) -> list[str]:
+    """What was broadcast while df was computed, each with the steps that made it."""
+    df.collect()
+    lines = _plan(df).split("Initial Plan")[0].splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*")) for line in lines]
+    found = []
+    for k, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((j for j in range(k + 1, len(lines)) if depth[j] <= depth[k]), len(lines))
+            found.append("\n".join(lines[k:end]))
+    return found
+
+
+def test_months_of_terms_are_not_broadcast(spark, scratch):
+    spark.createDataFrame([(k, k % 40, dt.date(1990 + k % 30, 1, 1), dt.date(2022, 1, 1)) for k in range(200)],
+                          "case_id long, house_id long, start_date date, end_date date").write.parquet(f"{scratch}/terms")
+    pairs = policy_plans.policy_overlap(spark.read.parquet(f"{scratch}/terms"))
+    assert not [b for b in _broadcasts(pairs) if "Generate" in b]
+
+
 def test_scans_read_only_needed_columns(spark):
     df = jobs.customer_source_share(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
