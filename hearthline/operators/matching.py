@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.graph import hub_components
+from hearthline.operators.skew import repeated
 
 TEXTS = ("ssn", "name", "born")
 EDITS = 2
@@ -59,14 +60,14 @@ def similar_entries(nodes: DataFrame, crowd: int = 100) -> DataFrame:
     """
     keyed = _meeting_keys(nodes)
     sizes = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    met = keyed.join(sizes, "key")
+    met = repeated(keyed).join(repeated(sizes), "key")
     crowded = F.col("members") > crowd
     finer = reduce(lambda rest, edits: F.when(F.col("edits") == edits, F.expr(shortened("open", edits))).otherwise(rest),
                    range(1, EDITS + 1), F.array("open"))
     places = met.where(~crowded).select("key", F.lit("").alias("form"), "node").union(
         met.where(crowded).select("key", F.explode(finer).alias("form"), "node")).select(F.xxhash64("key", "form").alias("key"), "node")
-    pairs = places.select("key", F.col("node").alias("a")).join(places.select("key", F.col("node").alias("b")), "key").where(
-        "a < b").select("a", "b").distinct()
+    pairs = places.select("key", F.col("node").alias("a")).join(
+        repeated(places.select("key", F.col("node").alias("b"))), "key").where("a < b").select("a", "b").distinct()
 
     def texts(side: str) -> DataFrame:
         return nodes.select(F.col("node").alias(side), *[F.col(t).alias(f"{side}_{t}") for t in TEXTS])
@@ -75,7 +76,7 @@ def similar_entries(nodes: DataFrame, crowd: int = 100) -> DataFrame:
         apart = F.levenshtein(f"a_{text}", f"b_{text}", EDITS)
         return F.when(apart < 0, EDITS + 1).otherwise(apart)  # -1: more than asked for
 
-    return pairs.join(texts("a"), "a").join(texts("b"), "b").where(sum(edits(t) for t in TEXTS) <= EDITS).select("a", "b")
+    return pairs.join(repeated(texts("a")), "a").join(repeated(texts("b")), "b").where(sum(edits(t) for t in TEXTS) <= EDITS).select("a", "b")
 
 
 def near_duplicate_customers(customers: DataFrame, crowd: int = 100) -> DataFrame:
@@ -89,7 +90,7 @@ def near_duplicate_customers(customers: DataFrame, crowd: int = 100) -> DataFram
     links = similar_entries(nodes, crowd).checkpoint()
     ends = links.select(F.explode(F.array("a", "b")).alias("member"), F.struct("a", "b").alias("hub"))
     groups = hub_components(ends.select("member"), ends)
-    placed = found.join(nodes, list(TEXTS)).join(groups.withColumnRenamed("member", "node"), "node", "left").select(
+    placed = found.join(repeated(nodes), list(TEXTS)).join(groups.withColumnRenamed("member", "node"), "node", "left").select(
         "customer_id", F.coalesce("component", "node").alias("survivor_id"))
     sizes = placed.groupBy("survivor_id").agg(F.count("*").alias("customers")).where("customers > 1")
     return placed.join(sizes, "survivor_id").select("customer_id", "survivor_id", "customers")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthline import jobs
 from hearthline.operators.ordered import interval_islands, previous_row
+from hearthline.operators.matching import similar_entries
 from hearthline.operators.skew import date_in_range_join, split_hot_join
 from hearthline.plans import claims as claim_plans
 from hearthline.plans import policies as policy_plans
@@ -126,6 +127,12 @@ def test_months_of_terms_are_not_broadcast(spark, scratch):
     assert not [b for b in _broadcasts(pairs) if "Generate" in b]
 
 
+def test_keys_of_similar_entries_are_not_broadcast(spark):
+    nodes = spark.createDataFrame([(k, f"90000{k:04}", "ann lee", "19500101") for k in range(50)],
+                                  "node long, ssn string, name string, born string")
+    assert not [b for b in _broadcasts(similar_entries(nodes)) if "Generate" in b]
+
+
 def test_scans_read_only_needed_columns(spark):
     df = jobs.customer_source_share(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
