@@ -83,6 +83,29 @@ def plan_mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total
                          due(share, F.col("tilt")).alias("position"), "tilt", start.alias("start"))
 
 
+def turns() -> Column:
+    """The times at which a planned document is trained on, one for each copy."""
+    return F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda k: due(F.least(
+        F.lit(1.0), (k * F.col("source_size") + F.col("start")) / F.col("target")), F.col("tilt")))
+
+
+def training_order(plan: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Every copy of the planned documents in the order of training: the key, size, time and `begins`.
+
+    begins is the number of words trained on before the copy. Copies are sorted by time into ranges, and
+    each range counts on from the words of the ranges before it. Copies due at once go by doc_id and size.
+    """
+    order = ("time", "doc_id", "size")
+    copies = plan.where("copies > 0").withColumn("time", F.explode(turns())).select(*dict.fromkeys((key, *order)))
+    ranges = settle(copies.orderBy(*order).withColumn("range", F.spark_partition_id()))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("range").agg(F.sum("size").alias("words")).select(
+        "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return ranges.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(starts, "range").select(
+        key, "size", "time", (F.col("before") + F.col("inside")).alias("begins"))
+
+
 def mix_documents(documents: DataFrame, **options: object) -> DataFrame:
     """The documents in training order, each as often as plan_mix takes it, in their own columns.
 
@@ -91,9 +114,7 @@ def mix_documents(documents: DataFrame, **options: object) -> DataFrame:
     """
     keyed = with_row_keys(documents)
     plan = plan_mix(keyed, key="row key", **options).where("copies > 0")
-    time = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda k: due(F.least(
-        F.lit(1.0), (k * F.col("source_size") + F.col("start")) / F.col("target")), F.col("tilt")))
-    times = plan.select(F.col("doc_id").alias("_id"), time.alias("_times"))
+    times = plan.select(F.col("doc_id").alias("_id"), turns().alias("_times"))
     found = keyed.join(times, F.col("row key") == F.col("_id"))
     return found.select(*documents.columns, F.explode("_times").alias("_time")).orderBy("_time").drop("_time")
 
@@ -127,7 +148,12 @@ def with_phase(documents: DataFrame, phases: int) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its words, its source's words and target, and the words that the mix takes of it."""
-    plan = plan_mix(read_table(spark, data_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
-                       "position")
+    """Every document with its words, its source's words and target, and the words that the mix takes of it.
+
+    position and begins tell when its first copy is due: as a time from 0 to 1, and in words of training
+    (null for documents that the mix leaves out).
+    """
+    plan = settle(plan_mix(read_table(spark, data_dir, "documents")).withColumn("row", F.monotonically_increasing_id()))
+    mixed = training_order(plan, "row").groupBy("row").agg(F.sum("size").alias("taken"), F.min("begins").alias("begins"))
+    return plan.join(mixed, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "position", "begins")

@@ -144,6 +144,24 @@ def test_mix_meets_its_targets(spark, documents, rows):
     assert mixing.plan_mix(documents.limit(0)).count() == 0
 
 
+def test_words_taken_are_counted_along_the_training_order(spark, documents, tmp_path):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    copies = []
+    for r in mixing.plan_mix(documents).collect():
+        for k in range(r.copies):
+            share, rise = min(1.0, (k * r.source_size + r.start) / r.target), 1 + r.tilt
+            time = share if abs(r.tilt) < 1e-9 else (rise - (rise**2 - 4 * r.tilt * share) ** 0.5) / (2 * r.tilt)
+            copies.append((round(time, 12), r.doc_id, r.size))
+    taken, begins, words = {}, {}, 0
+    for _, doc_id, size in sorted(copies):
+        begins.setdefault(doc_id, words)
+        taken[doc_id] = taken.get(doc_id, 0) + size
+        words += size
+    found = mixing.source_mix(spark, str(tmp_path)).collect()
+    assert len(found) == documents.count()
+    assert all((r.taken, r.begins) == (taken.get(r.doc_id, 0), begins.get(r.doc_id)) for r in found)
+
+
 def test_rows_without_ids_are_mixed_one_by_one(spark, tmp_path):
     rows = [(None, f"{source} {k} word", source) for source in "ab" for k in range(8)] + [(1, "same id", "a"), (1, "other text", "a")]
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents"))
