@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,10 @@ CIRCLE = 50
 #: What a seed is worth in a chain, and what a skipped word in either document costs.
 SEED_SCORE, GAP_COST = 10.0, 0.1
 ODD = np.uint64(0xD6E8FEB86659FD93)
+#: Words worked on at once; working memory is about 100 bytes for each.
+STRIP_WORDS = 300_000
+#: No seed has the next one farther away, as far as that is recorded.
+FARTHEST = 128
 #: Where a repeated seed first occurs: in an earlier document or in its own. Odd seeds are told apart from both.
 EARLIER, OWN, ODD_SEED, LONE_ODD = range(4)
 
@@ -135,17 +140,50 @@ def known_runs(at: np.ndarray, since: np.ndarray, first: np.ndarray, first_at: n
     return since[begins], at[np.append(begins[1:], len(at)) - 1] + RUN if len(at) else at
 
 
-def unsettled(r: tuple, length: int, least: int) -> np.ndarray:
-    """Where stretches begin that other documents may hold, though no single earlier one is known to.
+class Strip:
+    """Documents laid end to end, so far apart that no range around a seed of one reaches into another.
 
-    r holds the repeated seeds of a document of so many words, in arrays.
+    All their places are worked on at once. `seeds` has the repeated seeds of each document in lists and
+    `lengths` the number of words of each.
     """
-    earlier = r.kind == EARLIER
-    begin, end = known_runs(r.at[earlier], r.since[earlier], r.first_id[earlier], r.first_at[earlier])
-    places = open_places(length, r.at, least) & outside(length - least + 1, begin, end - least + 1)
-    # The seeds beside repeated ones that aren't repeated themselves; 0 may be the beginning of the text.
-    lone = np.setdiff1d(np.concatenate([r.previous, r.next]), np.append(r.at, 0))
-    return places & outside(len(places), *around(lone, least))
+
+    def __init__(self, seeds: pa.RecordBatch, lengths: np.ndarray, least: int):
+        self.least, self.lengths = least, lengths
+        self.begins = np.cumsum(lengths + least + FARTHEST) - lengths - FARTHEST
+        self.total = int(self.begins[-1] + lengths[-1])
+        self.kind, self.first_id, self.first_at = (flat(seeds, c) for c in ("kind", "first_id", "first_at"))
+        self.text = np.repeat(np.arange(len(lengths)), seeds.column("at").value_lengths().to_numpy())
+        self.at, self.since, self.previous, self.next = (
+            flat(seeds, c) + self.begins[self.text] for c in ("at", "since", "previous", "next"))
+
+    def unsettled(self) -> np.ndarray:
+        """Where stretches begin that other documents may hold, though no single earlier one is known to."""
+        size, ends = self.total - self.least + 1, self.begins + self.lengths
+        earlier = self.kind == EARLIER
+        begin, end = known_runs(self.at[earlier], self.since[earlier], self.first_id[earlier], self.first_at[earlier])
+        places = ~outside(size, self.begins, ends - self.least + 1)
+        places &= open_places(self.total, np.concatenate([self.at, self.begins - 1, ends - RUN + 1]), self.least)
+        places &= outside(size, begin, end - self.least + 1)
+        # The seeds beside repeated ones that aren't repeated themselves; the first place may be the beginning of the text.
+        lone = np.setdiff1d(np.concatenate([self.previous, self.next]), np.append(self.at, self.begins))
+        return places & outside(size, *around(lone, self.least))
+
+
+def flat(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    """The items of all lists in a column."""
+    return batch.column(column).flatten().to_numpy(zero_copy_only=False)
+
+
+def strips(batch: pa.RecordBatch, lengths: np.ndarray, least: int) -> Iterator[tuple[pa.RecordBatch, Strip]]:
+    """The documents of a batch in strips of about STRIP_WORDS words (a longer document stands alone)."""
+    ends = np.cumsum(lengths)
+    begin = 0
+    while begin < len(lengths):
+        before = ends[begin] - lengths[begin]
+        end = max(begin + 1, int(np.searchsorted(ends, before + STRIP_WORDS, "right")))
+        part = batch.slice(begin, end - begin)
+        yield part, Strip(part, lengths[begin:end], least)
+        begin = end
 
 
 def pick_stretches(own: np.ndarray, place: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -227,7 +265,10 @@ def align(own: np.ndarray, first: np.ndarray, at: np.ndarray, first_at: np.ndarr
         there = i + shift
         inside = (there >= 0) & (there < len(first))
         same = inside & (own == first[np.where(inside, there, 0)])
-        common |= np.lib.stride_tricks.sliding_window_view(same, RUN).all(axis=1)
+        held = same[: len(common)]
+        for k in range(1, RUN):
+            held = held & same[k : k + len(common)]
+        common |= held
     edges = np.flatnonzero(np.diff(common, prepend=False, append=False)).reshape(-1, 2).tolist()
     loss, found, k = similarity / (1 - similarity), [], 0
     while k < len(edges):
@@ -313,48 +354,59 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
                 yield pd.DataFrame({"doc_id": ids[done : done + len(part)], "words": own})
                 done += len(part)
 
-    def wanting(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def wanting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Seeds in the middle of stretches that no single earlier document is known to hold, but several may."""
         for batch in batches:
-            out = []
-            for r in batch.itertuples(index=False):
-                own, odd = r.kind == OWN, r.kind >= ODD_SEED
-                wants = unsettled(r, int(r.at.max()) + RUN + 2 * WINDOW + least, least)
+            if not batch.num_rows:
+                continue
+            counts = batch.column("at").value_lengths().to_numpy()
+            last = np.maximum.reduceat(flat(batch, "at"), np.cumsum(counts) - counts)
+            for _, r in strips(batch, last.astype(np.int64) + RUN + 2 * WINDOW + least, least):
+                odd = r.kind >= ODD_SEED
                 # A document that is the first with a seed is the first with the stretches around it.
-                wants &= outside(len(wants), *around(r.at[own], least))
-                if not wants.any():
-                    continue
-                chosen = ~odd
-                if not odd.any() and least >= 3 * WINDOW + RUN - 3:
-                    total = np.concatenate([[0], np.cumsum(wants)])
-                    low, high = (np.clip(edge, 0, len(wants)) for edge in around(r.at, least))
-                    chosen = total[high] > total[low]
-                out.append(pd.DataFrame({"first_id": r.first_id[chosen], "first_at": r.first_at[chosen]}))
-            if out:
-                yield pd.concat(out)
-
-    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                wants = r.unsettled()
+                wants &= outside(len(wants), *around(r.at[r.kind == OWN], least))
+                total = np.concatenate([[0], np.cumsum(wants)])
+
+                def any_in(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+                    return total[np.clip(end, 0, len(wants))] > total[np.clip(begin, 0, len(wants))]
+
+                chosen = any_in(r.begins, r.begins + r.lengths)[r.text] & ~odd
+                if least >= 3 * WINDOW + RUN - 3:
+                    plain = np.bincount(r.text[odd], minlength=len(r.begins)) == 0
+                    chosen &= ~plain[r.text] | any_in(*around(r.at, least))
+                yield pa.RecordBatch.from_pydict({"first_id": r.first_id[chosen], "first_at": r.first_at[chosen]})
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for r in batch.itertuples(index=False):
-                idle = (r.kind < ODD_SEED) & ~np.isin(r.at, r.wanted)
-                places = unsettled(r, len(r.words), least)
+            for part, r in strips(batch, batch.column("words").value_lengths().to_numpy().astype(np.int64), least):
+                wanted = np.repeat(r.begins, part.column("wanted").value_lengths().to_numpy()) + flat(part, "wanted")
+                idle = (r.kind < ODD_SEED) & ~np.isin(r.at, wanted)
+                places = r.unsettled()
                 places &= outside(len(places), *around(r.at[idle], least))
-                stretch, place = pick_stretches(r.words, np.flatnonzero(places), least)
-                if len(place):
-                    yield pd.DataFrame({"stretch": stretch.view(np.int64), "doc_id": r.doc_id, "at": place.astype(np.int32)})
-
-    def first_holders(places: DataFrame, key: str, *more: str) -> DataFrame:
-        """The first document and place of each key that several documents hold."""
-        held = places.groupBy(key).agg(F.min(F.struct("doc_id", "at", *more)).alias("first"), F.max("doc_id").alias("last"))
-        return held.where("last > first.doc_id").select(
-            key, *[F.col(f"first.{c}").alias(f"first_{c.removeprefix('doc_')}") for c in ("doc_id", "at", *more)])
+                own = np.zeros(r.total, np.int32)
+                own[np.repeat(r.begins - np.cumsum(r.lengths) + r.lengths, r.lengths) + np.arange(r.lengths.sum())] = flat(part, "words")
+                stretch, place = pick_stretches(own, np.flatnonzero(places), least)
+                text = np.searchsorted(r.begins, place, "right") - 1
+                yield pa.RecordBatch.from_pydict({
+                    "stretch": stretch.view(np.int64), "doc_id": part.column("doc_id").to_numpy()[text],
+                    "at": (place - r.begins[text]).astype(np.int32)})
+
+    def with_first_holders(places: DataFrame, key: str, *more: str) -> DataFrame:
+        """The places with the first document and place of their key; null if no other document holds it."""
+        alike = Window.partitionBy(key)
+        first = F.min(F.struct("doc_id", "at", *more)).over(alike)
+        held = places.select("*", first.alias("first"), F.max("doc_id").over(alike).alias("last"))
+        return held.select(*places.columns, *[
+            F.when(F.col("last") > F.col("first.doc_id"), F.col(f"first.{c}")).alias(f"first_{c.removeprefix('doc_')}")
+            for c in ("doc_id", "at", *more)])
 
     occurrences = texts.mapInPandas(seeds, "seed long, doc_id long, at int, ahead byte, before int")
     # A run that recurs within a circle may have another number elsewhere, so its odd seeds count as repeated.
     back = F.col("before").bitwiseAND(31)
     same = F.when(F.col("before") == F.col("first_before"), back).otherwise(0)
     kind = F.when(F.col("first_id").isNull(), LONE_ODD).when(F.col("seed") % 2 != 0, ODD_SEED).when(F.col("first_id") == F.col("doc_id"), OWN).otherwise(EARLIER)
-    repeated = occurrences.join(first_holders(occurrences, "seed", "before"), "seed", "left").where(
+    repeated = with_first_holders(occurrences, "seed", "before").where(
         "first_id is not null or seed % 2 != 0").select("doc_id", F.struct(
             "at", (F.col("at") - same).alias("since"), kind.alias("kind"), F.coalesce("first_id", "doc_id").alias("first_id"),
             F.coalesce("first_at", "at").alias("first_at"), (F.col("at") - back).alias("previous"),
@@ -371,7 +423,7 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
         "one.first_id != next.first_id").select(
         F.xxhash64("one.first_id", "one.first_at", "next.first_id", "next.first_at").alias("turn"), "doc_id",
         F.col("one.at").alias("at"), F.col("next.at").alias("next_at"))
-    turns = turns.join(first_holders(turns, "turn", "next_at"), "turn").where("doc_id > first_id")
+    turns = with_first_holders(turns, "turn", "next_at").where("doc_id > first_id")
     both = F.explode(F.array(F.struct("at", "first_at"), F.struct(F.col("next_at").alias("at"), F.col("first_next_at").alias("first_at"))))
     matches = each_seed.where("doc_id > first_id").select(*pair, "at", "first_at").union(
         turns.select(*pair, both.alias("both")).select(*pair, "both.*"))
@@ -383,12 +435,12 @@ def repeated_passages(documents: DataFrame, least: int = 50, similarity: float =
         return texts.join(ids.distinct(), "doc_id", "left_semi").mapInPandas(numbered, "doc_id long, words array<int>")
 
 
-    wanted = store(seeds_of.select(*in_arrays).mapInPandas(wanting, "first_id long, first_at int").distinct())
+    wanted = store(seeds_of.select(*in_arrays).mapInArrow(wanting, "first_id long, first_at int").distinct())
     holders = store(each_seed.join(wanted, ["first_id", "first_at"]).groupBy("doc_id").agg(F.collect_set("at").alias("wanted")))
     places = store(words_of(holders.select("doc_id")).join(holders, "doc_id").join(
-        seeds_of.select("doc_id", *in_arrays), "doc_id").mapInPandas(stretches, "stretch long, doc_id long, at int"))
+        seeds_of.select("doc_id", *in_arrays), "doc_id").mapInArrow(stretches, "stretch long, doc_id long, at int"))
     # Stretches that lie alike in both documents follow each other: the first and the last stand for all.
-    alike = places.join(first_holders(places, "stretch"), "stretch").where("doc_id > first_id").groupBy(
+    alike = with_first_holders(places, "stretch").where("doc_id > first_id").groupBy(
         *pair, (F.col("first_at") - F.col("at")).alias("shift")).agg(F.min("at").alias("begin"), F.max("at").alias("end"))
     ends = F.array("begin", F.col("end") + least - RUN)
     chained = store(chained.union(alike.select(*pair, ends.alias("at"), F.transform(ends, lambda k: k + F.col("shift")))))

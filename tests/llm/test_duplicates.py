@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -144,6 +145,31 @@ def test_passage_twice_in_a_document(spark):
     assert found == {(1, 0, 60, 0, 0), (1, 140, 200, 0, 0), (1, 280, 340, 0, 0)}
 
 
+def test_open_places_of_documents_laid_end_to_end_are_those_of_each_alone():
+    draw = random.Random(5)
+    names = ("at", "since", "kind", "first_id", "first_at", "previous", "next")
+    seeds, lengths = {name: [] for name in names}, []
+    for _ in range(40):
+        at = sorted(draw.sample(range(300), draw.randint(1, 25)))
+        shift = draw.choice([0, 7])
+        seed = [(k, max(0, k - draw.randint(0, 31)), draw.randint(0, 3), draw.randint(1, 2), k + shift, max(0, k - 9), k + draw.choice([0, 9]))
+                for k in at]
+        for name, values in zip(names, zip(*seed)):
+            seeds[name].append(list(values))
+        lengths.append(at[-1] + draw.randint(14, 120))
+    batch, lengths = pa.RecordBatch.from_pydict(seeds), np.array(lengths)
+    (_, strip), = passages.strips(batch, lengths, 50)
+    together = strip.unsettled()
+    total = 0
+    for k, length in enumerate(lengths):
+        alone = passages.Strip(batch.slice(k, 1), lengths[k : k + 1], 50)
+        own = np.flatnonzero(alone.unsettled()) - alone.begins[0]
+        begin = strip.begins[k]
+        assert own.tolist() == np.flatnonzero(together[begin : begin + length]).tolist()
+        total += len(own)
+    assert total == together.sum() > 0
+
+
 def test_stretches_cover_a_text_that_goes_round():
     for period in (1, 2, 7, 30, 49, 60):
         own = np.tile(np.arange(period, dtype=np.int32), 1000 // period)
