@@ -18,19 +18,22 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthline.llm.tables import read_table, settle
+from hearthline.llm.tables import read_table, settle, shuffles_removed
 from hearthline.llm.words import chunks, mix
 
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 _MARK = b"\xff"  # in no UTF-8 text
 _FOLD = bytes(255 if chr(c) in BREAKS else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-#: Characters read at once; working memory is about 60 bytes for each.
-CHUNK_CHARS = 4_000_000
+#: Characters whose runs are packed at once; working memory is about 60 bytes for each. More of them leave fewer packs.
+CHUNK_CHARS = 2_500_000
+#: Characters whose runs are counted by their text at once. Spark adds up the counts of a task, so few will do.
+COUNT_CHARS = 1_000_000
 #: log2 of the bits of the bit map: 32 MB, whatever the size of the corpus.
 MAP_BITS = 28
 #: Runs of words that one hash partition is meant to take in.
 PARTITION_MASS = 1 << 24
-_ENTRIES = 2048
+#: Hashes in a pack, at 8 bytes each. Python takes in 10,000 packs at a time, 40 MB.
+_ENTRIES = 512
 _ODD = np.uint32(0x9E3779B1)
 
 
@@ -61,9 +64,9 @@ class _Words:
         return on, at, mix(code[on] * np.uint64(3) + self.hashes[self.ids[at + length]])
 
 
-def _by_language(batch: pd.DataFrame) -> Iterator[tuple[str, _Words]]:
+def _by_language(batch: pd.DataFrame, chars: int) -> Iterator[tuple[str, _Words]]:
     for lang, rows in batch.groupby("lang"):
-        for part in chunks(list(rows["text"]), CHUNK_CHARS):
+        for part in chunks(list(rows["text"]), chars):
             yield lang, _Words(part, lang)
 
 
@@ -141,7 +144,7 @@ def frequent_runs(texts: DataFrame, threshold: int, longest: int, bits: int, cap
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, found in _by_language(batch):
+            for _, found in _by_language(batch, CHUNK_CHARS):
                 at, code = found.first()
                 codes = [code]
                 for length in range(1, longest):
@@ -163,11 +166,13 @@ def frequent_runs(texts: DataFrame, threshold: int, longest: int, bits: int, cap
         if own is not None:
             yield pd.DataFrame({"part": [own], "section": [_section(summary, threshold, bits)]})
 
-    packs = texts.mapInPandas(collect, "part long, keys binary, counts binary")
-    found = packs.repartition("part").sortWithinPartitions("part").mapInPandas(survivors, "part long, section binary")
+    with shuffles_removed(texts.sparkSession):  # the packs are not needed again, and take more disk than the texts
+        packs = texts.mapInPandas(collect, "part long, keys binary, counts binary")
+        found = packs.repartition("part").sortWithinPartitions("part").mapInPandas(survivors, "part long, section binary")
+        sections = found.collect()  # as large as the bit map
     size = 1 << (MAP_BITS - bits - 3)
     bit_map = bytearray(size << bits)
-    for row in found.collect():  # as large as the bit map
+    for row in sections:
         bit_map[row.part * size : (row.part + 1) * size] = row.section
     return bytes(bit_map)
 
@@ -198,7 +203,7 @@ def run_counts(documents: DataFrame, threshold: int = 30, longest: int = 4) -> D
             return np.flatnonzero(hit)
 
         for batch in batches:
-            for lang, found in _by_language(batch):
+            for lang, found in _by_language(batch, COUNT_CHARS):
                 at, code = found.first()
                 yield pd.DataFrame({"lang": [lang], "phrase": [None], "a": [len(at)]})
                 run, names = found.ids[at], len(found.hashes)

@@ -1,7 +1,9 @@
 """Phrase mining against plain counting."""
 
+import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -74,3 +76,23 @@ def test_packed_counts_round_trip():
                            for p, k in zip(packs["part"], packs["keys"])])
     assert (keys == np.unique(codes >> np.uint64(29))).all()
     assert sum(phrases._numbers(c).sum() for c in packs["counts"]) == 30_500 and len(set(packs["part"])) == 8
+
+
+def test_packs_stay_small_enough_to_be_read_by_the_thousands():
+    codes = np.random.default_rng(3).integers(0, 2**64, 100_000, dtype=np.uint64)
+    packs = phrases.entries(codes, 2)
+    assert 10_000 * max(len(k) + len(c) for k, c in zip(packs["keys"], packs["counts"])) < 64_000_000
+
+
+def test_the_first_pass_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        folders = [f.getPath() for f in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+        return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.endswith(".data")}
+
+    texts = spark.createDataFrame([("en", made_up(1, 400))] * 8, "lang string, text string").repartition(4).localCheckpoint()
+    before = shuffle_files()
+    phrases.frequent_runs(texts, 30, 4, 2, 1000)
+    until = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < until:  # Spark removes them in the background
+        time.sleep(0.1)
+    assert not shuffle_files() - before
