@@ -18,12 +18,28 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearthline.functions.text import key_form
 from hearthline.operators.rules import broken_rules, rule_flags
 from hearthline.sources.conform import conform_with_flags, failed_columns
-from hearthline.sources.tables import TABLE_ORDER, TABLES
+from hearthline.sources.tables import TABLE_ORDER, TABLES, TableSpec
+
+
+def distinct_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each distinct row once, with ``_copies`` and ``_rule_primary_key`` (another distinct row has the same key).
+
+    Rows are dealt to tasks by key, so copies and rows with equal keys meet
+    in one shuffle. Rows without a complete key are spread by their content.
+    """
+    folded = {f"_key_{c}": key_form(c) for c in spec.key if spec.is_text(c)}
+    keys = [f"_key_{c}" if spec.is_text(c) else c for c in spec.key]
+    incomplete = F.greatest(*[F.col(c).isNull() for c in spec.key], F.lit(False))
+    keyed = raw.withColumns(folded | {"_spread": F.when(incomplete, F.xxhash64(*raw.columns))})
+    return (keyed.repartition(*keys, "_spread").groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+            .withColumn("_same_key", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_spread")))
+            .select(*raw.columns, "_copies", (F.col("_spread").isNull() & (F.col("_same_key") > 1)).alias("_rule_primary_key")))
 
 
 def load_dataset(spark: SparkSession, raw_tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
@@ -39,14 +55,12 @@ def load_dataset(spark: SparkSession, raw_tables: Mapping[str, DataFrame], out_d
     def load(name: str) -> tuple[str, int, int, int, int]:
         spec = TABLES[name]
         raw = conform_with_flags(raw_tables[name], spec).select(*spec.columns, failed_columns(spec).alias("_unconverted"))
-        # One aggregate collapses exact repeats and remembers how many input rows each stands for.
-        # The key and reference checks all read these rows, and both writes read the flagged ones; keep them.
-        distinct = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-                    .persist(StorageLevel.MEMORY_AND_DISK))
+        # The reference checks all read the distinct rows, and both writes read the flagged ones; keep them.
+        distinct = distinct_rows(raw, spec).persist(StorageLevel.MEMORY_AND_DISK)
         unconverted = F.transform("_unconverted", lambda c: F.concat(F.lit("unconverted_"), c))
         flagged = (rule_flags(name, distinct, kept)
                    .withColumn("_broken", F.concat(unconverted, broken_rules(name, with_claim_cap=False)))
-                   .select(*distinct.columns, "_broken").persist(StorageLevel.MEMORY_AND_DISK))
+                   .select(*raw.columns, "_copies", "_broken").persist(StorageLevel.MEMORY_AND_DISK))
         # Row counts are observed while the two writes run: no separate counting pass.
         kept_seen, rejected_seen = Observation(f"kept_{name}"), Observation(f"rejected_{name}")
         table_path = f"{base}/tables/{name}"

@@ -15,7 +15,7 @@ from hearthline.operators import writes
 from hearthline.plans import quality
 from hearthline.sources import conform, files, identity, loader
 from hearthline.sources.tables import TABLES, Tables
-from hearthline.operators.rules import audit_constraints
+from hearthline.operators.rules import audit_constraints, rule_flags
 from tests.conftest import data_dir
 
 
@@ -152,6 +152,17 @@ def test_load_dataset_keeps_valid_rows_and_is_repeatable(spark, scratch):
     assert quarantined.count() == first["payment"].rows_rejected
 
 
+def test_copies_and_repeated_keys_are_found_in_one_shuffle(spark):
+    rows = [("10001", 1), ("10001", 1), ("10002", 1), ("10002 ", 2), ("ab", 1), ("AB", 1), (None, 1), (None, 1), (None, 2)]
+    raw = spark.createDataFrame(rows, "zipcode string, crime_rate int")
+    found = loader.distinct_rows(raw, TABLES["community_environment"])
+    assert {(r.zipcode, r.crime_rate): (r._copies, r._rule_primary_key) for r in found.collect()} == {
+        ("10001", 1): (2, False), ("10002", 1): (1, True), ("10002 ", 2): (1, True), ("ab", 1): (1, True),
+        ("AB", 1): (1, True), (None, 1): (2, False), (None, 2): (1, False)}
+    flagged = rule_flags("community_environment", loader.distinct_rows(raw, TABLES["community_environment"]), {})
+    assert flagged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_partition_rewrite_replaces_folder(spark, scratch):
     claims = table(spark, "claim_history", [(1, 1, 1, dt.date(2001, 5, 1)), (2, 1, 1, None),
                                             (3, 2, 1, dt.date(2003, 1, 1))])
